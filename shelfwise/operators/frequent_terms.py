@@ -1,0 +1,61 @@
+"""The most frequent terms of a corpus, without shuffling its long tail of rare word pairs."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shelfwise.functions.text import terms
+from shelfwise.ordering import top_rows
+
+_TERMS_PER_CHUNK = 16_000_000
+
+
+def _frequent_in_chunk(chunk: list[pa.Array], keep: int, error_share: float) -> pa.RecordBatch:
+    occurrences = pa.chunked_array(chunk)
+    counted = pc.value_counts(occurrences)
+    found, counts = counted.field("values"), counted.field("counts")
+    survivors = pc.indices_nonzero(pc.greater(counts, len(occurrences) * error_share))
+    if len(survivors) < keep:
+        survivors = pc.top_k_unstable(counts, keep)
+    return pa.record_batch({"term": found, "count": counts}).take(survivors)
+
+
+def approx_top_terms(
+    documents: DataFrame,
+    text: str,
+    limit: int,
+    error_share: float = 1e-6,
+    terms_per_chunk: int = _TERMS_PER_CHUNK,
+) -> DataFrame:
+    """The `limit` most frequent terms with estimated_count and term_rank, by lossy counting.
+
+    Each task counts a chunk of terms exactly and forgets those with at most `error_share` of the
+    chunk. No count is therefore low by more than that share of all terms, and none is too high.
+    A chunk always reports at least `limit` terms, so the result is never short.
+    """
+
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch["terms"].flatten())
+            size += len(chunk[-1])
+            if size >= terms_per_chunk:
+                yield _frequent_in_chunk(chunk, limit, error_share)
+                chunk, size = [], 0
+        if size:
+            yield _frequent_in_chunk(chunk, limit, error_share)
+
+    estimates = (
+        documents.select(terms(F.col(text)).alias("terms"))
+        .mapInArrow(count_chunks, "term string, count bigint")
+        .groupBy("term")
+        .agg(F.sum("count").alias("estimated_count"))
+    )
+    order = [F.desc("estimated_count"), F.asc("term")]
+    rank = F.row_number().over(Window.orderBy(*order))
+    return top_rows(estimates, order, limit).withColumn("term_rank", rank)
