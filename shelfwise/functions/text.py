@@ -1,4 +1,4 @@
-"""Cleaning review text and cutting it into model terms."""
+"""Cleaning and measuring review text."""
 
 import html
 import re
@@ -8,16 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from shelfwise.functions.common import let, record
-
 UNICODE_SPACE = r"\p{IsWhite_Space}"
 _ASCII_SPACE = r"\s"
 _LINK_START = r"(?:https?://|www\.)"
 # The second branch passes an unclosed '<' and the rest of the text through in one match. Without
 # it, every further '<' would search to the end of the text again.
 _TAG_OR_UNCLOSED_REST = r"<[^>]++>|(<[^>]*+\z)"
-# Every run of non-letters except a lone space, which is the common case and is already right.
-_UNTIDY_GAP = r"[^a-z]{2,}|[^a-z ]"
 # Eight digits are already beyond Unicode, and Python refuses to convert very long numbers.
 _LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -34,7 +30,9 @@ def _decode_entities(texts: pa.Array) -> pa.Array:
 def _plain_words(lower_text: Column, space: str) -> Column:
     without_links = F.regexp_replace(lower_text, f"{_LINK_START}[^{space}]+", " ")
     without_tags = F.regexp_replace(without_links, _TAG_OR_UNCLOSED_REST, " $1")
-    return F.trim(F.regexp_replace(without_tags, _UNTIDY_GAP, " "))
+    has_markup = lower_text.contains("<") | lower_text.contains("://") | lower_text.contains("www.")
+    prose = F.when(has_markup, without_tags).otherwise(lower_text)
+    return F.trim(F.regexp_replace(prose, "[^a-z]+", " "))
 
 
 def clean_basic(text: Column) -> Column:
@@ -56,41 +54,6 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"[^{UNICODE_SPACE}]+")).cast("long")
 
 
-def terms(text: Column, word_pairs: bool = True) -> Column:
-    """The words of two or more characters in a processed text, then each neighbouring pair."""
-    words = F.filter(F.split(text, " "), lambda word: F.length(word) >= 2)
-    if not word_pairs:
-        return words
-
-    def with_pairs(kept: Column) -> Column:
-        followers = F.slice(kept, 2, F.size(kept))
-        pairs = F.transform(followers, lambda word, index: F.concat(kept[index], F.lit(" "), word))
-        return F.concat(kept, pairs)
-
-    return let(words, with_pairs)
-
-
-def term_counts(text: Column, word_pairs: bool = True) -> Column:
-    """The distinct terms of a text as (term, term_count) structs, counted within the row."""
-
-    def run_lengths(ordered: Column) -> Column:
-        def end_of_run(term: Column, index: Column) -> Column:
-            return F.when(~term.eqNullSafe(F.get(ordered, index + 1)), index + 1)
-
-        def runs(ends: Column) -> Column:
-            return F.transform(
-                ends,
-                lambda end, run: record(
-                    term=ordered[end - 1],
-                    term_count=(end - F.coalesce(F.get(ends, run - 1), F.lit(0))).cast("long"),
-                ),
-            )
-
-        return let(F.filter(F.transform(ordered, end_of_run), lambda end: end.isNotNull()), runs)
-
-    return let(F.sort_array(terms(text, word_pairs)), run_lengths)
-
-
 def quoted_names(list_text: Column) -> Column:
     """The distinct names in a list written as text, such as ['Travel', "Children's Verse"]."""
     is_list = list_text.startswith("[") & list_text.endswith("]")

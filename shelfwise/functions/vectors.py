@@ -10,14 +10,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPARSE_VECTOR = "struct<indices: array<int>, values: array<double>>"
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def sparse_parts(ml_vector: Column) -> Column:
-    """A sparse MLlib vector as a plain struct that has the fields `indices` and `values`."""
-    return F.unwrap_udt(ml_vector)
-
-
 def dot(left: str, right: str, length: int) -> Column:
     """The dot product of two named array columns, spelled out so that Spark compiles it."""
     return F.expr(" + ".join(f"{left}[{index}] * {right}[{index}]" for index in range(length)))
@@ -66,9 +62,18 @@ class SparseRows(NamedTuple):
         values = to_numpy(pc.list_flatten(pc.struct_field(vectors, "values")))
         return cls(len(vectors), rows, columns, values)
 
+    def to_arrow(self) -> pa.Array:
+        """The inverse of `from_arrow`."""
+        parts = (self.columns.astype(np.int32), self.values)
+        arrays = [pa.ListArray.from_arrays(self._row_bounds(), part) for part in parts]
+        return pa.StructArray.from_arrays(arrays, ["indices", "values"])
+
+    def _row_bounds(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(self.height + 1))
+
     def split(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """The indices and values of each row."""
-        bounds = np.searchsorted(self.rows, np.arange(self.height + 1))
+        bounds = self._row_bounds()
         spans = map(slice, bounds[:-1], bounds[1:])
         return [(self.columns[span], self.values[span]) for span in spans]
 

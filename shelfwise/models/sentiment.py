@@ -55,7 +55,7 @@ class SentimentModel:
     def score(self, documents: DataFrame) -> DataFrame:
         """Replace review_text_processed by class_scores."""
         features = self.vectorizer.transform(documents, TEXT)
-        return self.classifier.score(features).drop(TEXT, "features")
+        return self.classifier.score(features).drop(TEXT, "vector")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as two small Parquet tables."""
@@ -78,7 +78,7 @@ def fit_models(
 ) -> dict[str, SentimentModel]:
     """Fit the named models on stored train reviews. They share one vocabulary and feature table."""
     vectorizer = Vectorizer.fit(train, TEXT, profile)
-    features = vectorizer.transform(train, TEXT).select("sentiment_label", "features")
+    features = vectorizer.transform(train, TEXT).select("sentiment_label", "vector")
     if set(names) != {NAIVE_BAYES}:
         features = materialize(features)
     training_set = TrainingSet.summarize(features, vectorizer.size)

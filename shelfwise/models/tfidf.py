@@ -1,50 +1,30 @@
 """TF-IDF features: raw counts times ln((1 + n) / (1 + documents)) + 1, scaled to unit length.
 
-The vocabulary is fitted with DataFrame aggregates, because MLlib's own fit breaks ties by chance
-and defines the weight without the final 1. MLlib's transformers then apply it.
+MLlib's estimators do not give these: they break ties between terms by chance and leave out the
+final 1 of the weight.
 """
 
-from __future__ import annotations
-
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial
+from typing import Self
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import materialize
-from shelfwise.functions import text as text_functions
+from shelfwise.cluster import in_parallel, materialize_measured
 from shelfwise.functions.common import as_rows, record
-from shelfwise.functions.vectors import sparse_parts
+from shelfwise.functions.vectors import SPARSE_VECTOR, SparseRows, to_numpy
+from shelfwise.operators.terms import count_terms, term_statistics
 from shelfwise.ordering import top_rows
 from shelfwise.settings import FeatureProfile
 
 VOCABULARY = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
-# Words are cut at spaces and pairs are joined by one, so no term contains or equals this.
-_NOT_A_TERM = "  "
-
-
-def document_terms(
-    documents: DataFrame, text: str, keys: Sequence[str] = (), word_pairs: bool = True
-) -> DataFrame:
-    """One row per document and distinct term, with term_count. Needs no shuffle."""
-    return documents.select(*keys, F.inline(text_functions.term_counts(F.col(text), word_pairs)))
-
-
-def term_statistics(documents: DataFrame, text: str, word_pairs: bool = True) -> DataFrame:
-    """For every term, the documents that hold it and its occurrences in them."""
-    return (
-        document_terms(documents, text, word_pairs=word_pairs)
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"), F.sum("term_count").alias("total_count"))
-    )
 
 
 def _is_eligible(profile: FeatureProfile, documents: int) -> Column:
@@ -53,73 +33,33 @@ def _is_eligible(profile: FeatureProfile, documents: int) -> Column:
     return in_range if profile.word_pairs else in_range & ~F.col("term").contains(" ")
 
 
-def _kept_terms(statistics: DataFrame, profile: FeatureProfile, documents: int) -> DataFrame:
+def _choose_terms(statistics: DataFrame, profile: FeatureProfile, documents: int) -> DataFrame:
     eligible = statistics.where(_is_eligible(profile, documents))
-    return top_rows(eligible, [F.desc("total_count"), F.asc("term")], profile.max_terms)
-
-
-def fit_vocabulary(documents: DataFrame, text: str, profile: FeatureProfile) -> DataFrame:
-    """The most frequent eligible terms of stored documents, indexed in code-point order."""
-    size = documents.count()
-    kept = _kept_terms(term_statistics(documents, text, profile.word_pairs), profile, size)
+    kept = top_rows(eligible, [F.desc("total_count"), F.asc("term")], profile.max_terms)
     return kept.select(
         "term",
         (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
         "doc_count",
         "total_count",
-        (F.log((1 + size) / (1 + kept.doc_count)) + 1).alias("idf"),
+        (F.log((1 + documents) / (1 + kept.doc_count)) + 1).alias("idf"),
     )
 
 
-def compare_profiles(
-    documents: DataFrame, text: str, profiles: Sequence[FeatureProfile]
-) -> DataFrame:
-    """Per profile, the size of its vocabulary and feature matrix on stored documents.
-
-    All profiles share one count of the terms and one further pass over the documents.
-    """
-    size = documents.count()
-    word_pairs = any(profile.word_pairs for profile in profiles)
-    least_docs = min(profile.min_docs for profile in profiles)
-    statistics = term_statistics(documents, text, word_pairs)
-    statistics = materialize(statistics.where(statistics.doc_count >= least_docs))
-
-    vocabularies = reduce(
-        DataFrame.union,
-        (
-            _kept_terms(statistics, profile, size).withColumn("profile", F.lit(index))
-            for index, profile in enumerate(profiles)
-        ),
-    ).toArrow()
-    eligible = statistics.agg(*(F.count_if(_is_eligible(p, size)) for p in profiles)).first()
-
-    summaries = []
-    for index, profile in enumerate(profiles):
-        kept = vocabularies.filter(pc.field("profile") == index)["term"].to_pylist()
-        documents = _count_known_terms(documents, text, kept, f"counts_{index}")
-        used = F.size(sparse_parts(F.col(f"counts_{index}")).indices)
-        summaries.append(
-            record(
-                profile_name=profile.name,
-                eligible_terms=F.lit(eligible[index]).cast("long"),
-                vocabulary_size=F.lit(len(kept)).cast("long"),
-                nonzero_weights=F.coalesce(F.sum(used), F.lit(0)),
-                empty_reviews=F.count_if(used == 0),
-            )
-        )
-    named = documents.agg(*(summary.alias(f"p{index}") for index, summary in enumerate(summaries)))
-    return named.select(as_rows(map(F.col, named.columns)))
+def fit_vocabulary(documents: DataFrame, text: str, profile: FeatureProfile) -> DataFrame:
+    """The most frequent eligible terms of stored documents, indexed in code-point order."""
+    statistics = term_statistics(documents, text, profile.word_pairs)
+    return _choose_terms(statistics, profile, documents.count())
 
 
-def _count_known_terms(frame: DataFrame, text: str, terms: list[str], name: str) -> DataFrame:
-    """Add a sparse vector of the counts of `terms`. Without terms it has one unused entry."""
-    jvm = frame.sparkSession._jvm
-    # CountVectorizerModel.from_vocabulary makes a JVM call per term; this makes one for all.
-    java_terms = jvm.java.util.regex.Pattern.compile(_NOT_A_TERM).split(_NOT_A_TERM.join(terms))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(java_terms))
-    word_pairs = any(" " in term for term in terms)
-    listed = frame.withColumn("_terms", text_functions.terms(F.nvl(text, F.lit("")), word_pairs))
-    return counter.setInputCol("_terms").setOutputCol(name).transform(listed).drop("_terms")
+def _weigh(texts: pa.Array, terms: pa.Array, idf: np.ndarray) -> SparseRows:
+    found, counts = count_terms(texts, bool(pc.any(pc.match_substring(terms, " ")).as_py()))
+    columns = to_numpy(pc.index_in(found, terms).fill_null(-1))[counts.columns]
+    known = np.flatnonzero(columns >= 0)
+    known = known[np.argsort(counts.rows[known] * len(terms) + columns[known])]
+    rows, columns = counts.rows[known], columns[known]
+    weights = counts.values[known] * idf[columns]
+    lengths = np.sqrt(np.bincount(rows, weights**2))
+    return SparseRows(len(texts), rows, columns, weights / lengths[rows])
 
 
 @dataclass(frozen=True)
@@ -129,12 +69,12 @@ class Vectorizer:
     vocabulary: pa.Table
 
     @classmethod
-    def fit(cls, documents: DataFrame, text: str, profile: FeatureProfile) -> Vectorizer:
+    def fit(cls, documents: DataFrame, text: str, profile: FeatureProfile) -> Self:
         """Fit on the column `text` of stored documents."""
         return cls.from_table(fit_vocabulary(documents, text, profile))
 
     @classmethod
-    def from_table(cls, vocabulary: DataFrame) -> Vectorizer:
+    def from_table(cls, vocabulary: DataFrame) -> Self:
         """Take over a result of `fit_vocabulary`."""
         return cls(vocabulary.toArrow().sort_by("term_index"))
 
@@ -147,17 +87,55 @@ class Vectorizer:
         """The number of terms."""
         return self.vocabulary.num_rows
 
-    def transform(self, documents: DataFrame, text: str) -> DataFrame:
-        """Add `features`, a sparse unit vector; the zero vector if no term is known."""
-        counted = _count_known_terms(documents, text, self.vocabulary["term"].to_pylist(), "_counts")
-        idf = Vectors.dense(self.vocabulary["idf"].to_pylist() or [1.0])
-        weigh = ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weights")
-        normalise = Normalizer(p=2.0, inputCol="_weights", outputCol="features")
-        return normalise.transform(weigh.transform(counted)).drop("_counts", "_weights")
-
-    def term_weights(self, vectors: DataFrame, vector: Column, keys: Sequence[str]) -> DataFrame:
-        """Spell out (indices, values) structs as one row per `keys`, term and weight."""
-        entries = F.arrays_zip(F.col("indices").alias("term_index"), F.col("values").alias("weight"))
-        weights = vectors.select(*keys, F.inline(F.array(vector))).select(*keys, F.inline(entries))
+    def transform(self, documents: DataFrame, text: str, name: str = "vector") -> DataFrame:
+        """Add the column `name`, a sparse unit vector; the zero vector if no term is known."""
+        shared = documents.sparkSession.sparkContext.broadcast(
+            (self.vocabulary["term"].combine_chunks(), to_numpy(self.vocabulary["idf"]))
+        )
+
+        @F.arrow_udf(SPARSE_VECTOR)
+        def tfidf_vector(texts: pa.Array) -> pa.Array:
+            return _weigh(texts, *shared.value).to_arrow()
+
+        return documents.withColumn(name, tfidf_vector(text))
+
+    def term_weights(self, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Spell out the column `vector` as one row per `keys`, term and weight."""
+        entries = F.inline(F.arrays_zip("vector.indices", "vector.values"))
+        weights = vectors.select(*keys, entries.alias("term_index", "weight"))
         names = F.broadcast(self.to_table(vectors.sparkSession))
         return weights.join(names, "term_index").select(*keys, "term", "weight")
+
+
+def compare_profiles(
+    documents: DataFrame, text: str, profiles: Sequence[FeatureProfile]
+) -> DataFrame:
+    """Per profile, the size of its vocabulary and feature matrix on stored documents.
+
+    All profiles share one count of the terms and one further pass over the documents.
+    """
+    size = documents.count()
+    counted = term_statistics(documents, text, any(profile.word_pairs for profile in profiles))
+    statistics, eligible = materialize_measured(
+        counted.where(counted.doc_count >= min(profile.min_docs for profile in profiles)),
+        **{profile.name: F.count_if(_is_eligible(profile, size)) for profile in profiles},
+    )
+    vocabularies = (_choose_terms(statistics, profile, size) for profile in profiles)
+    vectorizers = in_parallel(
+        documents.sparkSession, *(partial(Vectorizer.from_table, terms) for terms in vocabularies)
+    )
+
+    summaries = []
+    for profile, vectorizer in zip(profiles, vectorizers):
+        documents = vectorizer.transform(documents, text, profile.name)
+        used = F.size(F.col(profile.name).indices)
+        summary = record(
+            profile_name=profile.name,
+            eligible_terms=F.lit(eligible[profile.name]).cast("long"),
+            vocabulary_size=F.lit(vectorizer.size).cast("long"),
+            nonzero_weights=F.coalesce(F.sum(used), F.lit(0)),
+            empty_reviews=F.count_if(used == 0),
+        )
+        summaries.append(summary.alias(profile.name))
+    named = documents.agg(*summaries)
+    return named.select(as_rows(map(F.col, named.columns)))

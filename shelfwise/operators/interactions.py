@@ -26,48 +26,46 @@ INTERACTION_COLUMNS = ("row_no", "user_id", "item_id", "rating", "sentiment_labe
 _SIDES = ("user", "item")
 # An id with at most this many rows to spare may fall short during a pass of the core filter.
 _FRAGILE_SLACK = 12
-_CASCADE_ROWS_PER_TASK = (250_000, 2_000_000)
+_LINK_ENDS_PER_TASK = (1_000_000, 4_000_000)
+_BYTES_PER_NODE = 48
+_MAX_BROADCAST_BYTES = 32 << 20
 
 
-def _both_ids() -> Column:
-    """A generator of (id_kind, id_value) for the reader and the book of a row."""
-    return as_rows(record(id_kind=side, id_value=F.col(f"{side}_id")) for side in _SIDES)
+def _node(side: str) -> Column:
+    """A row's reader or book as a key that no id of the other side can equal."""
+    return F.concat(F.lit(side[0]), F.col(f"{side}_id"))
 
 
 def _follow_cascades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the rows of one partition whose reader or book runs out of slack.
+    """The ids that run out of slack as the links of one partition fall, one after another.
 
     Slack starts from counts over the whole table and only local losses are subtracted, so it is
-    never underestimated and no row of the core is dropped.
+    never underestimated and no id of the core is named.
     """
-    held = list(batches)
-    if not held:
+    if not (held := list(batches)):
         return
-    rows = pa.concat_batches(held)
-    ids = [to_numpy(rows[f"{side}_id"].dictionary_encode().indices) for side in _SIDES]
-    slacks = [np.zeros(side_ids.max() + 1, np.int64) for side_ids in ids]
-    for side, side_ids, slack in zip(_SIDES, ids, slacks):
-        slack[side_ids] = to_numpy(rows[f"{side}_slack"])
-    alive = np.arange(rows.num_rows)
-    while (falls := (slacks[0][ids[0][alive]] < 0) | (slacks[1][ids[1][alive]] < 0)).any():
-        for side_ids, slack in zip(ids, slacks):
-            np.subtract.at(slack, side_ids[alive[falls]], 1)
-        alive = alive[~falls]
-    yield rows.take(alive)
-
-
-def _drop_short_ids(rows: DataFrame, fragile: DataFrame, tasks: int) -> DataFrame:
-    marked = rows
+    links = pa.concat_batches(held)
+    nodes = pa.concat_arrays([links[f"{side}_node"] for side in _SIDES]).dictionary_encode()
+    ends = to_numpy(nodes.indices).reshape(2, -1)
+    slack = np.zeros(len(nodes.dictionary), np.int64)
+    slack[ends] = [to_numpy(links[f"{side}_slack"]) for side in _SIDES]
+    while (falls := (slack[ends] < 0).any(axis=0)).any():
+        np.subtract.at(slack, ends[:, falls], 1)
+        ends = ends[:, ~falls]
+    yield pa.record_batch({"node": nodes.dictionary.filter(slack < 0)})
+
+
+def _without_short_ids(rows: DataFrame, fragile: DataFrame, tasks: int, is_small: bool) -> DataFrame:
+    hint = F.broadcast if is_small else lambda frame: frame
+    # A loss can only travel along rows that link two fragile ids, and those hold no hot key.
+    links = rows.select(*(_node(side).alias(f"{side}_node") for side in _SIDES))
     for side in _SIDES:
-        slack = fragile.where(F.col("id_kind") == side).select(
-            F.col("id_value").alias(f"{side}_id"), F.col("slack").alias(f"{side}_slack")
-        )
-        marked = marked.join(slack, f"{side}_id", "left")
-    # A loss can only travel along rows between two fragile ids, and those hold no hot key.
-    links_fragile_ids = F.expr("user_slack IS NOT NULL AND item_slack IS NOT NULL")
-    cascading = marked.where(links_fragile_ids).repartition(tasks, "user_id")
-    others = marked.where(~links_fragile_ids).where("coalesce(user_slack, item_slack, 0) >= 0")
-    return others.union(cascading.mapInArrow(_follow_cascades, marked.schema)).select(rows.columns)
+        links = links.join(hint(fragile.toDF(f"{side}_node", f"{side}_slack")), f"{side}_node")
+    fallen = links.repartition(tasks, "user_node").mapInArrow(_follow_cascades, "node string")
+    short = hint(fallen.union(fragile.where("slack < 0").select("node")))
+    for side in _SIDES:
+        rows = rows.join(short, _node(side) == F.col("node"), "left_anti")
+    return rows
 
 
 def interaction_core(reviews: DataFrame, min_user: int = 3, min_item: int = 3) -> DataFrame:
@@ -78,19 +76,23 @@ def interaction_core(reviews: DataFrame, min_user: int = 3, min_item: int = 3) -
     fewer passes than removing one layer at a time. It ends when a count finds nobody short.
     """
     rows = materialize(reviews.select(*INTERACTION_COLUMNS))
-    slack = F.count("*") - F.when(F.col("id_kind") == "user", min_user).otherwise(min_item)
+    needed = F.when(F.col("node").startswith("u"), min_user).otherwise(min_item)
+    slack = F.col("slack")
     while True:
-        slacks = rows.select(_both_ids()).groupBy("id_kind", "id_value").agg(slack.alias("slack"))
+        nodes = rows.select(F.explode(F.array(*map(_node, _SIDES))).alias("node"))
+        slacks = nodes.groupBy("node").agg((F.count("*") - needed).alias("slack"))
         fragile, found = materialize_measured(
-            slacks.where(slacks.slack <= _FRAGILE_SLACK),
-            short_ids=F.count_if(slacks.slack < 0),
-            item_rows=F.sum(F.when(slacks.id_kind == "item", slacks.slack + min_item)),
+            slacks.where(slack <= _FRAGILE_SLACK),
+            short_ids=F.count_if(slack < 0),
+            link_ends=F.sum(slack + needed),
+            size=F.sum(F.octet_length("node") + _BYTES_PER_NODE),
         )
         if not found["short_ids"]:
             release(fragile)
             return rows
-        tasks = task_count(rows.sparkSession, found["item_rows"] or 0, *_CASCADE_ROWS_PER_TASK)
-        previous, rows = rows, materialize(_drop_short_ids(rows, fragile, tasks))
+        tasks = task_count(rows.sparkSession, found["link_ends"], *_LINK_ENDS_PER_TASK)
+        remaining = _without_short_ids(rows, fragile, tasks, found["size"] <= _MAX_BROADCAST_BYTES)
+        previous, rows = rows, materialize(remaining)
         release(previous)
         release(fragile)
 
@@ -151,8 +153,9 @@ def liked_item_lists(liked: DataFrame) -> DataFrame:
 
 def cold_start_ids(interactions: DataFrame) -> DataFrame:
     """Train and test rows of every reader and book in the test set; cold ids have no train row."""
+    both_ids = as_rows(record(id_kind=side, id_value=F.col(f"{side}_id")) for side in _SIDES)
     counts = (
-        interactions.select(_both_ids(), "data_split")
+        interactions.select(both_ids, "data_split")
         .groupBy("id_kind", "id_value")
         .agg(
             F.count_if(F.col("data_split") == TRAIN).alias("train_rows"),

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.cluster import in_parallel, materialize
+from shelfwise.cluster import in_parallel
 from shelfwise.models import ratings, svd
 from shelfwise.models.hybrid import HybridRecommender
 from shelfwise.operators import content, interactions, popularity, ranking
@@ -81,7 +81,7 @@ def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_content_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's unit-length TF-IDF weights."""
     vectors, vectorizer = content.fit_item_vectors(item_documents(spark, data_dir))
-    return vectorizer.term_weights(vectors, vectors.vector, ["item_id"])
+    return vectorizer.term_weights(vectors, ["item_id"])
 
 
 def svd_model(spark: SparkSession, data_dir: str) -> DataFrame:

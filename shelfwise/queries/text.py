@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.cluster import materialize, spread
 from shelfwise.functions.text import clean_basic, clean_full
-from shelfwise.functions.vectors import sparse_parts
 from shelfwise.models import tfidf
 from shelfwise.models.sentiment import TEXT
 from shelfwise.operators import splits
-from shelfwise.operators.frequent_terms import approx_top_terms
+from shelfwise.operators.terms import approx_top_terms, document_terms
 from shelfwise.plans.preprocessing import preprocess, read_splits
 from shelfwise.plans.project import CLEANED, RAW
 from shelfwise.plans.training import run_cleaning
@@ -49,7 +48,7 @@ def mode_text_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word and word pair occurs in each review."""
-    return tfidf.document_terms(inputs.processed(spark, data_dir), TEXT, ["row_no"])
+    return document_terms(inputs.processed(spark, data_dir), TEXT, "row_no")
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +92,7 @@ def review_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every review's unit-length TF-IDF weights, with the vocabulary of the train set."""
     texts = split_texts(spark, data_dir)
     vectorizer = tfidf.Vectorizer.fit(splits.only(texts, splits.TRAIN), TEXT, PRIMARY_FEATURES)
-    vectors = vectorizer.transform(texts, TEXT)
-    return vectorizer.term_weights(vectors, sparse_parts(vectors.features), ["row_no", "data_split"])
+    return vectorizer.term_weights(vectorizer.transform(texts, TEXT), ["row_no", "data_split"])
 
 
 def tfidf_profile_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
