@@ -83,8 +83,8 @@ class RowBlocks:
                 partials = routed.repartitionById(remaining, "source").mapInArrow(
                     lambda batches: _added(_partial_sums(batches)), "total binary"
                 )
-            gathered = (np.frombuffer(row.total).reshape(shape) for row in partials.collect())
-            return sum(gathered, np.zeros(shape))
+            gathered = _partial_sums(partials.toArrow().to_batches())
+            return sum(gathered, np.zeros(math.prod(shape))).reshape(shape)
         finally:
             shared.destroy()
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
