@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.sources.files import hadoop_path
@@ -25,6 +25,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # One book or reader may hold a large share of all rows: always split skewed join partitions.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The jobs repeat far more distinct plans than Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression makes plan building five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -122,14 +124,6 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key)
 
 
-def regroup(joined: DataFrame, *keys: str) -> GroupedData:
-    """`groupBy` after a join on a hot key.
-
-    The explicit shuffle frees the join from serving the grouping, so Spark may split that key.
-    """
-    return joined.repartition(*keys).groupBy(*keys)
-
-
 def task_count(spark: SparkSession, rows: int, least_rows: int, most_rows: int) -> int:
     """Tasks for `rows`: one per core if each gets `least_rows`, more to stay under `most_rows`."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / least_rows))

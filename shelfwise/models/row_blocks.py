@@ -93,7 +93,7 @@ class RowBlocks:
 def row_blocks(
     rows: DataFrame, tasks: int, to_blocks: Callable[[Iterator[pa.RecordBatch]], Iterator[Block]]
 ) -> Iterator[RowBlocks]:
-    """Cache the blocks that `to_blocks` makes of each of the `tasks` partitions of `rows`.
+    """Cache the blocks that `to_blocks` makes of `rows`, which has at most `tasks` partitions.
 
     A block lost with its executor is rebuilt from `rows`, which should read a stored table.
     """

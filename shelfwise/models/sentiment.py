@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import in_parallel, materialize
+from shelfwise.cluster import in_parallel, materialize, release
 from shelfwise.functions import scores
 from shelfwise.functions.common import as_rows, record
 from shelfwise.functions.ratings import LABELS
@@ -82,7 +82,9 @@ def fit_models(
     if set(names) != {NAIVE_BAYES}:
         features = materialize(features)
     training_set = TrainingSet.summarize(features, vectorizer.size)
-    fitted = in_parallel(train.sparkSession, *(partial(_FITS[name], training_set) for name in names))
+    fits = (partial(_FITS[name], training_set) for name in names)
+    fitted = in_parallel(train.sparkSession, *fits)
+    release(features)
     return {name: SentimentModel(vectorizer, classifier) for name, classifier in zip(names, fitted)}
 
 

@@ -55,7 +55,9 @@ def _follow_cascades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes.dictionary.filter(slack < 0)})
 
 
-def _without_short_ids(rows: DataFrame, fragile: DataFrame, tasks: int, is_small: bool) -> DataFrame:
+def _without_short_ids(
+    rows: DataFrame, fragile: DataFrame, tasks: int, is_small: bool
+) -> DataFrame:
     hint = F.broadcast if is_small else lambda frame: frame
     # A loss can only travel along rows that link two fragile ids, and those hold no hot key.
     links = rows.select(*(_node(side).alias(f"{side}_node") for side in _SIDES))
@@ -138,6 +140,14 @@ def liked_items(interactions: DataFrame, liked_rating: float = 4.0) -> DataFrame
     return liked.select("user_id", "item_id").distinct()
 
 
+def of_first_readers(rows: DataFrame, max_users: int) -> DataFrame:
+    """The rows of the first `max_users` readers in id order; 0 or less keeps all."""
+    if max_users <= 0:
+        return rows
+    readers = with_index(rows.select("user_id").distinct(), "user")
+    return rows.join(readers.where(readers.user_idx < max_users), "user_id", "left_semi")
+
+
 def liked_item_lists(liked: DataFrame) -> DataFrame:
     """`liked_items` as one sorted list per reader, with readers numbered in id order.
 

@@ -95,7 +95,9 @@ class Lexicon:
             return frame.withColumn(name, _rewrite_by_lookup(clean_text, self._rules))
         return _rewrite_by_join(frame, key, clean_text, self._rules, name)
 
-    def differences(self, frame: DataFrame, key: str = "row_no", **clean_texts: Column) -> DataFrame:
+    def differences(
+        self, frame: DataFrame, key: str = "row_no", **clean_texts: Column
+    ) -> DataFrame:
         """The rows on which two named cleanings lead to different model input, with both inputs."""
         for name, clean_text in clean_texts.items():
             frame = self.process(frame, clean_text, key, name)

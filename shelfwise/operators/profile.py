@@ -21,13 +21,13 @@ REVIEW_COLUMNS = ("item_id", "user_id", "rating", "review_text", "summary", "rev
 QUARTILES = (0.25, 0.5, 0.75)
 MAX_COUNTED_RATINGS = 100_000
 
-_SUMMARY_LINES = {
-    "rows": "Reviews profiled: %.0f",
-    "unique_users": "Distinct readers: %.0f",
-    "unique_items": "Distinct books: %.0f",
-    "duplicate_rows": "Repeats of the same reader, book, text and rating: %.0f",
-    "avg_rating": "Mean rating: %.4f",
-    "median_rating": "Median rating: %.4f",
+_SUMMARY_CAPTIONS = {
+    "rows": "Reviews profiled",
+    "unique_users": "Distinct readers",
+    "unique_items": "Distinct books",
+    "duplicate_rows": "Repeats of the same reader, book, text and rating",
+    "avg_rating": "Mean rating",
+    "median_rating": "Median rating",
 }
 
 
@@ -194,9 +194,11 @@ def basic_stats(measured: DataFrame) -> DataFrame:
 
 def summary_lines(stats: DataFrame) -> DataFrame:
     """The rows of `basic_stats` as numbered sentences."""
-    line_no = F.array_position(F.lit(list(_SUMMARY_LINES)), stats.metric).cast("int")
-    template = F.element_at(F.lit(list(_SUMMARY_LINES.values())), line_no)
-    line = F.printf(template, stats.value)
+    line_no = F.array_position(F.lit(list(_SUMMARY_CAPTIONS)), stats.metric).cast("int")
+    caption = F.element_at(F.lit(list(_SUMMARY_CAPTIONS.values())), line_no)
+    number_format = F.when(stats.metric.endswith("_rating"), "%.4f").otherwise("%.0f")
+    number = F.when(stats.value.isNull(), "none").otherwise(F.printf(number_format, stats.value))
+    line = F.concat_ws(": ", caption, number)
     return stats.where(line_no > 0).select(line_no.alias("line_no"), line.alias("line"))
 
 
@@ -205,6 +207,7 @@ def approx_basic_stats(reviews: DataFrame) -> DataFrame:
 
     One pass and no shuffle of ids. The sketches have a standard error of about 0.6%.
     """
+    exact = [F.count("rating").alias("review_count"), F.avg("rating").alias("avg_rating")]
     estimates = [
         F.hll_sketch_estimate(F.hll_sketch_agg(key, 15)).alias(name)
         for key, name in (("user_id", "unique_users"), ("item_id", "unique_items"))
@@ -221,7 +224,7 @@ def approx_basic_stats(reviews: DataFrame) -> DataFrame:
     return (
         both_levels.unionByName(overall_row, allowMissingColumns=True)
         .groupBy("sentiment_text")
-        .agg(F.count("rating").alias("review_count"), F.avg("rating").alias("avg_rating"), *estimates)
+        .agg(*exact, *estimates)
     )
 
 

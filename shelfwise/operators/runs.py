@@ -138,6 +138,22 @@ def comparison_status(runs: DataFrame) -> DataFrame:
     )
 
 
+def failed_mode_errors(runs: DataFrame) -> DataFrame:
+    """Each mode that was tried but never succeeded, with its attempts and its last error."""
+    latest = F.max_by(F.struct("run_id", "error_text"), F.struct("started_at", "run_id"))
+    modes = (
+        runs.where(F.col("training_mode").isin(*MODES))
+        .groupBy("experiment_id", "training_mode")
+        .agg(
+            F.bool_or(F.col("run_status") == SUCCESS).alias("succeeded"),
+            F.count_distinct("run_id").alias("attempts"),
+            latest.alias("latest"),
+        )
+    )
+    failed = modes.where(~modes.succeeded)
+    return failed.select("experiment_id", "training_mode", "attempts", "latest.*")
+
+
 def stage_timings(runs: DataFrame) -> DataFrame:
     """The stages of each mode's last successful run, ranked from the slowest."""
     sortable = F.transform(

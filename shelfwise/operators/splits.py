@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.common import as_rows, record
-from shelfwise.ordering import keys_at_ranks, sortable_hex
+from shelfwise.ordering import keys_at_ranks
 from shelfwise.settings import SplitSettings
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
@@ -19,17 +19,22 @@ def _shuffled(seed: int) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("row_no").cast("string")))
 
 
+def _leading_number(hex_text: Column, digits: int) -> Column:
+    return F.conv(F.left(hex_text, F.lit(digits)), 16, 10).cast("long")
+
+
 def _shares(settings: SplitSettings) -> tuple[Fraction, Fraction]:
     """The exact test share of a label, and the validation share of what then remains."""
     test_share = Fraction(str(settings.test_share))
     return test_share, Fraction(str(settings.validation_share)) / (1 - test_share)
 
 
-def _held_out_ends(rows: int, settings: SplitSettings) -> tuple[int, int]:
+def _held_out_ends(rows: int, settings: SplitSettings) -> dict[str, int]:
     """The last rank of the test set and of the validation set among a label's rows."""
     test_share, validation_share = _shares(settings)
     test_rows = math.ceil(rows * test_share)
-    return test_rows, test_rows + math.ceil((rows - test_rows) * validation_share)
+    validation_rows = math.ceil((rows - test_rows) * validation_share)
+    return {TEST: test_rows, VALIDATION: test_rows + validation_rows}
 
 
 def stratified_split(reviews: DataFrame, settings: SplitSettings = SplitSettings()) -> DataFrame:
@@ -39,22 +44,27 @@ def stratified_split(reviews: DataFrame, settings: SplitSettings = SplitSettings
     which the sets change are looked up, so the reviews are neither sorted nor shuffled. That takes
     a few passes over row_no and sentiment_label: give this a stored table.
     """
-    key = F.concat(_shuffled(settings.seed), sortable_hex(F.col("row_no")))
-    label = F.col("sentiment_label")
-    last_keys = keys_at_ranks(reviews, label, key, lambda rows: _held_out_ends(rows, settings))
-    keyed = reviews.withColumn("_key", key)
+    label, shuffled = F.col("sentiment_label"), _shuffled(settings.seed)
+    key = record(shuffled=shuffled, row_no=F.col("row_no"))
+    names = [TEST, VALIDATION] if settings.test_share else [VALIDATION]
+    last_keys = keys_at_ranks(
+        reviews,
+        label,
+        key,
+        _leading_number(shuffled, 15),
+        lambda rows: [_held_out_ends(rows, settings)[name] for name in names],
+    )
     held_out = [
-        F.when((label == value) & (keyed["_key"] <= last_key), split)
+        F.when((label == value) & (key <= record(**last_key.asDict())), name)
         for value, ends in last_keys.items()
-        for split, last_key in zip((TEST, VALIDATION), ends)
+        for name, last_key in zip(names, ends)
     ]
-    return keyed.withColumn("data_split", F.coalesce(*held_out, F.lit(TRAIN))).drop("_key")
+    return reviews.withColumn("data_split", F.coalesce(*held_out, F.lit(TRAIN)))
 
 
 def random_split(rows: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add data_split: 'test' for about `test_share` of the rows, else 'train'."""
-    draw = F.conv(F.left(_shuffled(seed), F.lit(8)), 16, 10).cast("long")
-    is_test = draw < int(test_share * 2**32)
+    is_test = _leading_number(_shuffled(seed), 8) < int(test_share * 2**32)
     return rows.withColumn("data_split", F.when(is_test, TEST).otherwise(TRAIN))
 
 

@@ -12,10 +12,18 @@ from shelfwise.operators.validation import MIN_TEXT_LENGTH, valid_reviews, with_
 from shelfwise.ordering import first_per_group
 from shelfwise.sources.schemas import REQUIRED_CSV_COLUMNS, REVIEW_CSV_COLUMNS
 
+VERSION_COLUMNS = ("file_name", "upload_id", "uploaded_at")
 
-def newest_uploads(uploads: DataFrame) -> DataFrame:
-    """The current version of each file: the latest upload, then the greatest id."""
-    return first_per_group(uploads, ["file_name"], [F.desc("uploaded_at"), F.desc("upload_id")])
+
+def newest_versions(uploads: DataFrame) -> DataFrame:
+    """The current version of each file, without its text: the latest, then the greatest id."""
+    newest_first = [F.desc("uploaded_at"), F.desc("upload_id")]
+    return first_per_group(uploads.select(*VERSION_COLUMNS), ["file_name"], newest_first)
+
+
+def of_versions(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The rows that belong to the given uploads. If those are stored and few, no text moves."""
+    return rows.join(versions.select("upload_id"), "upload_id", "left_semi").select(rows.columns)
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shelfwise.functions.common import as_rows, record
 from shelfwise.functions.ratings import parse_rating, sentiment_label, sentiment_name
 from shelfwise.functions.text import clean_basic
-from shelfwise.ordering import keys_at_ranks, number_of_sortable_hex, sortable_hex
+from shelfwise.ordering import keys_at_ranks
 from shelfwise.settings import CleaningSettings
 
 MIN_TEXT_LENGTH = CleaningSettings.min_text_length
@@ -88,11 +88,11 @@ def cap_reviews(reviews: DataFrame, max_rows: int) -> DataFrame:
     """
     if max_rows <= 0:
         return reviews
-    key = sortable_hex(F.col("row_no"))
-    last = keys_at_ranks(reviews, F.lit("all"), key, lambda rows: [min(rows, max_rows)])
-    if not last:
-        return reviews
-    return reviews.where(F.col("row_no") <= number_of_sortable_hex(last["all"][0]))
+    row_no = F.col("row_no")
+    last = keys_at_ranks(
+        reviews, F.lit("all"), row_no, row_no, lambda rows: [max_rows] if rows > max_rows else []
+    )
+    return reviews.where(row_no <= last["all"][0]) if last else reviews
 
 
 def select_reviews(raw: DataFrame, settings: CleaningSettings) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
-from os.path import commonprefix
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -20,8 +20,8 @@ Order = Sequence[Column | str]
 _COUNTER_BITS = 33
 # Sorted runs that one task may merge when it picks the overall first rows.
 _MAX_MERGED_RUNS = 256
-# Each pass of a rank search tells apart this many more hexadecimal digits.
-_DIGITS_PER_PASS = 3
+# Each pass of a rank search tells apart this many more bits of the keys.
+_BITS_PER_PASS = 12
 
 
 def top_per_group(
@@ -79,74 +79,71 @@ def with_position(frame: DataFrame, order: Order, name: str, start: int = 1) ->
 
 @dataclass
 class _RankSearch:
-    """The state of looking for the key with a given rank among the keys that share a prefix."""
+    """The row of a given rank among the `size` rows of a group between two coarse keys."""
 
     group: Hashable
     rank: int
-    prefix: str = ""
-    found: str | None = None
+    size: int = 0
+    low: int = 0
+    high: int = 0
 
-    def narrow(self, buckets: list[Row]) -> None:
+    def descend(self, buckets: list[Row]) -> None:
         for bucket in sorted(buckets, key=lambda bucket: bucket.low):
             if self.rank <= bucket.size:
                 break
             self.rank -= bucket.size
-        if self.rank == 1 or bucket.low == bucket.high:
-            self.found = bucket.low
-        elif self.rank == bucket.size:
-            self.found = bucket.high
-        self.prefix = commonprefix([bucket.low, bucket.high])
+        self.size, self.low, self.high = bucket.size, bucket.low, bucket.high
 
 
-def _histograms(keys: DataFrame, owner: str, digits: Column) -> dict[Hashable, list[Row]]:
-    buckets = keys.groupBy(F.col(owner).alias("owner"), F.left("key", digits)).agg(
-        F.count("*").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")
+def _histograms(keys: DataFrame, owner: str, shift: Column) -> dict[Hashable, list[Row]]:
+    bucket = F.call_function("shiftright", "coarse", shift)
+    buckets = keys.groupBy(F.col(owner).alias("owner"), bucket).agg(
+        F.count("*").alias("size"), F.min("coarse").alias("low"), F.max("coarse").alias("high")
     )
     by_owner = defaultdict(list)
-    for bucket in buckets.collect():
-        by_owner[bucket.owner].append(bucket)
+    for row in buckets.collect():
+        by_owner[row.owner].append(row)
     return by_owner
 
 
+def _inside(keys: DataFrame, searches: list[_RankSearch]) -> DataFrame:
+    """The rows within the range of each search, with its index as `search`."""
+    matches = [
+        F.when((keys.group == search.group) & keys.coarse.between(search.low, search.high), index)
+        for index, search in enumerate(searches)
+    ]
+    return keys.withColumn("search", F.explode(F.array(*matches))).dropna(subset="search")
+
+
 def keys_at_ranks(
-    frame: DataFrame, group: Column, hex_key: Column, ranks_of: Callable[[int], Sequence[int]]
-) -> dict[Hashable, list[str]]:
+    frame: DataFrame,
+    group: Column,
+    key: Column,
+    coarse_key: Column,
+    ranks_of: Callable[[int], Sequence[int]],
+) -> dict[Hashable, list[Any]]:
     """For each of a few groups, the exact keys at the ranks that `ranks_of(group size)` names.
 
-    Ranks count from 1; rank 0 gives the empty string, which sorts before every key. Nothing is
-    sorted: each pass counts the keys by their next digits and descends into the one bucket that
-    holds the rank, so a few thousand counts per rank come back whatever the table's size.
+    Ranks count from 1. `coarse_key` is a nearly unique 64-bit number that never falls as `key`
+    grows. Nothing large is sorted: each pass counts rows by ranges of that number and descends
+    into the range that holds the rank, until a few thousand keys are left to look at.
     """
-    keys = frame.select(group.alias("group"), hex_key.alias("key"))
-    searches, results = [], {}
-    for value, buckets in _histograms(keys, "group", F.lit(_DIGITS_PER_PASS - 1)).items():
-        results[value] = []
+    keys = frame.select(group.alias("group"), key.alias("key"), coarse_key.alias("coarse"))
+    searches = []
+    for value, buckets in _histograms(keys, "group", F.lit(64 - _BITS_PER_PASS)).items():
         for rank in ranks_of(sum(bucket.size for bucket in buckets)):
-            search = _RankSearch(value, rank, found=None if rank else "")
-            if rank:
-                search.narrow(buckets)
-            searches.append(search)
-
-    while pending := [search for search in searches if search.found is None]:
-        matches = [
-            F.when((keys.group == search.group) & keys.key.startswith(search.prefix), index)
-            for index, search in enumerate(pending)
-        ]
-        inside = keys.select("key", F.explode(F.array(*matches)).alias("search")).dropna()
-        digits = F.lit([len(search.prefix) + _DIGITS_PER_PASS for search in pending])
-        for index, buckets in _histograms(inside, "search", digits[inside.search]).items():
-            pending[index].narrow(buckets)
-
-    for search in searches:
-        results[search.group].append(search.found)
-    return results
-
-
-def sortable_hex(number: Column) -> Column:
-    """Sixteen hexadecimal digits that sort like the signed 64-bit `number`."""
-    return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")
-
-
-def number_of_sortable_hex(digits: str) -> int:
-    """The inverse of `sortable_hex`."""
-    return int(digits, 16) - 2**63
+            searches.append(_RankSearch(value, rank))
+            searches[-1].descend(buckets)
+
+    while wide := [s for s in searches if s.size > 2**_BITS_PER_PASS and s.low < s.high]:
+        shifts = [max(0, (s.high - s.low).bit_length() - _BITS_PER_PASS) for s in wide]
+        shift = F.lit(shifts)[F.col("search")]
+        for index, buckets in _histograms(_inside(keys, wide), "search", shift).items():
+            wide[index].descend(buckets)
+
+    remaining = _inside(keys, searches).collect() if searches else []
+    found = defaultdict(list)
+    for index, search in enumerate(searches):
+        ordered = sorted(row.key for row in remaining if row.search == index)
+        found[search.group].append(ordered[search.rank - 1])
+    return dict(found)

@@ -21,7 +21,7 @@ def read_basic_stats(project: Project) -> DataFrame:
 
 
 def _examples(measured: DataFrame, raw: DataFrame) -> DataFrame:
-    """Choose the examples without their texts, then fetch those by a filter that reaches the scan."""
+    """Choose examples without their texts, then fetch those by a filter that reaches the scan."""
     chosen = profile.sentiment_examples(measured.select("row_no", "rating")).toArrow()
     texts = raw.where(F.col("row_no").isin(chosen["row_no"].to_pylist()))
     examples = raw.sparkSession.createDataFrame(chosen)

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators.lexicon import Lexicon
 from shelfwise.settings import Settings
-from shelfwise.sources import schemas, tables
+from shelfwise.sources import schemas
+from shelfwise.sources.tables import (
+    empty_table,
+    read_cleaned_reviews,
+    read_parquet,
+    read_raw_reviews,
+)
 
 RAW, CLEANED = SOURCES = ("raw", "cleaned")
 
@@ -78,19 +84,20 @@ class Project:
         """Reviews to validate, from the 'raw' export or the stored 'cleaned' table."""
         check_choice("source", source, SOURCES)
         if source == CLEANED:
-            return tables.read_cleaned_reviews(self.spark, self.path("cleaned"))
-        return tables.read_raw_reviews(self.spark, self.export_path())
+            return read_cleaned_reviews(self.spark, self.path("cleaned"))
+        return read_raw_reviews(self.spark, self.export_path())
 
     def lexicon(self) -> Lexicon:
         """The project's stop words and lemmas."""
-        spark = self.spark
+        return Lexicon(self._stop_words(), self._lemma_forms())
+
+    def _stop_words(self) -> DataFrame:
         if self.stop_words:
-            stop_words = tables.read_parquet(spark, self.stop_words, schemas.STOP_WORDS, "Stop words")
-        else:
-            english = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
-            stop_words = spark.range(1).select(F.explode(english).alias("stop_word"))
+            return read_parquet(self.spark, self.stop_words, schemas.STOP_WORDS, "Stop words")
+        english = F.lit(StopWordsRemover.loadDefaultStopWords("english"))
+        return self.spark.range(1).select(F.explode(english).alias("stop_word"))
+
+    def _lemma_forms(self) -> DataFrame:
         if self.lemma_forms:
-            lemmas = tables.read_parquet(spark, self.lemma_forms, schemas.LEMMA_FORMS, "Lemmas")
-        else:
-            lemmas = tables.empty_table(spark, schemas.LEMMA_FORMS)
-        return Lexicon(stop_words, lemmas)
+            return read_parquet(self.spark, self.lemma_forms, schemas.LEMMA_FORMS, "Lemma forms")
+        return empty_table(self.spark, schemas.LEMMA_FORMS)

@@ -25,7 +25,12 @@ STEPS = {
     "evaluate": "compile the final report from whatever has been stored",
     "all": "profile, preprocess and report; also train if training is allowed",
 }
-TRAINING_STEPS = ("train_sentiment_baseline", "train_recommender", "train", "compare_training_modes")
+TRAINING_STEPS = (
+    "train_sentiment_baseline",
+    "train_recommender",
+    "train",
+    "compare_training_modes",
+)
 
 
 def run_step(

@@ -33,7 +33,8 @@ GROUP BY ALL
 """
 
 _PER_CLASS = f"""
-SELECT *, if(predicted = 0, 0, correct / predicted) AS p, if(support = 0, 0, correct / support) AS r,
+SELECT *, if(predicted = 0, 0, correct / predicted) AS p,
+       if(support = 0, 0, correct / support) AS r,
        if(p + r = 0, 0, 2 * p * r / (p + r)) AS f
 FROM (
     SELECT {_GROUP}, label, count(*) FILTER (true_label = label) AS support,

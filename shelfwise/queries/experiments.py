@@ -64,9 +64,8 @@ def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     table = history.latest_run_table(spark, scratch_path(spark, "runs"))
     for load in _two_loads(_runs(spark, data_dir), "run_id"):
         table.upsert(load)
-    return table.read().select(
-        "experiment_id", "training_mode", "run_id", "started_at", "finished_at", "total_duration_sec"
-    )
+    times = ("started_at", "finished_at", "total_duration_sec")
+    return table.read().select("experiment_id", "training_mode", "run_id", *times)
 
 
 def baseline_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +73,11 @@ def baseline_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.baseline_metric_table(read_table(spark, data_dir, "report_files"))
 
 
+def transformer_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each experiment's transformer metrics document as a row comparable with the baselines'."""
+    return reports.transformer_metric_table(read_table(spark, data_dir, "report_files"))
+
+
 def recommender_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's recommender metrics document as one row per metric and cut-off."""
     return reports.recommender_metric_table(read_table(spark, data_dir, "report_files"))
@@ -94,6 +98,11 @@ def comparison_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.comparison_status(_runs(spark, data_dir))
 
 
+def failed_mode_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a comparison is incomplete: the last error of each mode that never succeeded."""
+    return runs.failed_mode_errors(_runs(spark, data_dir))
+
+
 def mode_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each experiment's key figures for both modes, side by side."""
     return runs.mode_kpis(_runs(spark, data_dir))

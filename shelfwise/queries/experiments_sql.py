@@ -12,6 +12,17 @@ def _number(document: str, path: str) -> str:
     """
 
 
+def _classifier_figures(figures: str) -> str:
+    return f"""
+    coalesce({_number(figures, "$.validation.accuracy")}, 0) AS validation_accuracy,
+    coalesce({_number(figures, "$.validation.f1_weighted")}, 0) AS validation_f1,
+    coalesce({_number(figures, "$.test.accuracy")}, 0) AS test_accuracy,
+    coalesce({_number(figures, "$.test.f1_weighted")}, 0) AS test_f1,
+    coalesce({_number(figures, "$.test.precision_weighted")}, 0) AS test_precision,
+    coalesce({_number(figures, "$.test.recall_weighted")}, 0) AS test_recall
+    """
+
+
 def _documents(kind: str) -> str:
     return f"""
     SELECT experiment_id, if(json_valid(json_text), json_text, NULL) AS document
@@ -70,6 +81,15 @@ FROM (
 GROUP BY experiment_id
 """
 
+FAILED_MODE_ERRORS = """
+SELECT experiment_id, training_mode, count(*) OVER attempts AS attempts, run_id, error_text
+FROM (SELECT DISTINCT * FROM training_runs)
+WHERE training_mode IN ('without_worker', 'with_worker')
+WINDOW attempts AS (PARTITION BY experiment_id, training_mode)
+QUALIFY NOT bool_or(run_status = 'success') OVER attempts
+    AND row_number() OVER (attempts ORDER BY started_at DESC, run_id DESC) = 1
+"""
+
 MODE_KPIS = f"""
 SELECT experiment_id, training_mode, coalesce(run_status, 'error') AS run_status,
        coalesce(worker_submit, false) AS worker_submit,
@@ -119,12 +139,7 @@ WHERE stage IS NOT NULL
 
 BASELINE_METRIC_TABLE = f"""
 SELECT experiment_id, model.key AS model_name,
-       coalesce({_number("model.value", "$.validation.accuracy")}, 0) AS validation_accuracy,
-       coalesce({_number("model.value", "$.validation.f1_weighted")}, 0) AS validation_f1,
-       coalesce({_number("model.value", "$.test.accuracy")}, 0) AS test_accuracy,
-       coalesce({_number("model.value", "$.test.f1_weighted")}, 0) AS test_f1,
-       coalesce({_number("model.value", "$.test.precision_weighted")}, 0) AS test_precision,
-       coalesce({_number("model.value", "$.test.recall_weighted")}, 0) AS test_recall,
+       {_classifier_figures("model.value")},
        coalesce(json_extract_string(document, '$.best_model') = model.key, false) AS is_best
 FROM (
     SELECT *, unnest(map_entries(
@@ -132,6 +147,13 @@ FROM (
     FROM ({_documents("sentiment_baseline")}))
 """
 
+TRANSFORMER_METRIC_TABLE = f"""
+SELECT experiment_id, json_extract_string(document, '$.model_name') AS model_name,
+       json_extract_string(document, '$.device') AS device, {_classifier_figures("document")}
+FROM ({_documents("sentiment_transformer")})
+WHERE json_type(document) = 'OBJECT'
+"""
+
 RECOMMENDER_METRIC_TABLE = f"""
 WITH metrics AS (
     SELECT *, unnest(['precision_at_k', 'recall_at_k', 'ndcg_at_k', 'coverage_at_k',
@@ -141,7 +163,8 @@ entries AS (
     SELECT *, unnest(map_entries(
         TRY_CAST(json_extract(document, '$.' || metric) AS MAP(VARCHAR, JSON)))) AS entry
     FROM metrics)
-SELECT experiment_id, metric, TRY_CAST(entry.key AS INT) AS k, {_number("entry.value", "$")} AS value
+SELECT experiment_id, metric, TRY_CAST(entry.key AS INT) AS k,
+       {_number("entry.value", "$")} AS value
 FROM entries
 WHERE regexp_full_match(entry.key, '[+-]?[0-9]+') AND k IS NOT NULL AND value IS NOT NULL
 """

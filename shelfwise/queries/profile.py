@@ -19,6 +19,12 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_reviews(inputs.project(spark, data_dir))
 
 
+def profile_summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures as six numbered sentences, without writing a whole profile."""
+    measured = materialize(_measured(spark, data_dir).drop("review_words"))
+    return profile.summary_lines(profile.basic_stats(measured))
+
+
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per review column, before and after validation."""
     return profile.missing_values(inputs.raw(spark, data_dir))

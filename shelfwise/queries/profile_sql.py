@@ -22,6 +22,19 @@ SELECT unnest(['rows', 'columns', 'unique_users', 'unique_items', 'duplicate_row
 FROM ({VALID_REVIEWS})
 """
 
+PROFILE_SUMMARY_LINES = f"""
+SELECT line_no, caption || ': ' || coalesce(printf(number_format, value), 'none') AS line
+FROM ({EDA_REPORT})
+JOIN (VALUES
+    (1, 'rows', 'Reviews profiled', '%.0f'),
+    (2, 'unique_users', 'Distinct readers', '%.0f'),
+    (3, 'unique_items', 'Distinct books', '%.0f'),
+    (4, 'duplicate_rows', 'Repeats of the same reader, book, text and rating', '%.0f'),
+    (5, 'avg_rating', 'Mean rating', '%.4f'),
+    (6, 'median_rating', 'Median rating', '%.4f')
+) AS lines(line_no, metric, caption, number_format) USING (metric)
+"""
+
 
 def _nulls(reviews: str, name: str) -> str:
     return f"""

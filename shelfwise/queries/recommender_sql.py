@@ -26,7 +26,8 @@ FROM ({INTERACTION_CORE})
 TRAIN_INTERACTIONS = f"FROM ({INTERACTION_SPLIT}) WHERE data_split = 'train'"
 
 LIKED_TEST_ITEMS = f"""
-SELECT DISTINCT user_id, item_id FROM ({INTERACTION_SPLIT}) WHERE data_split = 'test' AND rating >= 4
+SELECT DISTINCT user_id, item_id FROM ({INTERACTION_SPLIT})
+WHERE data_split = 'test' AND rating >= 4
 """
 
 RATING_MATRIX = f"""
@@ -83,7 +84,8 @@ def vectors_of(reviews: str) -> str:
         FROM book_terms GROUP BY term HAVING count(*) >= 2
         ORDER BY sum(term_count) DESC, term LIMIT 15000)
     SELECT item_id, term,
-           term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY item_id)) AS weight
+           term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY item_id))
+               AS weight
     FROM book_terms JOIN vocabulary USING (term)
     """
 

@@ -133,7 +133,8 @@ SELECT upload_id,
           fields[list_position(names, 'review/summary')], '') AS summary,
        if(list_contains(names, 'review/time'),
           fields[list_position(names, 'review/time')], '') AS review_time
-FROM records JOIN (SELECT upload_id, fields AS names FROM records WHERE line_no = 1) USING (upload_id)
+FROM records
+JOIN (SELECT upload_id, fields AS names FROM records WHERE line_no = 1) USING (upload_id)
 WHERE line_no > 1 AND list_has_all(names, ['Title', 'User_id', 'review/score', 'review/text'])
 """
 

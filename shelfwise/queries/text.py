@@ -27,7 +27,7 @@ def split_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_text_full(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw text as plain lower-case words, with entities decoded and links and tags removed."""
+    """Every raw text as plain lower-case words, entities decoded, links and tags removed."""
     raw = spread(inputs.raw(spark, data_dir), "row_no")
     return raw.select("row_no", clean_full(raw.review_text).alias("review_text_clean"))
 

@@ -140,7 +140,8 @@ vocabulary AS (
     FROM (FROM usable_terms WHERE doc_count >= 2 ORDER BY total_count DESC, term LIMIT 12000)),
 weights AS (
     SELECT row_no, data_split, term,
-           term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY row_no)) AS weight
+           term_count * idf / sqrt(sum((term_count * idf) ** 2) OVER (PARTITION BY row_no))
+               AS weight
     FROM terms JOIN vocabulary USING (term) JOIN splits USING (row_no))
 """
 

@@ -54,7 +54,10 @@ CONTENT_FEATURES = FeatureProfile("item_content", 15_000, 2, 1.0, word_pairs=Tru
 
 @dataclass(frozen=True)
 class RecommenderSettings:
-    """Filtering, factorisation, blending and evaluation of the hybrid recommender."""
+    """Filtering, factorisation, blending and evaluation of the hybrid recommender.
+
+    All readers are evaluated unless `max_evaluated_users` is above 0.
+    """
 
     min_user_reviews: int = 3
     min_item_reviews: int = 3
@@ -68,6 +71,7 @@ class RecommenderSettings:
     sentiment_weight: float = 0.3
     popularity_weight: float = 0.2
     liked_rating: float = 4.0
+    max_evaluated_users: int = 0
     cutoffs: tuple[int, ...] = (5, 10)
     content_features: FeatureProfile = CONTENT_FEATURES
 

@@ -43,6 +43,17 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Refuse an output folder that holds the input, which replacing the folder would destroy."""
+
+    def qualified(path: str) -> str:
+        file_system, location = hadoop_path(spark, path)
+        return f"{file_system.makeQualified(location).toString().rstrip('/')}/"
+
+    if qualified(input_path).startswith(qualified(output_path)):
+        raise ValueError(f"The output folder {output_path} holds the input {input_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Replace a small text file in one step, so that a reader never sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs

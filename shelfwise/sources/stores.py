@@ -91,7 +91,7 @@ class UpsertTable(_LoadFolders):
         return self.combine(self._read(live)) if len(live) > 1 else self._read(live)
 
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> None:
-        """Merge a load. A `load_no` that is stored already, such as a replayed batch, is skipped."""
+        """Merge a load. One whose `load_no` is stored, such as a replayed batch, is skipped."""
         folders = self._complete()
         next_no = int(folders[-1].split("-")[1]) + 1 if folders else 0
         if load_no is None:

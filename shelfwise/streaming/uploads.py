@@ -10,24 +10,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.cluster import cached
+from shelfwise.cluster import materialize, release
 from shelfwise.functions.ratings import SENTIMENT_NAMES
-from shelfwise.operators.uploads import cleaned_reviews, newest_uploads
+from shelfwise.operators.uploads import (
+    VERSION_COLUMNS,
+    cleaned_reviews,
+    newest_versions,
+    of_versions,
+)
 from shelfwise.sources import schemas
 from shelfwise.sources.stores import UpsertTable
 from shelfwise.streaming.common import start, table_folder
 
-_VERSION = ("file_name", "upload_id", "uploaded_at")
 _SNAPSHOT_EVERY = 64
 
 
-def _current_versions(rows: DataFrame) -> DataFrame:
-    return newest_uploads(rows.where("sentiment_label IS NULL").select(*_VERSION))
+def _current_versions(stored: DataFrame) -> DataFrame:
+    return newest_versions(stored.where("sentiment_label IS NULL"))
 
 
-def _without_replaced(rows: DataFrame) -> DataFrame:
-    current = _current_versions(rows).select("upload_id")
-    return rows.join(current, "upload_id", "left_semi").select(rows.columns)
+def _without_replaced(stored: DataFrame) -> DataFrame:
+    return of_versions(stored, _current_versions(stored))
 
 
 def _table(spark: SparkSession, folder: str) -> UpsertTable:
@@ -35,10 +38,10 @@ def _table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, table_folder(folder), schema, _without_replaced, _SNAPSHOT_EVERY)
 
 
-def _newer_than_stored(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+def _newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     recency = F.struct("uploaded_at", "upload_id")
     known = _current_versions(stored).select("file_name", recency.alias("stored"))
-    compared = uploads.join(known, "file_name", "left")
+    compared = newest_versions(batch).join(known, "file_name", "left")
     return compared.where(known.stored.isNull() | (recency > known.stored)).drop("stored")
 
 
@@ -47,10 +50,10 @@ def start_refresh(uploads: DataFrame, folder: str, interval: str | None = None)
 
     def refresh(batch: DataFrame, batch_no: int) -> None:
         table = _table(batch.sparkSession, folder)
-        with cached(_newer_than_stored(newest_uploads(batch), table.read())) as fresh:
-            reviews = cleaned_reviews(fresh, keep=_VERSION)
-            rows = reviews.unionByName(fresh.select(*_VERSION), allowMissingColumns=True)
-            table.upsert(rows, batch_no)
+        versions = materialize(_newer_versions(batch, table.read()))
+        reviews = cleaned_reviews(of_versions(batch, versions), keep=VERSION_COLUMNS)
+        table.upsert(reviews.unionByName(versions, allowMissingColumns=True), batch_no)
+        release(versions)
 
     return start(uploads.writeStream.foreachBatch(refresh), folder, interval)
 

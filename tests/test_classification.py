@@ -58,7 +58,8 @@ def test_best_model_is_chosen_on_validation_alone(spark):
         (2, "first", "test", 0.9, 0.9),
         (3, "first", "test", 0.9, 0.9),
     ]
-    metrics = spark.createDataFrame(rows, ["id", "model_name", "data_split", "f1_weighted", "accuracy"])
+    columns = ["id", "model_name", "data_split", "f1_weighted", "accuracy"]
+    metrics = spark.createDataFrame(rows, columns)
 
     best = classification.best_models(metrics, ["id"], ["first", "second"])
 

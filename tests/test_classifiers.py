@@ -113,14 +113,17 @@ def test_stored_and_joint_predictions_equal_each_models_own(spark, tmp_path, doc
     for name, model in models.items():
         scores = scores_of(model, documents)
         model.save(spark, f"{tmp_path}/{name}")
-        assert (scores_of(SentimentModel.load(spark, f"{tmp_path}/{name}"), documents) == scores).all()
+        reloaded = SentimentModel.load(spark, f"{tmp_path}/{name}")
+        assert (scores_of(reloaded, documents) == scores).all()
         expected += [(row_no, name, label) for row_no, label in enumerate(scores.argmax(axis=1))]
 
     assert_rows(predict_with_all(models, documents).drop("sentiment_label"), expected)
 
 
 @pytest.mark.parametrize(
-    "train_rows", ["sentiment_label != 1", "sentiment_label = 2", "row_no < 2"], ids=["two", "one", "blank"]
+    "train_rows",
+    ["sentiment_label != 1", "sentiment_label = 2", "row_no < 2"],
+    ids=["two labels", "one label", "no terms"],
 )
 def test_labels_absent_from_training_are_never_predicted(spark, tmp_path, documents, train_rows):
     fitted = fit_models(documents.where(train_rows))

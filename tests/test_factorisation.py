@@ -17,8 +17,10 @@ def random_ratings(users, items, seed=9):
 
 def decompose(spark, matrix, rank, **options):
     rows = [(f"u{u}", f"{i:04}", float(value)) for (u, i), value in np.ndenumerate(matrix) if value]
-    found = svd.truncated_svd(spark.createDataFrame(rows, ["user_id", "item_id", "rating_sum"]), rank, **options)
-    return found.singular_values, np.array([row.factors for row in sorted(found.item_factors.collect())])
+    cells = spark.createDataFrame(rows, ["user_id", "item_id", "rating_sum"])
+    found = svd.truncated_svd(cells, rank, **options)
+    vectors = [row.factors for row in sorted(found.item_factors.collect())]
+    return found.singular_values, np.array(vectors)
 
 
 def best_approximation(matrix, rank):

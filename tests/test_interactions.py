@@ -37,7 +37,7 @@ def random_pairs():
 
 
 def test_a_long_chain_collapses_while_repeated_pairs_stand_alone(spark):
-    chain = [pair for n in range(400) for pair in [(f"u{n}", f"b{n}")] * 2 + [(f"u{n}", f"b{n + 1}")]]
+    chain = [(f"u{n}", f"b{n + step}") for n in range(400) for step in (0, 0, 1)]
     assert assert_core(spark, chain + [("loyal", "only")] * 3) == 3
     assert assert_core(spark, chain) == 0
 
@@ -60,10 +60,19 @@ def test_core_is_the_same_across_many_tasks_without_broadcasts(spark, monkeypatc
 
 
 def test_repeated_pairs_add_up_in_the_matrix(spark):
-    matrix = interactions.rating_matrix(reviews_of(spark, [("b", "x", 5), ("b", "x", 4), ("B", "y", 1)]))
+    reviews = reviews_of(spark, [("b", "x", 5), ("b", "x", 4), ("B", "y", 1)])
+    matrix = interactions.rating_matrix(reviews)
     assert_rows(matrix, [("b", "x", 1, 0, 9.0), ("B", "y", 0, 1, 1.0)])
 
 
+def test_evaluation_can_be_limited_to_the_first_readers(spark):
+    reviews = reviews_of(spark, [("c", "x", 5), ("a", "x", 5), ("a", "y", 4), ("b", "x", 3)])
+    liked = interactions.liked_items(reviews)
+
+    assert_rows(interactions.of_first_readers(liked, 1), [("a", "x"), ("a", "y")])
+    assert interactions.of_first_readers(liked, 0).count() == 3
+
+
 def test_equally_rated_books_score_zero_and_rank_by_count_then_name(spark):
     entries = [("u", item, 4.1) for item in "c" * 7 + "b" * 3 + "a" * 3 + "d"]
 

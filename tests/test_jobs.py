@@ -30,7 +30,10 @@ def read_folder(path):
 def export(spark, tmp_path_factory):
     draw = random.Random(12)
     moods = {1: "dull weak", 3: "okay fair", 4: "great vivid", 5: "great moving"}
-    rows = [(0, "b0", "u0", "5", AWKWARD_TEXT, None, None), (-1, "b0", None, "5", "No reader", "", "")]
+    rows = [
+        (-1, "b0", None, "5", "No reader", "", ""),
+        (0, "b0", "u0", "5", AWKWARD_TEXT, None, None),
+    ]
     for row_no in range(1, VALID_ROWS):
         stars = draw.choice(list(moods))
         words = draw.choices(f"the plot story &amp; {moods[stars]} {moods[stars]}".split(), k=8)
@@ -65,6 +68,8 @@ def test_cleaning_replaces_its_table_and_reports_on_request(spark, export, tmp_p
     assert stored.count() == 30 and stored.where("row_no >= 30").count() > 0
     assert len(stored.inputFiles()) == 2
     assert "Stored 30 cleaned reviews" in caplog.text
+    with pytest.raises(ValueError, match="holds the input"):
+        clean_reviews(spark, export, str(Path(export).parent))
 
 
 def test_default_run_trains_nothing_and_can_be_repeated(project):
@@ -79,7 +84,10 @@ def test_default_run_trains_nothing_and_can_be_repeated(project):
         "processed": VALID_ROWS,
         **{split: metadata[f"{split}_rows"] for split in ("train", "validation", "test")},
         "final_report": 1,
-        **dict.fromkeys(["sentiment_metrics", "recommender_metrics", "comparison_report", "registry"]),
+        "sentiment_metrics": None,
+        "recommender_metrics": None,
+        "comparison_report": None,
+        "registry": None,
     }
     assert (metadata["source"], metadata["rows_invalid"]) == ("raw", 1)
     processed = preprocessing.read_processed(project)
@@ -164,7 +172,8 @@ def test_classifier_metrics_agree_with_the_written_matrices(trained):
         assert (cells.example_count.sum(), correct / row.examples) == (row.examples, row.accuracy)
         assert len(read_folder(trained.path("sentiment_reports", "test_reports", folder))) == 5
     validation = [row for row in metrics if row.data_split == "validation"]
-    assert [row for row in validation if row.is_best] == [max(validation, key=lambda r: r.f1_weighted)]
+    best = max(validation, key=lambda row: row.f1_weighted)
+    assert [row for row in validation if row.is_best] == [best]
 
 
 def test_recommender_metrics_follow_from_what_is_stored(spark, trained):
@@ -176,7 +185,8 @@ def test_recommender_metrics_follow_from_what_is_stored(spark, trained):
     quality = ranking.ranking_metrics(lists, liked, train, [5, 10])
     assert_rows(stored[quality.columns], quality)
     errors = FactorModel.load(spark, trained.path("factors")).errors(test, "svd")
-    assert_rows(stored["n_eval", "rmse", "mae"], [errors.where("predictor = 'svd'").first()[1:]] * 2)
+    errors = errors.where("predictor = 'svd'").drop("predictor")
+    assert_rows(stored[errors.columns].distinct(), errors)
     vectors = spark.read.parquet(trained.path("content", "vectors"))
     diversity = content.list_diversity(lists.join(liked, "user_id", "semi"), vectors, [5, 10])
     assert_rows(stored["k", "diversity_at_k"], diversity.groupBy("k").avg("diversity"))

@@ -60,7 +60,10 @@ def dense_vectors():
 
 @pytest.fixture(scope="module")
 def vectors(spark, dense_vectors):
-    rows = [(book, (v.nonzero()[0].tolist(), v[v > 0].tolist())) for book, v in dense_vectors.items()]
+    rows = [
+        (book, (np.flatnonzero(dense).tolist(), dense[dense > 0].tolist()))
+        for book, dense in dense_vectors.items()
+    ]
     return spark.createDataFrame(rows, f"item_id string, vector {SPARSE_VECTOR}")
 
 
@@ -74,7 +77,8 @@ def match(dense_vectors, user, book):
 def best_two(scores_of):
     for user, pool in POOLS.items():
         ranked = sorted(pool, key=lambda book: -round(scores_of(user, book)[0], 9))
-        yield from ((user, n + 1, book, *scores_of(user, book)) for n, book in enumerate(ranked[:2]))
+        for rank, book in enumerate(ranked[:2], start=1):
+            yield user, rank, book, *scores_of(user, book)
 
 
 def test_pools_hold_the_most_popular_unseen_books_however_deep(pools):
@@ -107,7 +111,9 @@ def test_blend_clips_predictions_and_uses_the_mean_for_new_readers(spark, pools,
 
 
 @pytest.mark.parametrize("max_listed", [100, 4], ids=["short histories", "long histories"])
-def test_content_scores_equal_dense_products(spark, history, pools, vectors, dense_vectors, max_listed):
+def test_content_scores_equal_dense_products(
+    spark, history, pools, vectors, dense_vectors, max_listed
+):
     ranks = {-3: BOOKS[0], 1: BOOKS[2], 2: "unknown", 7: BOOKS[9], 5_000: BOOKS[9]}
     entries = [(user, *entry) for user in [*HISTORIES, "stranger"] for entry in ranks.items()]
     lists = spark.createDataFrame(entries * 2, PUBLISHED_LISTS)
@@ -133,16 +139,17 @@ def test_diversity_counts_distinct_known_books(spark):
         "late": {1: "a", 2: "b", 6: "twin", 10: "blank", 11: "a"},
     }
     entries = [(user, *entry) for user, ranks in lists.items() for entry in ranks.items()]
+    published = spark.createDataFrame(entries, PUBLISHED_LISTS)
 
-    diversity = content.list_diversity(spark.createDataFrame(entries, PUBLISHED_LISTS), vectors, [5, 10])
+    diversity = content.list_diversity(published, vectors, [5, 10])
 
     expected = [("same", 5, 2, 0), ("same", 10, 2, 0), ("late", 5, 2, 1), ("late", 10, 4, 5 / 6)]
     assert_rows(diversity, expected)
 
 
 def test_ranking_metrics_with_gaps_repeats_and_missing_lists(spark):
-    entries = [("u", 2, "a"), ("u", 2, "a"), ("u", 3, "a"), ("u", 7, "b"), ("u", 0, "c"), ("w", 1, "z")]
-    lists = spark.createDataFrame(entries, PUBLISHED_LISTS)
+    entries = [("u", 2, "a"), ("u", 2, "a"), ("u", 3, "a"), ("u", 7, "b"), ("u", 0, "c")]
+    lists = spark.createDataFrame([*entries, ("liked nothing", 1, "z")], PUBLISHED_LISTS)
     liked = spark.createDataFrame(zip("uuuv", "abcd"), ["user_id", "item_id"])
     ideal = 1 + 1 / math.log2(3) + 1 / 2
     early, late = 1 / math.log2(3) / ideal, (1 / math.log2(3) + 1 / 3) / ideal
@@ -164,12 +171,15 @@ def test_lookups_take_the_first_entries_whatever_the_gaps(spark):
     lists = spark.createDataFrame([("u", rank, "book") for rank in ranks] * 2, PUBLISHED_LISTS)
     asked = [(1, " u ", 3), (1, " u ", 3), (2, "u", None), (3, "u", 2**31 - 1)]
     unanswered = [(4, "u", 0), (5, "U", 5), (6, None, 5), (7, " ", 5)]
-    requests = spark.createDataFrame(asked + unanswered, "lookup_id long, user_id string, top_n int")
+    schema = "lookup_id long, user_id string, top_n int"
+    requests = spark.createDataFrame(asked + unanswered, schema)
 
     answers = lookups.answer_lookups(requests, lists).select("lookup_id", "list_rank")
 
-    assert_rows(answers, [(n, rank) for n, top in ((1, 3), (2, 10), (3, 15)) for rank in ranks[:top]])
-    assert [row.list_rank for row in lookups.recommend_for_user(lists, "u ", 2).collect()] == ranks[:2]
+    lengths = {1: 3, 2: 10, 3: 15}
+    assert_rows(answers, [(n, rank) for n, top in lengths.items() for rank in ranks[:top]])
+    single = lookups.recommend_for_user(lists, "u ", 2).collect()
+    assert [row.list_rank for row in single] == ranks[:2]
 
 
 def test_hybrid_lists_equal_scoring_every_unseen_book(spark, sample_tables):
@@ -178,7 +188,8 @@ def test_hybrid_lists_equal_scoring_every_unseen_book(spark, sample_tables):
     books = run_sql(sample_tables, popularity_of(sql.TRAIN_INTERACTIONS)).to_pandas()
     popularity = books.sort_values("popularity_rank").set_index("item_id").popularity_score
     sentiment = train.groupby("item_id").sentiment_label.mean()[popularity.index] / 2
-    matrix = train.pivot_table("rating", "user_id", "item_id", "sum", fill_value=0)[popularity.index]
+    matrix = train.pivot_table("rating", "user_id", "item_id", "sum", fill_value=0)
+    matrix = matrix[popularity.index]
     right = np.linalg.svd(matrix).Vh[:20]
     predicted = (matrix * 0 + matrix.to_numpy() @ right.T @ right).reindex(rows.user_id.unique())
     collaborative = (predicted.fillna(train.rating.mean()).clip(1, 5) - 1) / 4
@@ -194,7 +205,7 @@ def test_hybrid_lists_equal_scoring_every_unseen_book(spark, sample_tables):
 
     assert_rows([entry[:-1] for entry in lists], expected, 1e-6)
     content_sql = sql.with_content_scores(sql.CANDIDATE_ITEMS, sql.TRAIN_INTERACTIONS)
-    matches = {(row[0], row[2]): row[-1] for row in rows_of(run_sql(sample_tables, content_sql))}
-    checked = [(entry[-1], matches[entry[0], entry[2]]) for entry in lists if (entry[0], entry[2]) in matches]
+    matches = {row[:3:2]: row[-1] for row in rows_of(run_sql(sample_tables, content_sql))}
+    checked = [(entry[-1], matches[entry[:3:2]]) for entry in lists if entry[:3:2] in matches]
     assert len(checked) > 1_000
     assert np.allclose(*zip(*checked))

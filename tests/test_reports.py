@@ -17,7 +17,8 @@ def day(number):
 
 
 def run(run_id, experiment, mode, status="success", finished=2, seconds=10.0, stages=None):
-    return (run_id, experiment, mode, status, None, day(1), day(finished), seconds, stages, *[None] * 3)
+    times = (day(1), day(finished), seconds)
+    return (run_id, experiment, mode, status, None, *times, stages, None, None, None)
 
 
 def runs_of(spark, *rows):
@@ -92,7 +93,8 @@ def test_only_numbers_at_whole_cutoffs_are_ranking_metrics(spark):
         "precision_at_k": 3,
         "other_at_k": {"5": 1},
     }
-    table = reports.recommender_metric_table(files_of(spark, "recommender", (1, json.dumps(document))))
+    report_files = files_of(spark, "recommender", (1, json.dumps(document)))
+    table = reports.recommender_metric_table(report_files)
 
     assert sorted(table["k", "value"].collect()) == [(5, 0.1234567890123456), (7, 2), (20, 1e-30)]
 
@@ -108,7 +110,12 @@ def test_experiment_reports_hold_every_part_that_exists(spark, tmp_path):
 
     assert_rows(
         headlines.drop("best_model", "best_validation_f1", "transformer_test_f1"),
-        [(1, 2, None, None, 1), (2, None, None, "failed", 0), (3, *[None] * 3, 0), (4, *[None] * 3, 2)],
+        [
+            (1, 2, None, None, 1),
+            (2, None, None, "failed", 0),
+            (3, None, None, None, 0),
+            (4, None, None, None, 2),
+        ],
     )
     parts = (tmp_path / "experiments").glob("*.json")
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]

@@ -85,7 +85,8 @@ def test_catalogue_is_optional_and_may_be_csv(spark, tmp_path, caplog):
     assert absent.isEmpty()
     assert "No book metadata" in caplog.text
 
-    path.write_text("Title,image,description,authors,categories,ratingsCount\nB,x,,a,c,2\nC,,d,,,?\n")
+    header = "Title,image,description,authors,categories,ratingsCount"
+    path.write_text(f"{header}\nB,x,,a,c,2\nC,,d,,,?\n")
     books = tables.read_book_catalog(spark, str(path))
     assert books.dtypes == absent.dtypes
     assert_rows(books, [("B", None, "a", "c", 2.0), ("C", "d", None, None, None)])

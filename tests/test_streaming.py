@@ -87,7 +87,8 @@ def test_each_request_is_answered_once(spark, tmp_path):
         return scoring.start_scoring(requests, lexicon, f"{tmp_path}/model", folder)
 
     batches = [[first, first, second], [late, first]]
-    answers = scoring.read_answers(spark, feed(spark, tmp_path, schemas.SENTIMENT_REQUESTS, batches, start))
+    folder = feed(spark, tmp_path, schemas.SENTIMENT_REQUESTS, batches, start)
+    answers = scoring.read_answers(spark, folder)
 
     requests = spark.createDataFrame([first, second, late], schemas.SENTIMENT_REQUESTS)
     assert_rows(answers, score_texts(requests, lexicon, model, decimals=None).drop("confidence"))

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,15 +70,16 @@ def test_sample_is_fair_and_ignores_partitioning(spark):
     reviews = spark.range(60_000).select(F.col("id").alias("row_no"))
     sample = [row_no for (row_no,) in rows_of(validation.sample_reviews(reviews, 0.1))]
 
-    for third in range(3):
-        for kept in (sum(n // 20_000 == third for n in sample), sum(n % 3 == third for n in sample)):
-            assert abs(kept - 2_000) < 4 * math.sqrt(20_000 * 0.1 * 0.9)
+    for thirds in (Counter(n // 20_000 for n in sample), Counter(n % 3 for n in sample)):
+        assert all(abs(thirds[n] - 2_000) < 4 * math.sqrt(20_000 * 0.1 * 0.9) for n in range(3))
     assert_rows(validation.sample_reviews(reviews.repartition(5), 0.1), zip(sample))
     assert rows_of(validation.sample_reviews(reviews, 0.1, seed=7)) != list(zip(sample))
     assert all(validation.sample_reviews(reviews, share) is reviews for share in (0, -1, 1, 1.5))
 
 
-@pytest.mark.parametrize(("max_rows", "kept"), [(2, [-5, 3]), (9, [-5, 3, 2**40]), (0, [-5, 3, 2**40])])
+@pytest.mark.parametrize(
+    ("max_rows", "kept"), [(2, [-5, 3]), (9, [-5, 3, 2**40]), (0, [-5, 3, 2**40])]
+)
 def test_cap_counts_valid_reviews_in_file_order(spark, max_rows, kept):
     rows = [review(2**40), review(1, rating="x"), review(3), review(-5)]
     settings = CleaningSettings(max_rows=max_rows)
