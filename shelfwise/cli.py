@@ -13,16 +13,22 @@ from pyspark.sql import DataFrame
 
 from shelfwise.cluster import session_builder
 from shelfwise.operators.lookups import DEFAULT_TOP_N, recommend_for_user
-from shelfwise.operators.runs import MODES, WITHOUT_WORKER
+from shelfwise.operators.reports import registry_listing
+from shelfwise.operators.runs import MODES, WITHOUT_WORKER, mode_kpis, stage_timings
+from shelfwise.plans.history import model_registry
 from shelfwise.plans.project import RAW, SOURCES, Project
 from shelfwise.plans.recommender import read_recommendations
 from shelfwise.plans.reporting import artifact_status
 from shelfwise.plans.sentiment import predict_sentiment
 from shelfwise.plans.steps import STEPS, run_step
+from shelfwise.plans.training import read_run_records
 from shelfwise.settings import Settings, with_overrides
 
 _LOOKUPS = {
     "status": "show which outputs exist and their sizes",
+    "models": "list the model registry",
+    "runs": "show the key figures of each mode's last successful run",
+    "stages": "show where the time of those runs went",
     "predict": "score --text with the best stored sentiment model",
     "recommend": "show the stored list of --user",
 }
@@ -68,6 +74,13 @@ def _run(project: Project, options: argparse.Namespace) -> Any:
     match options.step:
         case "status":
             return artifact_status(project)
+        case "models":
+            registry = model_registry(project.spark, project.path("registry"))
+            return registry_listing(registry.read()).orderBy("trained_at", ascending=False)
+        case "runs":
+            return mode_kpis(read_run_records(project))
+        case "stages":
+            return stage_timings(read_run_records(project))
         case "predict":
             return predict_sentiment(project, options.text)
         case "recommend":

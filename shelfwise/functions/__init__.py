@@ -1 +1 @@
-"""Column expressions: each takes columns and returns a column, in batch and streaming alike."""
+"""Column expressions, which work in batch and streaming alike, and helpers around them."""

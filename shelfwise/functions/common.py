@@ -6,7 +6,7 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -43,3 +43,12 @@ def record(**fields: object) -> Column:
 def as_rows(records: Iterable[Column]) -> Column:
     """A generator that turns each struct into one output row."""
     return F.inline(F.array(*records))
+
+
+def aggregate_rows(frame: DataFrame, records: Iterable[Column], *keys: str) -> DataFrame:
+    """One row per struct of aggregates and group of `keys`, all from a single pass.
+
+    Without keys the rows exist even if the frame is empty, which suits reports that show zeros.
+    """
+    aggregated = frame.groupBy(*keys).agg(F.array(*records).alias("_rows"))
+    return aggregated.select(*keys, F.inline("_rows"))

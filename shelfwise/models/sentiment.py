@@ -19,6 +19,8 @@ from shelfwise.models.logistic import fit_logistic_regression
 from shelfwise.models.naive_bayes import fit_naive_bayes
 from shelfwise.models.svm import fit_linear_svm
 from shelfwise.models.tfidf import VOCABULARY, Vectorizer
+from shelfwise.operators.classification import with_probabilities
+from shelfwise.operators.lexicon import Lexicon
 from shelfwise.settings import PRIMARY_FEATURES, FeatureProfile
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_parquet
@@ -57,6 +59,14 @@ class SentimentModel:
         features = self.vectorizer.transform(documents, TEXT)
         return self.classifier.score(features).drop(TEXT, "vector")
 
+    def answer(self, requests: DataFrame, lexicon: Lexicon, decimals: int | None = 4) -> DataFrame:
+        """Sentiment, confidence and probabilities for distinct (request_id, review_text) rows.
+
+        Texts are processed exactly like the training texts.
+        """
+        texts = lexicon.process(requests, key="request_id").select("request_id", TEXT)
+        return with_probabilities(self.score(texts), decimals)
+
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as two small Parquet tables."""
         parameters, vocabulary = self.classifier.to_table(spark), self.vectorizer.to_table(spark)

@@ -14,14 +14,14 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.cluster import in_parallel, materialize_measured
-from shelfwise.functions.common import as_rows, record
+from shelfwise.functions.common import aggregate_rows, record
 from shelfwise.functions.vectors import SPARSE_VECTOR, SparseRows, to_numpy
 from shelfwise.operators.terms import count_terms, term_statistics
-from shelfwise.ordering import top_rows
+from shelfwise.ordering import number_few_rows, top_rows
 from shelfwise.settings import FeatureProfile
 
 VOCABULARY = "term string, term_index int, doc_count bigint, total_count bigint, idf double"
@@ -36,13 +36,9 @@ def _is_eligible(profile: FeatureProfile, documents: int) -> Column:
 def _choose_terms(statistics: DataFrame, profile: FeatureProfile, documents: int) -> DataFrame:
     eligible = statistics.where(_is_eligible(profile, documents))
     kept = top_rows(eligible, [F.desc("total_count"), F.asc("term")], profile.max_terms)
-    return kept.select(
-        "term",
-        (F.row_number().over(Window.orderBy("term")) - 1).alias("term_index"),
-        "doc_count",
-        "total_count",
-        (F.log((1 + documents) / (1 + kept.doc_count)) + 1).alias("idf"),
-    )
+    idf = (F.log((1 + documents) / (1 + F.col("doc_count"))) + 1).alias("idf")
+    indexed = number_few_rows(kept, ["term"], "term_index", start=0)
+    return indexed.select("term", "term_index", "doc_count", "total_count", idf)
 
 
 def fit_vocabulary(documents: DataFrame, text: str, profile: FeatureProfile) -> DataFrame:
@@ -136,6 +132,5 @@ def compare_profiles(
             nonzero_weights=F.coalesce(F.sum(used), F.lit(0)),
             empty_reviews=F.count_if(used == 0),
         )
-        summaries.append(summary.alias(profile.name))
-    named = documents.agg(*summaries)
-    return named.select(as_rows(map(F.col, named.columns)))
+        summaries.append(summary)
+    return aggregate_rows(documents, summaries)

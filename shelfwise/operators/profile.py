@@ -11,11 +11,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.common import as_rows, record
-from shelfwise.functions.ratings import sentiment_name, whole_star_bucket
+from shelfwise.functions.common import aggregate_rows, as_rows, record
+from shelfwise.functions.ratings import whole_star_bucket
 from shelfwise.functions.text import word_count
 from shelfwise.operators.validation import MIN_TEXT_LENGTH, is_valid
-from shelfwise.ordering import top_per_group, with_position
+from shelfwise.ordering import number_few_rows, top_per_group, with_position
 
 REVIEW_COLUMNS = ("item_id", "user_id", "rating", "review_text", "summary", "review_time")
 QUARTILES = (0.25, 0.5, 0.75)
@@ -44,14 +44,6 @@ def measure_texts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(records: Column, rank_name: str) -> Column:
-    """A generator of a few structs, sorted by their leading fields and numbered from 1."""
-    numbered = F.transform(
-        F.sort_array(records), lambda entry, index: entry.withField(rank_name, index + 1)
-    )
-    return F.inline(numbered)
-
-
 def missing_values(raw: DataFrame, min_text_length: int = MIN_TEXT_LENGTH) -> DataFrame:
     """Nulls per column before and after validation, ranked by the former."""
     marked = raw.withColumn("is_valid", is_valid(min_text_length))
@@ -61,14 +53,11 @@ def missing_values(raw: DataFrame, min_text_length: int = MIN_TEXT_LENGTH) -> Da
         # Validation turns a null summary into empty text.
         stays_null = F.lit(False) if name == "summary" else is_null & marked.is_valid
         return record(
-            order=-F.count_if(is_null),
-            column_name=name,
-            raw_missing=F.count_if(is_null),
-            valid_missing=F.count_if(stays_null),
+            column_name=name, raw_missing=F.count_if(is_null), valid_missing=F.count_if(stays_null)
         )
 
-    counted = marked.agg(F.array(*map(nulls_in, REVIEW_COLUMNS)).alias("nulls"))
-    return counted.select(_ranked(counted.nulls, "missing_rank")).drop("order")
+    counts = aggregate_rows(marked, map(nulls_in, REVIEW_COLUMNS))
+    return number_few_rows(counts, [-counts.raw_missing, "column_name"], "missing_rank")
 
 
 def duplicate_reviews(measured: DataFrame) -> DataFrame:
@@ -88,15 +77,9 @@ def rating_distribution(reviews: DataFrame) -> DataFrame:
 
 def label_distribution(reviews: DataFrame) -> DataFrame:
     """Reviews per sentiment label, ranked from the most frequent."""
-    counts = reviews.groupBy("sentiment_label").agg(F.count("*").alias("review_count"))
-    entry = record(
-        order=-counts.review_count,
-        sentiment_label=counts.sentiment_label,
-        sentiment_text=sentiment_name(counts.sentiment_label),
-        review_count=counts.review_count,
-    )
-    three_labels = counts.agg(F.collect_list(entry).alias("entries"))
-    return three_labels.select(_ranked(three_labels.entries, "label_rank")).drop("order")
+    labels = reviews.groupBy("sentiment_label", "sentiment_text")
+    counts = labels.agg(F.count("*").alias("review_count"))
+    return number_few_rows(counts, [-counts.review_count, "sentiment_label"], "label_rank")
 
 
 def describe_counts(frame: DataFrame, column: str) -> DataFrame:

@@ -89,7 +89,14 @@ def class_balance(reviews: DataFrame, settings: SplitSettings = SplitSettings())
     sizes[VALIDATION] = ceiling(rows - sizes[TEST], validation_share)
     sizes[TRAIN] = rows - sizes[TEST] - sizes[VALIDATION]
     cells = as_rows(record(data_split=name, review_count=size) for name, size in sizes.items())
-    counts = reviews.groupBy("sentiment_label").count().coalesce(1).select("sentiment_label", cells)
+    labels = F.collect_list(F.struct("sentiment_label", rows)).alias("labels")
+    counts = (
+        reviews.groupBy("sentiment_label")
+        .count()
+        .agg(labels, F.sum(rows).alias("rows_processed"))
+        .select("rows_processed", F.inline("labels"))
+        .select("rows_processed", "sentiment_label", cells)
+    )
 
     split = Window.partitionBy("data_split")
     split_rows = F.sum("review_count").over(split)
@@ -98,6 +105,6 @@ def class_balance(reviews: DataFrame, settings: SplitSettings = SplitSettings())
         "sentiment_label",
         "review_count",
         split_rows.alias("split_rows"),
-        F.sum("review_count").over(Window.partitionBy()).alias("rows_processed"),
+        "rows_processed",
         (split_rows / (F.count("*").over(split) * counts.review_count)).alias("class_weight"),
     )

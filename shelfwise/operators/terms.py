@@ -12,11 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.vectors import SparseRows, to_numpy
-from shelfwise.ordering import top_rows
+from shelfwise.ordering import number_few_rows, top_rows
 
 # A task counts this much text at a time before it hands partial counts to Spark.
 CHUNK_BYTES = 8 << 20
@@ -110,6 +110,5 @@ def approx_top_terms(
         .groupBy("term")
         .agg(F.sum("total_count").alias("estimated_count"))
     )
-    order = [F.desc("estimated_count"), F.asc("term")]
-    rank = F.row_number().over(Window.orderBy(*order))
-    return top_rows(estimates, order, limit).withColumn("term_rank", rank)
+    order = [-F.col("estimated_count"), "term"]
+    return number_few_rows(top_rows(estimates, order, limit), order, "term_rank")

@@ -6,10 +6,13 @@ Any other column, such as row_no, passes through.
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.common import as_rows, record
+from shelfwise.functions.common import aggregate_rows, record
 from shelfwise.functions.ratings import parse_rating, sentiment_label, sentiment_name
 from shelfwise.functions.text import clean_basic
 from shelfwise.ordering import keys_at_ranks
@@ -33,10 +36,7 @@ def _requirements(min_text_length: int) -> dict[str, Column]:
 
 def is_valid(min_text_length: int = MIN_TEXT_LENGTH) -> Column:
     """True for a raw review that meets every requirement; otherwise false or null."""
-    first, *others = _requirements(min_text_length).values()
-    for requirement in others:
-        first &= requirement
-    return first
+    return reduce(operator.and_, _requirements(min_text_length).values())
 
 
 def valid_reviews(raw: DataFrame, min_text_length: int = MIN_TEXT_LENGTH) -> DataFrame:
@@ -63,9 +63,11 @@ def reject_report(raw: DataFrame, min_text_length: int = MIN_TEXT_LENGTH) -> Dat
     requirements = _requirements(min_text_length)
     failures = [F.when(~met.eqNullSafe(True), name) for name, met in requirements.items()]
     outcomes = raw.select(F.coalesce(*failures, F.lit(VALID)).alias("outcome"))
-    names = [*requirements, VALID]
-    counts = outcomes.agg(*(F.count_if(outcomes.outcome == name).alias(name) for name in names))
-    return counts.select(as_rows(record(outcome=name, row_count=F.col(name)) for name in names))
+    counts = (
+        record(outcome=name, row_count=F.count_if(outcomes.outcome == name))
+        for name in [*requirements, VALID]
+    )
+    return aggregate_rows(outcomes, counts)
 
 
 def sample_reviews(reviews: DataFrame, fraction: float, seed: int = 42) -> DataFrame:

@@ -58,6 +58,14 @@ def top_rows(frame: DataFrame, order: Order, limit: int) -> DataFrame:
     return frame.orderBy(*order).limit(limit)
 
 
+def number_few_rows(frame: DataFrame, ascending: Order, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a frame with a fixed bound on its size, such as the result of a limit."""
+    entry = F.struct(F.struct(*ascending), F.struct(*frame.columns).alias("row"))
+    in_order = frame.agg(F.sort_array(F.collect_list(entry)).row.alias("rows"))
+    numbered = in_order.select(F.posexplode("rows"))
+    return numbered.select("col.*", (numbered.pos + start).alias(name))
+
+
 def with_position(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively by `order`, which must leave no ties.
 

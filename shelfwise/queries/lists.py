@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cluster import in_parallel, materialize
+from shelfwise.models.content import fit_item_vectors
 from shelfwise.operators import content, lookups, ranking
 from shelfwise.operators.interactions import liked_items
 from shelfwise.queries import inputs
@@ -24,7 +25,7 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    vectors, _ = content.fit_item_vectors(item_documents(spark, data_dir))
+    vectors, _ = fit_item_vectors(item_documents(spark, data_dir))
     return materialize(vectors)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cluster import in_parallel
 from shelfwise.models import ratings, svd
+from shelfwise.models.content import ContentModel, fit_item_vectors
 from shelfwise.models.hybrid import HybridRecommender
 from shelfwise.operators import content, interactions, popularity, ranking
 from shelfwise.operators.candidates import CandidatePools, candidate_pools
@@ -80,7 +81,7 @@ def item_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_content_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's unit-length TF-IDF weights."""
-    vectors, vectorizer = content.fit_item_vectors(item_documents(spark, data_dir))
+    vectors, vectorizer = fit_item_vectors(item_documents(spark, data_dir))
     return vectorizer.term_weights(vectors, ["item_id"])
 
 
@@ -133,7 +134,7 @@ def content_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     pools, model = in_parallel(
         spark,
         partial(_evaluation_pools, train, test, _DEFAULTS.pool_size),
-        partial(content.ContentModel.fit, train, partial(_with_processed_text, spark, data_dir)),
+        partial(ContentModel.fit, train, partial(_with_processed_text, spark, data_dir)),
     )
     return content.content_recommendations(pools, model.profiles, model.vectors)
 

@@ -7,7 +7,7 @@ import uuid
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 # Standard CSV: a header, doubled quotes, and values kept exactly as they are.
 CSV_DIALECT = {
@@ -17,6 +17,9 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark leaves this file in a folder once all of it is written, if the option below is on.
+COMPLETE_MARKER = "_SUCCESS"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -43,6 +46,12 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def require_complete(spark: SparkSession, folder: str, what: str) -> None:
+    """Fail if one of our own output folders is missing, or its job stopped while writing it."""
+    if not exists(spark, f"{folder}/{COMPLETE_MARKER}"):
+        raise FileNotFoundError(f"{what} missing or incomplete at {folder}")
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder that holds the input, which replacing the folder would destroy."""
 
@@ -102,14 +111,18 @@ def read_document_table(spark: SparkSession, path: str, schema: str) -> DataFram
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
+def _replacing(frame: DataFrame) -> DataFrameWriter:
+    return frame.write.mode("overwrite").option(_MARK_COMPLETE, "true")
+
+
 def write_json(frame: DataFrame, path: str) -> None:
     """Replace a folder of JSON records, one per line, with nulls written out."""
-    frame.write.mode("overwrite").json(path, ignoreNullFields=False)
+    _replacing(frame).json(path, ignoreNullFields=False)
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a folder of CSV files, each with a header."""
-    writer = frame.write.mode("overwrite").options(**CSV_DIALECT, lineSep="\n")
+    writer = _replacing(frame).options(**CSV_DIALECT, lineSep="\n")
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
     writer.csv(path)
@@ -126,4 +139,4 @@ def write_parquet(frame: DataFrame, path: str, files: int = 0) -> None:
 
     The rows are shuffled into those files, so the work before the write keeps its parallelism.
     """
-    (frame.repartition(files) if files > 0 else frame).write.mode("overwrite").parquet(path)
+    _replacing(frame.repartition(files) if files > 0 else frame).parquet(path)

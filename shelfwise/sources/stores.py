@@ -28,7 +28,7 @@ class _LoadFolders:
         return bool(self._complete())
 
     def _complete(self) -> list[str]:
-        markers = files.matching_paths(self.spark, f"{self.path}/load-*/_SUCCESS")
+        markers = files.matching_paths(self.spark, f"{self.path}/load-*/{files.COMPLETE_MARKER}")
         return [marker.split("/")[-2] for marker in markers]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
@@ -38,8 +38,7 @@ class _LoadFolders:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{folder}")
+        files.write_parquet(rows, f"{self.path}/{folder}")
 
 
 @dataclass(frozen=True)

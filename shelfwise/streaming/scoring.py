@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.models.sentiment import SentimentModel
 from shelfwise.operators.lexicon import Lexicon
-from shelfwise.plans.sentiment import score_texts
 from shelfwise.sources.stores import AppendOnlyTable
 from shelfwise.streaming.common import start, table_folder
 
@@ -30,7 +29,7 @@ def start_scoring(
     model = SentimentModel.load(requests.sparkSession, model_path)
 
     def score(unanswered: DataFrame) -> DataFrame:
-        return score_texts(unanswered, lexicon, model, decimals=None).drop("confidence")
+        return model.answer(unanswered, lexicon, decimals=None).drop("confidence")
 
     def answer(batch: DataFrame, _batch_no: int) -> None:
         _answers(batch.sparkSession, folder).append(batch, score)

@@ -127,6 +127,7 @@ def test_unknown_names_and_unallowed_training_are_refused(project):
 def test_steps_name_the_missing_output_of_an_earlier_step(project):
     with pytest.raises(FileNotFoundError, match="cleaning step"):
         run_step(project, "preprocess", source="cleaned")
+    Path(project.path("processed", "_temporary")).mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="preprocess step"):
         run_step(project, "train_recommender", allow_training=True)
     with pytest.raises(FileNotFoundError, match="train the recommender"):
@@ -210,6 +211,10 @@ def test_command_line_serves_stored_models(trained, capsys):
 
     cli.main(["recommend", "--output", trained.output, "--user", "u1", "--top-n", "3"])
     assert capsys.readouterr().out.count("u1|") == 3
+    shown_twice = {"models": "svd_recommender_v1", "runs": "success", "stages": "train_recommender"}
+    for step, text in shown_twice.items():
+        cli.main([step, "--output", trained.output])
+        assert capsys.readouterr().out.count(text) == 2
     with pytest.raises(SystemExit):
         cli.main(["train", "--output", trained.output])
     assert "--allow-training" in capsys.readouterr().err

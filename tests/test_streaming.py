@@ -5,7 +5,6 @@ import pytest
 from shelfwise.models.sentiment import NAIVE_BAYES, TEXT, fit_models
 from shelfwise.operators import popularity, validation
 from shelfwise.plans.project import Project
-from shelfwise.plans.sentiment import score_texts
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import read_stream
 from shelfwise.streaming import reviews, scoring, uploads
@@ -91,6 +90,6 @@ def test_each_request_is_answered_once(spark, tmp_path):
     answers = scoring.read_answers(spark, folder)
 
     requests = spark.createDataFrame([first, second, late], schemas.SENTIMENT_REQUESTS)
-    assert_rows(answers, score_texts(requests, lexicon, model, decimals=None).drop("confidence"))
+    assert_rows(answers, model.answer(requests, lexicon, decimals=None).drop("confidence"))
     assert_rows(answers.where("request_id = 8"), [(8, "Positive", 0.4, 0, 0.6)])
     assert answers.where("request_id = 1").first().sentiment == "Negative"
