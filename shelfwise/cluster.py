@@ -41,6 +41,11 @@ def session_builder(app_name: str = "shelfwise") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The checkpoint folder that every executor can reach.
 
@@ -50,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
     return context.getCheckpointDir()

@@ -1,0 +1,35 @@
+"""Keeping numpy's worker threads out of Spark's way on a single machine."""
+
+from __future__ import annotations
+
+import ctypes
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from numpy.linalg import _umath_linalg
+
+_lock = threading.Lock()
+# The thread count that each open block found. The first is the one to return to in the end.
+_found_counts: list[int] = []
+
+
+@contextmanager
+def single_threaded_blas() -> Iterator[None]:
+    """Run numpy's matrix routines on one thread inside the block.
+
+    Their threads wait by spinning, so they and a local executor slow each other down. This covers
+    the OpenBLAS that numpy's wheels ship with, and does nothing with any other build.
+    """
+    library = ctypes.CDLL(_umath_linalg.__file__)
+    if not hasattr(library, "scipy_openblas_set_num_threads64_"):
+        yield
+        return
+    with _lock:
+        _found_counts.append(library.scipy_openblas_get_num_threads64_())
+        library.scipy_openblas_set_num_threads64_(1)
+    try:
+        yield
+    finally:
+        with _lock:
+            library.scipy_openblas_set_num_threads64_(_found_counts.pop())

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import cached
+from shelfwise.cluster import cached, is_local
 from shelfwise.functions.vectors import SparseRows
+from shelfwise.models.blas import single_threaded_blas
 
 # Some rows of the matrix, with a label for each of them where the fit has labels.
 Block = tuple[SparseRows, np.ndarray]
@@ -98,5 +99,6 @@ def row_blocks(
     A block lost with its executor is rebuilt from `rows`, which should read a stored table.
     """
     schema = ", ".join(f"{name} binary" for name in _PARTS)
-    with cached(rows.mapInArrow(lambda batches: map(_pack, to_blocks(batches)), schema)) as packed:
+    packed = rows.mapInArrow(lambda batches: map(_pack, to_blocks(batches)), schema)
+    with cached(packed), single_threaded_blas() if is_local(rows.sparkSession) else nullcontext():
         yield RowBlocks(packed, tasks)
