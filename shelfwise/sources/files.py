@@ -40,6 +40,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names one existing file."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.isFile(location)
+
+
 def require(spark: SparkSession, path: str, what: str) -> None:
     """Fail with a plain message if an input is missing."""
     if not exists(spark, path):

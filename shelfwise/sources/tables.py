@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -45,11 +45,12 @@ def read_stream(
     spark: SparkSession, path: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """The Parquet files at a path, present and future, as a stream."""
-    parent, separator, name = path.rstrip("/").rpartition("/")
-    # A stream accepts a single file only through a pattern; this one matches a file or a folder.
-    pattern = f"{parent}{separator}{{{name}}}"
+    if files.is_file(spark, path):
+        # A stream accepts a single file only through a pattern that matches it.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return reader.parquet(path)
 
 
 def canonical_names(export: DataFrame) -> DataFrame:
@@ -61,7 +62,10 @@ def _is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def _select_present(frame: DataFrame, required: dict[str, str], optional: dict[str, str]) -> list:
+def _text_columns(
+    frame: DataFrame, required: dict[str, str], optional: dict[str, str]
+) -> list[Column]:
+    """The mapped columns as renamed text. An absent optional column is empty."""
     absent = [name for name in required if name not in frame.columns]
     if absent:
         raise ValueError(f"Expected columns {absent} are missing; found {frame.columns}")
@@ -76,7 +80,7 @@ def _read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**files.CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
 
 
-def _number_in_file_order(scan: DataFrame, columns: list) -> DataFrame:
+def _number_in_file_order(scan: DataFrame, columns: list[Column]) -> DataFrame:
     places = {
         "_file": F.col("_metadata.file_path"),
         "_split": F.col("_metadata.file_block_start"),
@@ -94,13 +98,11 @@ def read_raw_reviews(spark: SparkSession, path: str) -> DataFrame:
     file order. Any other path is the Parquet export, which brings its own row_no.
     """
     files.require(spark, path, "Review export")
-    if _is_csv(path):
-        scan = _read_csv_by_header(spark, path)
-        columns = _select_present(scan, schemas.REQUIRED_CSV_COLUMNS, schemas.OPTIONAL_CSV_COLUMNS)
-        reviews = _number_in_file_order(scan, columns)
-    else:
-        reviews = canonical_names(spark.read.schema(schemas.REVIEW_EXPORT).parquet(path))
-    return reviews
+    if not _is_csv(path):
+        return canonical_names(spark.read.schema(schemas.REVIEW_EXPORT).parquet(path))
+    scan = _read_csv_by_header(spark, path)
+    columns = _text_columns(scan, schemas.REQUIRED_CSV_COLUMNS, schemas.OPTIONAL_CSV_COLUMNS)
+    return _number_in_file_order(scan, columns)
 
 
 def read_cleaned_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -115,7 +117,7 @@ def read_cleaned_reviews(spark: SparkSession, path: str) -> DataFrame:
         {name: name for name in columns.values()}
         for columns in (schemas.REQUIRED_CSV_COLUMNS, schemas.OPTIONAL_CSV_COLUMNS)
     )
-    columns = _select_present(scan, required, optional)
+    columns = _text_columns(scan, required, optional)
     if "review_text_clean" in scan.columns:
         columns.append(F.col("review_text_clean"))
     if "row_no" in scan.columns:
@@ -131,5 +133,5 @@ def read_book_catalog(spark: SparkSession, path: str) -> DataFrame:
     if not _is_csv(path):
         return spark.read.schema(schemas.BOOK_CATALOG).parquet(path)
     scan = _read_csv_by_header(spark, path)
-    books = scan.select(_select_present(scan, schemas.CATALOG_CSV_COLUMNS, {}))
+    books = scan.select(_text_columns(scan, schemas.CATALOG_CSV_COLUMNS, {}))
     return books.withColumn("ratings_count", F.col("ratings_count").try_cast("double"))

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from shelfwise.cluster import session_builder
+from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -26,3 +27,11 @@ def spark():
 def sample_tables():
     """A folder of generated input tables with 5,000 reviews."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    """A folder with 1,500 reviews that include hot keys, repeats and invalid values."""
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(folder)
+    return str(folder)

@@ -78,42 +78,42 @@ def test_partial_sums_can_be_merged_on_the_executors(spark):
 
 
 @pytest.fixture(scope="module")
-def train_matrix(sample_tables):
-    train = run_sql(sample_tables, TRAIN_INTERACTIONS).to_pandas().astype({"rating": float})
+def train_matrix(odd_tables):
+    train = run_sql(odd_tables, TRAIN_INTERACTIONS).to_pandas().astype({"rating": float})
     return train.pivot_table("rating", "user_id", "item_id", "sum", fill_value=0), train.rating
 
 
-def test_stored_model_has_the_true_singular_values(spark, sample_tables, train_matrix):
+def test_stored_model_has_the_true_singular_values(spark, odd_tables, train_matrix):
     matrix, stars = train_matrix
     scale = (stars.min(), stars.max(), stars.mean())
     values = enumerate(np.linalg.svdvals(matrix)[:20], start=1)
 
     expected = [(*value, *matrix.shape, *scale) for value in values]
-    assert_rows(queries.svd_model(spark, sample_tables), expected)
+    assert_rows(queries.svd_model(spark, odd_tables), expected)
 
 
-def test_predictions_and_errors_follow_the_dense_model(spark, sample_tables, train_matrix):
+def test_predictions_and_errors_follow_the_dense_model(spark, odd_tables, train_matrix):
     matrix, stars = train_matrix
     cells = (matrix * 0 + best_approximation(matrix, 20)).clip(stars.min(), stars.max()).stack()
-    test = run_sql(sample_tables, INTERACTION_SPLIT).to_pandas().query("data_split == 'test'")
+    test = run_sql(odd_tables, INTERACTION_SPLIT).to_pandas().query("data_split == 'test'")
     expected = [
         (row_no, *pair, rating, tuple(pair) in cells, cells.get(tuple(pair), stars.mean()))
         for row_no, *pair, rating in test.iloc[:, :4].itertuples(index=False)
     ]
-    assert_rows(queries.svd_rating_predictions(spark, sample_tables), expected, 1e-5)
+    assert_rows(queries.svd_rating_predictions(spark, odd_tables), expected, 1e-5)
 
     true, predicted = np.array([(row[3], row[5]) for row in expected if row[4]]).T
     errors = [
         (name, len(true), np.sqrt(np.mean(miss**2)), np.abs(miss).mean())
         for name, miss in (("svd", predicted - true), ("global_mean", stars.mean() - true))
     ]
-    assert_rows(queries.rating_error_metrics(spark, sample_tables), errors, 1e-6)
+    assert_rows(queries.rating_error_metrics(spark, odd_tables), errors, 1e-6)
 
 
-def test_quick_factors_capture_nearly_the_best_energy(spark, sample_tables):
-    cells = run_sql(sample_tables, RATING_MATRIX).to_pandas()
+def test_quick_factors_capture_nearly_the_best_energy(spark, odd_tables):
+    cells = run_sql(odd_tables, RATING_MATRIX).to_pandas()
     matrix = cells.pivot_table("rating_sum", "user_id", "item_id", fill_value=0)
-    factors = dict(queries.approx_svd_factors(spark, sample_tables).collect())
+    factors = dict(queries.approx_svd_factors(spark, odd_tables).collect())
     vectors = np.array([factors[item] for item in matrix.columns])
     energy = ((matrix.to_numpy() @ vectors) ** 2).sum(axis=0)
 
@@ -122,9 +122,9 @@ def test_quick_factors_capture_nearly_the_best_energy(spark, sample_tables):
     assert (np.diff(energy) <= 0).all()
 
 
-def test_observed_rating_model_beats_the_mean(spark, sample_tables, train_matrix):
+def test_observed_rating_model_beats_the_mean(spark, odd_tables, train_matrix):
     _, stars = train_matrix
-    predicted = queries.observed_rating_model(spark, sample_tables).toArrow().to_pandas()
+    predicted = queries.observed_rating_model(spark, odd_tables).toArrow().to_pandas()
     known = predicted[predicted.is_known]
 
     assert predicted.predicted_rating.between(stars.min(), stars.max()).all()

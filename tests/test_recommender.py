@@ -182,10 +182,10 @@ def test_lookups_take_the_first_entries_whatever_the_gaps(spark):
     assert [row.list_rank for row in single] == ranks[:2]
 
 
-def test_hybrid_lists_equal_scoring_every_unseen_book(spark, sample_tables):
-    rows = run_sql(sample_tables, sql.INTERACTION_SPLIT).to_pandas().astype({"rating": float})
+def test_hybrid_lists_equal_scoring_every_unseen_book(spark, odd_tables):
+    rows = run_sql(odd_tables, sql.INTERACTION_SPLIT).to_pandas().astype({"rating": float})
     train = rows[rows.data_split == "train"]
-    books = run_sql(sample_tables, popularity_of(sql.TRAIN_INTERACTIONS)).to_pandas()
+    books = run_sql(odd_tables, popularity_of(sql.TRAIN_INTERACTIONS)).to_pandas()
     popularity = books.sort_values("popularity_rank").set_index("item_id").popularity_score
     sentiment = train.groupby("item_id").sentiment_label.mean()[popularity.index] / 2
     matrix = train.pivot_table("rating", "user_id", "item_id", "sum", fill_value=0)
@@ -194,18 +194,18 @@ def test_hybrid_lists_equal_scoring_every_unseen_book(spark, sample_tables):
     predicted = (matrix * 0 + matrix.to_numpy() @ right.T @ right).reindex(rows.user_id.unique())
     collaborative = (predicted.fillna(train.rating.mean()).clip(1, 5) - 1) / 4
     final = 0.5 * collaborative + 0.3 * sentiment + 0.2 * popularity
+    every_pair = f"""
+    SELECT user_id, unnest((SELECT list(DISTINCT item_id) FROM ({sql.TRAIN_INTERACTIONS}))) item_id
+    FROM (SELECT DISTINCT user_id FROM ({sql.INTERACTION_CORE}))
+    """
+    matched = run_sql(odd_tables, sql.with_content_scores(every_pair, sql.TRAIN_INTERACTIONS))
+    matches = {(user, book): score for user, book, score in rows_of(matched)}
     expected = []
     for user, scores in final.iterrows():
         best = scores.drop(train.item_id[train.user_id == user]).round(9).nlargest(10)
         for rank, (book, score) in enumerate(best.items(), start=1):
             parts = collaborative.at[user, book], sentiment[book], popularity[book]
-            expected.append((user, rank, book, score, *parts))
+            expected.append((user, rank, book, score, *parts, matches[user, book]))
 
-    lists = rows_of(queries.hybrid_recommendations(spark, sample_tables))
-
-    assert_rows([entry[:-1] for entry in lists], expected, 1e-6)
-    content_sql = sql.with_content_scores(sql.CANDIDATE_ITEMS, sql.TRAIN_INTERACTIONS)
-    matches = {row[:3:2]: row[-1] for row in rows_of(run_sql(sample_tables, content_sql))}
-    checked = [(entry[-1], matches[entry[:3:2]]) for entry in lists if entry[:3:2] in matches]
-    assert len(checked) > 1_000
-    assert np.allclose(*zip(*checked))
+    assert len(expected) > 1_000
+    assert_rows(queries.hybrid_recommendations(spark, odd_tables), expected, 1e-6)
