@@ -46,7 +46,7 @@ def stratified_split(reviews: DataFrame, settings: SplitSettings = SplitSettings
     """
     label, shuffled = F.col("sentiment_label"), _shuffled(settings.seed)
     key = record(shuffled=shuffled, row_no=F.col("row_no"))
-    names = [TEST, VALIDATION] if settings.test_share else [VALIDATION]
+    names = [name for name, share in zip((TEST, VALIDATION), _shares(settings)) if share]
     last_keys = keys_at_ranks(
         reviews,
         label,

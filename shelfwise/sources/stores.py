@@ -43,7 +43,11 @@ class _LoadFolders:
 
 @dataclass(frozen=True)
 class AppendOnlyTable(_LoadFolders):
-    """A table that keeps the first row sent for each key, for ever."""
+    """A table that keeps the first row sent for each value of a whole-number `key`, for ever.
+
+    A folder's name holds its range of keys. A load is checked only against folders whose range
+    overlaps its own, so with keys that grow over time its cost does not grow with the table.
+    """
 
     key: str
 
@@ -51,25 +55,22 @@ class AppendOnlyTable(_LoadFolders):
         """All stored rows."""
         return self._read(self._complete())
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """One of `rows` for each key that is not stored yet.
-
-        Only stored keys within the range of the new ones are read, which skips old files when
-        keys grow over time.
-        """
-        distinct = rows.dropDuplicates([self.key])
-        if not self.exists():
-            return distinct
-        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
-        stored = self.read().select(self.key).where(F.col(self.key).between(low, high))
-        return distinct.join(stored, self.key, "left_anti")
-
     def append(
         self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Store the rows with new keys, after passing them through `complete` if it is given."""
-        new_rows = self.unseen(rows)
-        self._write(complete(new_rows) if complete else new_rows, f"load-{uuid.uuid4().hex}")
+        """Store one row for each new key, after passing those through `complete` if it is given."""
+        low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
+        if low is None:
+            return
+
+        def overlaps(folder: str) -> bool:
+            first, last = map(int, folder.split("_")[1:])
+            return first <= high and low <= last
+
+        stored = self._read(list(filter(overlaps, self._complete())))
+        new_rows = rows.dropDuplicates([self.key]).join(stored, self.key, "left_anti")
+        folder = f"load-{uuid.uuid4().hex}_{low}_{high}"
+        self._write(complete(new_rows) if complete else new_rows, folder)
 
 
 @dataclass(frozen=True)

@@ -40,14 +40,14 @@ def history(spark):
     return spark.createDataFrame([*pairs, ("not asked for", BOOKS[0])], ["user_id", "item_id"])
 
 
-@pytest.fixture(scope="module")
-def pools(spark, history):
+@pytest.fixture(scope="module", params=[2 * POOL_SIZE, 256], ids=["five pages", "one page"])
+def pools(request, spark, history):
     rows = [(book, n + 1, n % 2 / 2, 0.5) for n, book in enumerate(BOOKS)]
     books = spark.createDataFrame(
         rows, ["item_id", "popularity_rank", "sentiment_score", "popularity_score"]
     )
     readers = spark.createDataFrame(zip([*HISTORIES, "new"]), ["user_id"])
-    return candidate_pools(readers, history, books, POOL_SIZE)
+    return candidate_pools(readers, history, books, POOL_SIZE, least_page_size=request.param)
 
 
 @pytest.fixture(scope="module")

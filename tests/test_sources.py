@@ -102,10 +102,10 @@ def test_append_only_table_keeps_first_rows_and_ignores_unfinished_loads(spark,
     leave_unfinished_load(spark, tmp_path / "load-stopped")
     assert not table.exists()
 
-    for load in ([(1, 10), (1, 10), (5, 50)], [], [(5, 0), (3, 30)], [(5, 0), (3, 30)]):
+    for load in ([(1, 10), (1, 10), (5, 50)], [], [(-2, 20)], *[[(5, 0), (7, 70), (-2, 0)]] * 2):
         table.append(spark.createDataFrame(load, PAIRS))
 
-    assert_rows(table.read(), [(1, 10), (3, 30), (5, 50)])
+    assert_rows(table.read(), [(-2, 20), (1, 10), (5, 50), (7, 70)])
 
 
 @pytest.mark.parametrize(("snapshot_every", "superseded"), [(1, 4), (3, 3)])

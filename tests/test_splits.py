@@ -25,7 +25,12 @@ def split_by_sorting(rows, test_percent, validation_percent, seed):
 
 @pytest.mark.parametrize(
     ("sizes", "test_percent", "validation_percent", "seed"),
-    [((1, 2, 3), 15, 15, 42), ((20, 0, 30_000), 15, 15, 42), ((100, 7, 0), 0, 30, 1)],
+    [
+        ((1, 2, 3), 15, 15, 42),
+        ((20, 0, 30_000), 15, 15, 42),
+        ((100, 7, 0), 0, 30, 1),
+        ((100, 7, 0), 0, 0, 1),
+    ],
 )
 def test_stratified_split_equals_sorting_each_label(
     spark, sizes, test_percent, validation_percent, seed
