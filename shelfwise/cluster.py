@@ -124,7 +124,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan that has too few splits. Large scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.isStreaming or scan.rdd.getNumPartitions() >= cores:
+    if scan.rdd.getNumPartitions() >= cores:
         return scan
     return scan.repartition(cores, key)
 

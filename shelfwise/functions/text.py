@@ -18,7 +18,6 @@ _TAG_OR_UNCLOSED_REST = r"<[^>]++>|(<[^>]*+\z)"
 _LONG_DECIMAL_ENTITY = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-@F.arrow_udf(StringType())
 def _decode_entities(texts: pa.Array) -> pa.Array:
     decoded = [
         text and html.unescape(_LONG_DECIMAL_ENTITY.sub(r"&#\1", text))
@@ -45,7 +44,8 @@ def clean_full(text: Column) -> Column:
 
     Spark has no entity decoder, so texts with an ampersand, and only those, visit Python.
     """
-    decoded = _decode_entities(F.when(text.contains("&"), F.lower(text)))
+    decode_entities = F.arrow_udf(_decode_entities, StringType())
+    decoded = decode_entities(F.when(text.contains("&"), F.lower(text)))
     return _plain_words(F.coalesce(decoded, F.lower(text)), UNICODE_SPACE)
 
 

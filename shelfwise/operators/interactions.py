@@ -24,9 +24,10 @@ from shelfwise.settings import RecommenderSettings
 
 INTERACTION_COLUMNS = ("row_no", "user_id", "item_id", "rating", "sentiment_label")
 _SIDES = ("user", "item")
-# An id with at most this many rows to spare may fall short during a pass of the core filter.
-_FRAGILE_SLACK = 12
-_LINK_ENDS_PER_TASK = (1_000_000, 4_000_000)
+# A pass of the core filter watches the ids with at most this many rows to spare. The first pass
+# removes most rows. Later ones watch so few ids that a task can follow a long chain to its end.
+_FIRST_WATCHED_SLACK, _LATER_WATCHED_SLACK = 12, 2
+_LINKS_PER_TASK = (500_000, 2_000_000)
 _BYTES_PER_NODE = 48
 _MAX_BROADCAST_BYTES = 32 << 20
 
@@ -78,25 +79,28 @@ def interaction_core(reviews: DataFrame, min_user: int = 3, min_item: int = 3) -
     fewer passes than removing one layer at a time. It ends when a count finds nobody short.
     """
     rows = materialize(reviews.select(*INTERACTION_COLUMNS))
-    needed = F.when(F.col("node").startswith("u"), min_user).otherwise(min_item)
-    slack = F.col("slack")
+    is_user, slack = F.col("node").startswith("u"), F.col("slack")
+    needed = F.when(is_user, min_user).otherwise(min_item)
+    rows_by_side = [F.sum(F.when(side, slack + needed)) for side in (is_user, ~is_user)]
+    watched_slack = _FIRST_WATCHED_SLACK
     while True:
         nodes = rows.select(F.explode(F.array(*map(_node, _SIDES))).alias("node"))
         slacks = nodes.groupBy("node").agg((F.count("*") - needed).alias("slack"))
         fragile, found = materialize_measured(
-            slacks.where(slack <= _FRAGILE_SLACK),
+            slacks.where(slack <= watched_slack),
             short_ids=F.count_if(slack < 0),
-            link_ends=F.sum(slack + needed),
+            most_links=F.least(*rows_by_side),
             size=F.sum(F.octet_length("node") + _BYTES_PER_NODE),
         )
         if not found["short_ids"]:
             release(fragile)
             return rows
-        tasks = task_count(rows.sparkSession, found["link_ends"], *_LINK_ENDS_PER_TASK)
+        tasks = task_count(rows.sparkSession, found["most_links"], *_LINKS_PER_TASK)
         remaining = _without_short_ids(rows, fragile, tasks, found["size"] <= _MAX_BROADCAST_BYTES)
         previous, rows = rows, materialize(remaining)
         release(previous)
         release(fragile)
+        watched_slack = _LATER_WATCHED_SLACK
 
 
 def split_interactions(

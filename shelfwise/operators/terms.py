@@ -2,7 +2,7 @@
 
 A text's terms are its words of two or more characters and each neighbouring pair of those words.
 They are counted on Arrow batches, as integer codes. Spark's array lambdas can express the same but
-are interpreted and build every pair as a string, which takes several times as long.
+are interpreted and build every pair as a string, which takes three times as long.
 """
 
 from __future__ import annotations

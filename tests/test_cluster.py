@@ -1,9 +1,12 @@
+import ctypes
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shelfwise import cluster
+from shelfwise.models.blas import single_threaded_blas
 from tests.support import assert_rows
 
 
@@ -48,3 +51,18 @@ def test_task_count_grows_with_the_data(spark):
     cores = spark.sparkContext.defaultParallelism
     counts = [cluster.task_count(spark, rows, 10, 1_000) for rows in (0, 10 * cores + 5, 10**9)]
     assert counts == [1, cores, 10**6]
+
+
+def test_overlapping_fits_restore_the_blas_thread_count(monkeypatch):
+    counts = [8]
+    library = SimpleNamespace(
+        scipy_openblas_get_num_threads64_=lambda: counts[-1],
+        scipy_openblas_set_num_threads64_=counts.append,
+    )
+    monkeypatch.setattr(ctypes, "CDLL", lambda path: library)
+
+    with ExitStack() as longer_fit:
+        with single_threaded_blas():
+            longer_fit.enter_context(single_threaded_blas())
+        assert counts[-1] == 1
+    assert counts[-1] == 8

@@ -53,7 +53,7 @@ def test_core_equals_removal_layer_by_layer(spark, min_user, min_item):
 
 
 def test_core_is_the_same_across_many_tasks_without_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(interactions, "_LINK_ENDS_PER_TASK", (100, 200))
+    monkeypatch.setattr(interactions, "_LINKS_PER_TASK", (10, 200))
     monkeypatch.setattr(interactions, "_MAX_BROADCAST_BYTES", 0)
     with many_partitions(spark):
         assert_core(spark, random_pairs())
