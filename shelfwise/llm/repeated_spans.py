@@ -150,7 +150,7 @@ def _window_marks(texts: DataFrame, parser: Parser, max_group: int) -> DataFrame
     marks = store(
         examined.unionByName(firsts.withColumn("sign", F.lit(-1)))
         .groupBy(*KEY)
-        .agg(F.collect_list(F.struct("start", "windows", "sign")).alias("removed"))
+        .agg(F.collect_set(F.struct("start", "windows", "sign")).alias("removed"))
     )
     for table in (entries, distinct, crowded):
         release(table)
