@@ -32,6 +32,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", text_key(), whole_text())
 
 
+def unused_name(frame: DataFrame, stem: str) -> str:
+    """A name for a helper column that none of the frame's columns has."""
+    taken = {name.lower() for name in frame.columns}
+    while stem in taken:
+        stem += "_"
+    return stem
+
+
 def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to at most one row of `results` per `KEY`, replacing clashing columns."""
     added = [name for name in results.columns if name not in KEY]

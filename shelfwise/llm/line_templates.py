@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.cluster import release
 from shelfwise.functions.common import let
-from shelfwise.llm.frames import KEY, join_results, keyed_texts, store
+from shelfwise.llm.frames import KEY, WORD, join_results, keyed_texts, store, unused_name
 
 WILDCARD = "<*>"
 
@@ -79,10 +79,8 @@ def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataF
     def picked(all_lines: Column) -> Column:
         return F.transform("wanted", lambda at: at.withField("line", all_lines[at.line_no]))
 
-    fetched = texts.alias("doc").join(
-        wanted.alias("wanted"), [F.col(f"doc.{k}").eqNullSafe(F.col(f"wanted.{k}")) for k in KEY]
-    )
-    fetched = fetched.select("doc.doc_id", "doc.text_key", F.inline(let(F.split("text", "\n"), picked)))
+    requested = join_results(texts, wanted, "inner")
+    fetched = requested.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
     masked = fetched.withColumn("line", _masked(_spaced(F.col("line"))))
     candidates = store(masked.withColumn("line_key", F.xxhash64("line")))
     for table in (routed, busy, wanted):
@@ -141,28 +139,34 @@ def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettin
 
 
 def drop_recurring_lines(
-    docs: DataFrame, settings: TemplateSettings = TemplateSettings(), keep_first: bool = False
+    docs: DataFrame,
+    settings: TemplateSettings = TemplateSettings(),
+    keep_first: bool = False,
+    keep_emptied: bool = True,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """Remove the lines of recurring templates from `text`, and count them in `n_dropped_lines`.
+    """Remove the lines of recurring templates from `text`; `count_as` adds a column of how many.
 
     With `keep_first`, a template stays in the text of its least id; null ids count as the largest.
+    Without `keep_emptied`, a document goes if its last word did.
+
     Equal texts count once and get equal results, so copies of a document do not erase each other.
     Lines end at a line feed. Blank lines stay, and a null text stays null.
     """
     lines = recurring_lines(docs, settings)
     doomed = lines.where(~F.col("is_first")) if keep_first else lines
-    dropped = store(doomed.groupBy(*KEY).agg(F.collect_set("line_no").alias("n_dropped_lines")))
+    name = unused_name(docs, "dropped_lines")
+    dropped = store(doomed.groupBy(*KEY).agg(F.collect_set("line_no").alias(name)))
     release(lines)
-    numbers = F.col("n_dropped_lines")
 
     def remaining(all_lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), numbers)
+        staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), name)
         return F.array_join(F.transform(staying, lambda number: all_lines[number]), "\n")
 
-    shortened = F.when(numbers.isNotNull(), let(F.split("text", "\n"), remaining))
-    return join_results(docs, dropped).withColumns(
-        {
-            "text": F.coalesce(shortened, "text"),
-            "n_dropped_lines": F.zeroifnull(F.array_size(numbers)).cast("long"),
-        }
-    )
+    shortened = F.when(F.isnotnull(name), let(F.split("text", "\n"), remaining))
+    cleaned = join_results(docs, dropped).withColumn("text", F.coalesce(shortened, "text"))
+    if not keep_emptied:
+        cleaned = cleaned.where(F.isnull(name) | F.col("text").rlike(WORD))
+    if count_as:
+        cleaned = cleaned.withColumn(count_as, F.zeroifnull(F.array_size(name)).cast("long"))
+    return cleaned if count_as == name else cleaned.drop(name)

@@ -87,7 +87,8 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines of recurring templates, and how many these were."""
-    cleaned = line_templates.drop_recurring_lines(read_table(spark, data_dir))
+    docs = read_table(spark, data_dir)
+    cleaned = line_templates.drop_recurring_lines(docs, count_as="n_dropped_lines")
     return cleaned.select("doc_id", "text", "n_dropped_lines")
 
 
