@@ -11,6 +11,9 @@ A store is a folder with two ORC tables:
 
 from __future__ import annotations
 
+import os
+import re
+import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
@@ -28,6 +31,8 @@ from shelfwise.llm.word_cache import ID_LISTS, WordCache
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
+_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
+_PROBE_WORDS = ["a", "Word.", "camelCase,", string.ascii_letters + ".,;:!?", "long" * 100 + "!!"]
 
 
 @dataclass(frozen=True)
@@ -57,15 +62,36 @@ class _Encoder:
     """A tokenizer of the `tokenizers` library, applied to Arrow arrays."""
 
     def __init__(self, definition: str, by_word: bool) -> None:
+        # A task has one core, and the library would otherwise start a thread for each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = WordCache(self._ids) if by_word else None
+        self._tokenize = self._tokenizer.model.tokenize
+        self._words = None
+        if by_word:
+            is_same = self._ids_by_shortcut(_PROBE_WORDS) == self._ids(_PROBE_WORDS)
+            self._words = WordCache(self._ids_by_shortcut if is_same else self._ids)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _ids_by_shortcut(self, words: list[str]) -> list[list[int]]:
+        """`_ids` for a tokenizer that only lower-cases a plain word and splits off its punctuation.
+
+        Such words go straight to its model, which takes a quarter of the time of all its steps.
+        """
+        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._ids([word for word, match in zip(words, matches) if not match]))
+        tokenize = self._tokenize
+        return [
+            [token.id for token in tokenize(match[1].lower()) + tokenize(match[2])]
+            if match
+            else next(others)
+            for match in matches
+        ]
+
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._words:
             return self._words.encode(*split_words(texts))
@@ -91,7 +117,7 @@ def write_tokens(
     spark = docs.sparkSession
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     encoder = PerWorker(spark, definition, lambda text: _Encoder(text, by_word))
-    chunk_bytes = 8 * MEGABYTE if by_word else MEGABYTE
+    chunk_bytes = 4 * MEGABYTE if by_word else MEGABYTE // 4
 
     def encode_shard(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
