@@ -97,20 +97,21 @@ def plain_words(texts: pa.Array) -> pa.Array:
     return pc.binary_join(to_lists(words, offsets), pa.scalar(" ", words.type))
 
 
-def _slices(texts: pa.Array, size: int) -> Iterator[slice]:
+def slices(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Consecutive rows that hold at most `size` bytes plus one text."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     return (slice(*ends) for ends in pairwise(run_offsets(starts // size)))
 
 
 def map_chunks(work: Callable[[pa.Array], pa.Array], texts: pa.Array, size: int) -> pa.Array:
     """`work(texts)`, done on at most `size` bytes plus one text at a time to bound its memory."""
-    return pa.concat_arrays([work(texts[rows]) for rows in _slices(texts, size)])
+    return pa.concat_arrays([work(texts[rows]) for rows in slices(texts, size)])
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The batches cut into pieces whose `text` holds at most `size` bytes plus one text."""
     for batch in batches:
-        for rows in _slices(batch["text"], size):
+        for rows in slices(batch["text"], size):
             yield batch[rows]
 
 

@@ -10,6 +10,7 @@ one, and the ids are read off backwards. The time is linear in the text.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import pairwise
@@ -32,6 +33,7 @@ _SPACE_MARK, _UNKNOWN_SURFACE = "▁", " ⁇ "
 _NO_TOKEN = -1
 _NEVER = -math.inf
 _REMEMBERED_PAIRS = 2**18
+_CHUNK_BYTES = 4 * arrays.MEGABYTE
 # Each byte that is not part of valid UTF-8 decodes to one replacement character.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -206,12 +208,15 @@ class SentencePieces:
         paired = docs.withColumn("ids", self._per_text(both, "ids array<int>, decoded string"))
         return paired.withColumns({"ids": F.col("ids.ids"), "decoded": F.col("ids.decoded")})
 
-    def _per_text(self, work, result_type: str) -> Column:
+    def _per_text(
+        self, work: Callable[[PieceModel, pa.Array], pa.Array], result_type: str
+    ) -> Column:
         model = self._model
 
         @F.arrow_udf(result_type)
-        def pieces(texts: pa.Array) -> pa.Array:
-            size = 4 * arrays.MEGABYTE
-            return arrays.map_chunks(lambda chunk: work(model.get(), chunk), texts, size)
+        def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                for rows in arrays.slices(texts, _CHUNK_BYTES):
+                    yield work(model.get(), texts[rows])
 
         return pieces(F.make_valid_utf8(whole_text()))
