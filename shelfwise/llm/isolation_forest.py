@@ -1,4 +1,4 @@
-"""An isolation forest: anomalies are the rows that few random splits set apart (Liu et al., 2008)."""
+"""An isolation forest: anomalies are rows that few random splits set apart (Liu et al., 2008)."""
 
 from __future__ import annotations
 

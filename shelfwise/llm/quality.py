@@ -25,49 +25,51 @@ _CHARACTER_COUNTS = {
     "n_punctuation": string.punctuation,
     "n_capitals": string.ascii_uppercase,
 }
-STATISTICS = ("n_words", "word_chars", *_CHARACTER_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words")
-# What the forest sees: each statistic as a share of another, so that length itself is no anomaly.
+STATISTICS = ("n_words", "word_chars", *_CHARACTER_COUNTS, "n_dup_lines", "n_repeat_words")
+# What the forest sees: statistics as shares of others, so that length itself is no anomaly.
+# Repetition is left to its fixed rule, since a little of it is rare but harmless.
 _SHARES = (
     ("word_chars", "n_words"),
     ("n_symbols", "word_chars"),
     ("n_punctuation", "word_chars"),
     ("n_capitals", "word_chars"),
-    ("n_repeat_words", "n_words"),
 )
 _SCORE_STEPS = 1_000
 
 
 @dataclass(frozen=True)
 class QualitySettings:
-    """The fixed rules and the forest. It is fitted on at most `max_fit_rows` labelled rows."""
+    """The fixed rules and the forest. It is fitted on at most `max_fit_rows` labelled rows.
+
+    Trees are small because junk comes in clusters, whose members would hide each other.
+    """
 
     min_words: int = 50
     max_repeated_percent: int = 50
-    trees: int = 200
-    rows_per_tree: int = 256
-    max_fit_rows: int = 10_000
+    trees: int = 100
+    rows_per_tree: int = 64
+    max_fit_rows: int = 5_000
     seed: int = 42
 
 
-def _line_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Per text its lines with a word, and how many of them equal an earlier line."""
+def _duplicate_lines(texts: pa.Array) -> np.ndarray:
+    """Per text, the lines with a word that equal an earlier line."""
     lines, offsets = arrays.to_ragged(pc.split_pattern(texts, "\n"))
     has_word = pc.binary_length(pc.ascii_ltrim_whitespace(lines)).to_numpy() > 0
     rows = arrays.row_numbers(offsets)[has_word]
     distinct = np.unique(arrays.codes(lines)[has_word] * len(texts) + rows) % len(texts)
-    n_lines = np.bincount(rows, minlength=len(texts))
-    return n_lines, n_lines - np.bincount(distinct, minlength=len(texts))
+    return np.bincount(rows, minlength=len(texts)) - np.bincount(distinct, minlength=len(texts))
 
 
 def _in_repeated_triple(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """For each word code, whether three words around it occur twice or more in its text."""
     rows = arrays.row_numbers(offsets)
     starts = np.flatnonzero(rows[:-2] == rows[2:])
+    windows = rows[starts]
     for shift in range(3):
-        so_far = rows[starts] if shift == 0 else window[recurs]
-        window = arrays.codes(so_far * len(words) + words[starts + shift])
-        recurs = np.bincount(window)[window] > 1
-        starts = starts[recurs]
+        windows = arrays.codes(windows * len(words) + words[starts + shift])
+        recurs = np.bincount(windows)[windows] > 1
+        starts, windows = starts[recurs], windows[recurs]
     covered = np.zeros(len(words), bool)
     covered[starts[:, None] + np.arange(3)] = True
     return covered
@@ -85,7 +87,7 @@ def _measure(texts: pa.Array) -> pa.Array:
     columns = [
         np.diff(offsets),
         *(arrays.row_sums(counts[codes], offsets) for counts in per_word),
-        *_line_counts(texts),
+        _duplicate_lines(texts),
         arrays.row_sums(_in_repeated_triple(codes, offsets), offsets),
     ]
     return pa.StructArray.from_arrays(columns, STATISTICS)
@@ -127,16 +129,42 @@ def _anomaly(forest: IsolationForest) -> Column:
     return anomaly(_features())
 
 
+def _mistakes(quality: np.ndarray, steps: np.ndarray, rows: np.ndarray | int = 1) -> np.ndarray:
+    """For each step of the score as threshold, the labelled rows that it misjudges."""
+    counts = np.zeros((2, _SCORE_STEPS + 1))
+    np.add.at(counts, (quality, steps), rows)
+    bad_kept, good_kept = counts.cumsum(axis=1)
+    return bad_kept + good_kept[-1] - good_kept
+
+
+def _grow_forest(rows: np.ndarray, quality: np.ndarray, settings: QualitySettings) -> IsolationForest:
+    """A forest without the features whose extremes the labels show to be harmless."""
+
+    def grown(used: np.ndarray) -> tuple[float, IsolationForest, np.ndarray]:
+        shape = settings.trees, settings.rows_per_tree
+        forest = IsolationForest.fit(rows * used, *shape, settings.seed)
+        steps = np.ceil(forest.score(rows) * _SCORE_STEPS).astype(int)
+        return _mistakes(quality, steps).min(), forest, used
+
+    features = np.arange(len(_SHARES))
+    mistakes, forest, used = grown(features >= 0)
+    while mistakes and used.sum() > 1:
+        trials = (grown(used & (features != left_out)) for left_out in features[used])
+        best = min(trials, key=lambda trial: trial[0])
+        if best[0] >= mistakes:
+            break
+        mistakes, forest, used = best
+    return forest
+
+
 def _calibrate(labelled: DataFrame, forest: IsolationForest) -> float:
     """The score that misjudges the fewest labelled rows; the middle one if several do as well."""
-    step = F.ceil(_anomaly(forest) * _SCORE_STEPS).alias("step")
-    counts = np.zeros((2, _SCORE_STEPS + 1))
-    for quality, at, rows in labelled.select("quality", step).groupBy("quality", "step").count().collect():
-        counts[quality, at] = rows
-    if not counts.any(axis=1).all():
+    scored = labelled.select("quality", F.ceil(_anomaly(forest) * _SCORE_STEPS).alias("step"))
+    quality, steps, rows = map(np.array, scored.groupBy("quality", "step").count().toArrow())
+    if len(set(quality)) < 2:
         return math.inf
-    bad_kept, good_kept = counts.cumsum(axis=1)
-    best = np.flatnonzero(good_kept - bad_kept == (good_kept - bad_kept).max())
+    mistakes = _mistakes(quality, steps, rows)
+    best = np.flatnonzero(mistakes == mistakes.min())
     return float(best[len(best) // 2] / _SCORE_STEPS)
 
 
@@ -161,10 +189,10 @@ class QualityModel:
         usable = labels.where(F.col("quality").isin(0, 1))
         verdicts = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
         labelled = store(statistics.where(~_breaks_rules(settings)).join(verdicts, "doc_id"))
-        drawn = labelled.select(F.xxhash64(*KEY).alias("draw"), _features().alias("features"))
+        drawn = labelled.withColumns({"draw": F.xxhash64(*KEY), "features": _features()})
         sample = top_rows(drawn, ["draw"], settings.max_fit_rows).toArrow().sort_by("draw")
         rows = _matrix(sample["features"].combine_chunks())
-        forest = IsolationForest.fit(rows, settings.trees, settings.rows_per_tree, settings.seed)
+        forest = _grow_forest(rows, sample["quality"].to_numpy(), settings)
         threshold = _calibrate(labelled, forest)
         release(labelled)
         return cls(settings, forest, threshold)
