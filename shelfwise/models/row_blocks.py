@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,19 +12,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import cached, is_local
+from shelfwise.cluster import cached
 from shelfwise.functions.vectors import SparseRows
-from shelfwise.models.blas import single_threaded_blas
 
 # Some rows of the matrix, with a label for each of them where the fit has labels.
 Block = tuple[SparseRows, np.ndarray]
 
 _PARTS = {"lengths": np.int32, "columns": np.int32, "values": np.float64, "labels": np.int32}
+PACKED_BLOCK = ", ".join(f"{name} binary" for name in _PARTS)
 # Partial sums are merged on executors until those that remain fit in this many bytes.
 MAX_GATHERED_BYTES = 256 << 20
 
 
-def _pack(block: Block) -> pa.RecordBatch:
+def pack(block: Block) -> pa.RecordBatch:
+    """A block as one row of `PACKED_BLOCK`."""
     matrix, labels = block
     lengths = np.bincount(matrix.rows, minlength=matrix.height)
     arrays = (lengths, matrix.columns, matrix.values, labels)
@@ -32,7 +33,8 @@ def _pack(block: Block) -> pa.RecordBatch:
     return pa.record_batch({name: [array.astype(kind).tobytes()] for (name, kind), array in parts})
 
 
-def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """The blocks that `pack` made rows of."""
     for batch in batches:
         for index in range(batch.num_rows):
             lengths, columns, values, labels = (
@@ -52,6 +54,26 @@ def _partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     return (np.frombuffer(total.as_buffer()) for batch in batches for total in batch["total"])
 
 
+def sum_arrays(
+    rows: DataFrame,
+    tasks: int,
+    arrays_of: Callable[[Iterator[pa.RecordBatch]], Iterable[np.ndarray]],
+    shape: tuple[int, ...],
+    max_gathered_bytes: int = MAX_GATHERED_BYTES,
+) -> np.ndarray:
+    """The sum of the arrays of one `shape` that the at most `tasks` partitions of `rows` give."""
+    partials = rows.mapInArrow(lambda batches: _added(arrays_of(batches)), "total binary")
+    fan_in = max(2, max_gathered_bytes // (8 * math.prod(shape)))
+    while tasks > fan_in:
+        tasks = math.ceil(tasks / fan_in)
+        routed = partials.withColumn("source", F.spark_partition_id())
+        partials = routed.repartitionById(tasks, "source").mapInArrow(
+            lambda batches: _added(_partial_sums(batches)), "total binary"
+        )
+    gathered = _partial_sums(partials.toArrow().to_batches())
+    return sum(gathered, np.zeros(math.prod(shape))).reshape(shape)
+
+
 @dataclass(frozen=True)
 class RowBlocks:
     """Blocks of matrix rows, each packed into one DataFrame row so that a pass converts nothing."""
@@ -71,21 +93,12 @@ class RowBlocks:
         `argument` is broadcast, so the caller must have checked its size.
         """
         shared = self.packed.sparkSession.sparkContext.broadcast(argument)
+
+        def results(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+            return (function(*block, shared.value) for block in unpack(batches))
+
         try:
-            partials = self.packed.mapInArrow(
-                lambda batches: _added(function(*b, shared.value) for b in _unpack(batches)),
-                "total binary",
-            )
-            fan_in = max(2, max_gathered_bytes // (8 * math.prod(shape)))
-            remaining = self.tasks
-            while remaining > fan_in:
-                remaining = math.ceil(remaining / fan_in)
-                routed = partials.withColumn("source", F.spark_partition_id())
-                partials = routed.repartitionById(remaining, "source").mapInArrow(
-                    lambda batches: _added(_partial_sums(batches)), "total binary"
-                )
-            gathered = _partial_sums(partials.toArrow().to_batches())
-            return sum(gathered, np.zeros(math.prod(shape))).reshape(shape)
+            return sum_arrays(self.packed, self.tasks, results, shape, max_gathered_bytes)
         finally:
             shared.destroy()
 
@@ -98,7 +111,6 @@ def row_blocks(
 
     A block lost with its executor is rebuilt from `rows`, which should read a stored table.
     """
-    schema = ", ".join(f"{name} binary" for name in _PARTS)
-    packed = rows.mapInArrow(lambda batches: map(_pack, to_blocks(batches)), schema)
-    with cached(packed), single_threaded_blas() if is_local(rows.sparkSession) else nullcontext():
+    packed = rows.mapInArrow(lambda batches: map(pack, to_blocks(batches)), PACKED_BLOCK)
+    with cached(packed):
         yield RowBlocks(packed, tasks)

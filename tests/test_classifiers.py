@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 
+from shelfwise.models.linear import TrainingSet
 from shelfwise.models.sentiment import (
     BASELINES,
     LINEAR_SVM,
@@ -14,6 +15,7 @@ from shelfwise.models.sentiment import (
     predict_with_all,
 )
 from shelfwise.models.tfidf import fit_vocabulary
+from shelfwise.models.svm import fit_linear_svm
 from shelfwise.operators import classification
 from shelfwise.queries import sentiment as queries
 from shelfwise.settings import FeatureProfile
@@ -145,3 +147,11 @@ def test_held_out_quality(spark, sample_tables, query):
 
     assert lines["weighted avg"].f1_value >= 0.75
     assert lines["macro avg"].recall_value >= 0.55
+
+
+def test_an_unconverged_svm_is_an_error(documents, models):
+    vectorizer = models[LINEAR_SVM].vectorizer
+    features = vectorizer.transform(documents, TEXT).select("sentiment_label", "vector")
+
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        fit_linear_svm(TrainingSet.summarize(features, vectorizer.size), max_passes=2)

@@ -33,23 +33,49 @@ def with_huge_cell(matrix):
     return matrix
 
 
+def with_hot_reader(matrix):
+    matrix[0] = 5
+    return matrix
+
+
 @pytest.mark.parametrize(
-    ("matrix", "rank", "max_broadcast_bytes"),
+    ("matrix", "rank", "rows_per_task"),
     [
-        pytest.param(random_ratings(150, 90), 5, svd.MAX_BROADCAST_BYTES, id="broadcast"),
-        pytest.param(random_ratings(60, 30), 3, 0, id="joined"),
-        pytest.param(with_huge_cell(random_ratings(80, 60)), 5, svd.MAX_BROADCAST_BYTES, id="hot"),
-        pytest.param(np.full((30, 40), 5.0), 4, svd.MAX_BROADCAST_BYTES, id="rank one"),
+        pytest.param(random_ratings(150, 90), 5, (100, 800), id="many slices"),
+        pytest.param(with_hot_reader(random_ratings(14, 30)), 3, (20, 20), id="hot reader"),
+        pytest.param(with_huge_cell(random_ratings(80, 60)), 5, svd.ROWS_PER_TASK, id="hot pair"),
+        pytest.param(np.full((30, 40), 5.0), 4, svd.ROWS_PER_TASK, id="rank one"),
     ],
 )
-def test_decomposition_equals_the_dense_one(spark, matrix, rank, max_broadcast_bytes):
-    values, vectors = decompose(spark, matrix, rank, max_broadcast_bytes=max_broadcast_bytes)
+def test_decomposition_equals_the_dense_one(spark, matrix, rank, rows_per_task):
+    values, vectors = decompose(spark, matrix, rank, rows_per_task=rows_per_task)
 
     assert values == pytest.approx(np.linalg.svdvals(matrix)[:rank], rel=1e-7, abs=1e-7)
     assert vectors.T @ vectors == pytest.approx(np.eye(rank), abs=1e-9)
     assert matrix @ vectors @ vectors.T == pytest.approx(best_approximation(matrix, rank), abs=1e-4)
 
 
+def test_the_number_of_slices_does_not_change_unconverged_factors(spark):
+    one, many = (
+        decompose(spark, random_ratings(60, 50), 3, tolerance=0.2, rows_per_task=sizes)[1]
+        for sizes in (svd.ROWS_PER_TASK, (100, 150))
+    )
+    assert abs(one) == pytest.approx(abs(many), abs=1e-9)
+
+
+def test_a_pass_shuffles_vectors_but_no_ratings(spark):
+    rows = [(f"u{n % 9}", f"b{n % 7}", 1.0) for n in range(60)]
+    cells = spark.createDataFrame(rows, ["user_id", "item_id", "rating_sum"])
+
+    with svd._book_space(cells, len(rows), 4, (10, 20)) as (space, _):
+        one_pass = space.extended(slice(0, 4))
+        one_pass.collect()
+        plan = one_pass._jdf.queryExecution().executedPlan().toString().splitlines()
+
+    scan = next(at for at, line in enumerate(plan) if "TableCacheQueryStage" in line)
+    assert "Sort" in plan[scan - 1] and "FlatMapCoGroupsInArrow" in plan[scan - 2]
+
+
 @pytest.mark.parametrize(("users", "items"), [(9, 4), (1, 1)])
 def test_rank_stays_below_the_smaller_side(spark, users, items):
     values, vectors = decompose(spark, random_ratings(users, items) + 1, 20)
