@@ -10,6 +10,7 @@ import weakref
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -34,6 +35,7 @@ SESSION_DEFAULTS = {
 _scratch_lock = threading.Lock()
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scratch_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the current scope")
 
 
 def session_builder(app_name: str = "shelfwise") -> SparkSession.Builder:
@@ -86,6 +88,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _scratch_tables[stored] = path
+    _scope.get([]).append(stored)
     return stored
 
 
@@ -111,6 +114,28 @@ def release(frame: DataFrame) -> None:
         file_system.delete(folder, True)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every table that is materialized inside the block or decorated job when it ends.
+
+    The block gets a function that lets a table outlive it.
+    """
+    outer, made = _scope.get([]), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.append(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for table in made:
+            release(table)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in executor storage for the passes made inside the block."""
@@ -141,5 +166,6 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All actions finish before the first failure, if any, is raised.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = (inheritable_thread_target(spark)(action) for action in actions)
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
     return [future.result() for future in futures]

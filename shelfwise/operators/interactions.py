@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from shelfwise.cluster import (
     materialize,
     materialize_measured,
     release,
+    scratch_scope,
     task_count,
 )
 from shelfwise.functions.common import as_rows, record
@@ -24,8 +25,9 @@ from shelfwise.settings import RecommenderSettings
 
 INTERACTION_COLUMNS = ("row_no", "user_id", "item_id", "rating", "sentiment_label")
 _SIDES = ("user", "item")
+_ENDS = ("user_node", "item_node")
 # A pass of the core filter watches the ids with at most this many rows to spare. The first pass
-# removes most rows. Later ones watch so few ids that a task can follow a long chain to its end.
+# removes most rows. Later ones watch few ids, which makes each step along a chain cheap.
 _FIRST_WATCHED_SLACK, _LATER_WATCHED_SLACK = 12, 2
 _LINKS_PER_TASK = (500_000, 2_000_000)
 _BYTES_PER_NODE = 48
@@ -56,27 +58,70 @@ def _follow_cascades(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"node": nodes.dictionary.filter(slack < 0)})
 
 
-def _without_short_ids(
-    rows: DataFrame, fragile: DataFrame, tasks: int, is_small: bool
-) -> DataFrame:
-    hint = F.broadcast if is_small else lambda frame: frame
-    # A loss can only travel along rows that link two fragile ids, and those hold no hot key.
-    links = rows.select(*(_node(side).alias(f"{side}_node") for side in _SIDES))
-    for side in _SIDES:
-        links = links.join(hint(fragile.toDF(f"{side}_node", f"{side}_slack")), f"{side}_node")
-    fallen = links.repartition(tasks, "user_node").mapInArrow(_follow_cascades, "node string")
-    short = hint(fallen.union(fragile.where("slack < 0").select("node")))
-    for side in _SIDES:
-        rows = rows.join(short, _node(side) == F.col("node"), "left_anti")
+def _without(rows: DataFrame, ends: list[Column], nodes: DataFrame) -> DataFrame:
+    for end in ends:
+        rows = rows.join(nodes, end == F.col("node"), "left_anti")
     return rows
 
 
+def _with_slack(links: DataFrame, slacks: DataFrame) -> DataFrame:
+    for side in _SIDES:
+        links = links.join(slacks.toDF(f"{side}_node", f"{side}_slack"), f"{side}_node")
+    return links
+
+
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.select(F.explode(F.array(*_ENDS)).alias("node")).groupBy("node").count()
+
+
+def _short_ids(
+    rows: DataFrame, fragile: DataFrame, most_links: int, hint: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The `fragile` ids that are short, or become so as others of them fall.
+
+    A loss can only travel along rows that link two fragile ids, and those hold no hot key. Each
+    step follows the losses as far as each task can see them, then subtracts them across tasks.
+    Only the first reads `rows`; the others work on the links that are left.
+    """
+
+    def falling(links: DataFrame, slacks: DataFrame) -> DataFrame:
+        by_reader = _with_slack(links, hint(slacks)).repartition(tasks, "user_node")
+        followed = by_reader.mapInArrow(_follow_cascades, "node string")
+        return followed.union(slacks.where("slack < 0").select("node"))
+
+    tasks = task_count(rows.sparkSession, most_links, *_LINKS_PER_TASK)
+    links = rows.select(*(_node(side).alias(end) for side, end in zip(_SIDES, _ENDS)))
+    if tasks == 1:
+        return falling(links, fragile)
+
+    links = materialize(_with_slack(links, hint(fragile)).select(*_ENDS))
+    # What each id would have to spare if all its links fell.
+    unlinked = materialize(
+        fragile.join(_link_counts(links), "node", "left").select(
+            "node", (F.col("slack") - F.zeroifnull("count")).alias("unlinked")
+        )
+    )
+    slacks, short_before = fragile, -1
+    while True:
+        fallen = hint(falling(links, slacks))
+        left = materialize(_without(links, list(map(F.col, _ENDS)), fallen))
+        slack = (F.col("unlinked") + F.zeroifnull("count")).alias("slack")
+        recounted = unlinked.join(_link_counts(left), "node", "left").select("node", slack)
+        next_slacks, found = materialize_measured(recounted, short=F.count_if(F.col("slack") < 0))
+        release(links)
+        release(slacks)
+        links, slacks = left, next_slacks
+        if found["short"] == short_before:
+            return slacks.where("slack < 0").select("node")
+        short_before = found["short"]
+
+
 def interaction_core(reviews: DataFrame, min_user: int = 3, min_item: int = 3) -> DataFrame:
     """The largest set of reviews in which every reader and every book has enough rows.
 
-    Removing a reader can leave a book short, and so on. Each pass counts all ids, removes the
-    short ones and follows the consequences as far as each task can see them, which needs far
-    fewer passes than removing one layer at a time. It ends when a count finds nobody short.
+    Removing a reader can leave a book short, and so on. Each pass counts all ids, works out all
+    consequences among those with few rows to spare, and only then filters the table. It ends when
+    a count finds nobody short.
     """
     rows = materialize(reviews.select(*INTERACTION_COLUMNS))
     is_user, slack = F.col("node").startswith("u"), F.col("slack")
@@ -86,20 +131,19 @@ def interaction_core(reviews: DataFrame, min_user: int = 3, min_item: int = 3) -
     while True:
         nodes = rows.select(F.explode(F.array(*map(_node, _SIDES))).alias("node"))
         slacks = nodes.groupBy("node").agg((F.count("*") - needed).alias("slack"))
-        fragile, found = materialize_measured(
-            slacks.where(slack <= watched_slack),
-            short_ids=F.count_if(slack < 0),
-            most_links=F.least(*rows_by_side),
-            size=F.sum(F.octet_length("node") + _BYTES_PER_NODE),
-        )
-        if not found["short_ids"]:
-            release(fragile)
-            return rows
-        tasks = task_count(rows.sparkSession, found["most_links"], *_LINKS_PER_TASK)
-        remaining = _without_short_ids(rows, fragile, tasks, found["size"] <= _MAX_BROADCAST_BYTES)
-        previous, rows = rows, materialize(remaining)
+        with scratch_scope() as keep:
+            fragile, found = materialize_measured(
+                slacks.where(slack <= watched_slack),
+                short_ids=F.count_if(slack < 0),
+                most_links=F.least(*rows_by_side),
+                size=F.sum(F.octet_length("node") + _BYTES_PER_NODE),
+            )
+            if not found["short_ids"]:
+                return rows
+            hint = F.broadcast if found["size"] <= _MAX_BROADCAST_BYTES else lambda frame: frame
+            short = hint(_short_ids(rows, fragile, found["most_links"], hint))
+            previous, rows = rows, keep(materialize(_without(rows, [*map(_node, _SIDES)], short)))
         release(previous)
-        release(fragile)
         watched_slack = _LATER_WATCHED_SLACK
 
 
@@ -144,14 +188,6 @@ def liked_items(interactions: DataFrame, liked_rating: float = 4.0) -> DataFrame
     return liked.select("user_id", "item_id").distinct()
 
 
-def of_first_readers(rows: DataFrame, max_users: int) -> DataFrame:
-    """The rows of the first `max_users` readers in id order; 0 or less keeps all."""
-    if max_users <= 0:
-        return rows
-    readers = with_index(rows.select("user_id").distinct(), "user")
-    return rows.join(readers.where(readers.user_idx < max_users), "user_id", "left_semi")
-
-
 def liked_item_lists(liked: DataFrame) -> DataFrame:
     """`liked_items` as one sorted list per reader, with readers numbered in id order.
 

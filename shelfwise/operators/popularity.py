@@ -41,18 +41,23 @@ def item_means(totals: DataFrame) -> DataFrame:
     )
 
 
-def item_scores(totals: DataFrame) -> DataFrame:
+def item_scores(totals: DataFrame, is_stored: bool = False) -> DataFrame:
     """`item_means` with popularity_score_raw and popularity_score.
 
     The raw score is the book's mean rating, pulled towards the mean over all books the fewer
     reviews it has. The score rescales it to the range 0 to 1, and is 0 if all books are equal.
+    The totals are read three times, from a scratch table unless `is_stored` is set.
     """
     # The exact percentile keeps one counter per distinct count: under sqrt(2n) for n reviews.
-    means, overall = materialize_measured(
-        item_means(totals),
-        rating=F.avg("avg_rating"),
-        credible_count=F.percentile("review_count", _CREDIBLE_QUANTILE),
-    )
+    measures = {
+        "rating": F.avg("avg_rating"),
+        "credible_count": F.percentile("review_count", _CREDIBLE_QUANTILE),
+    }
+    means = item_means(totals)
+    if is_stored:
+        overall = dict(zip(measures, means.agg(*measures.values()).first()))
+    else:
+        means, overall = materialize_measured(means, **measures)
     count, credible = F.col("review_count"), overall["credible_count"] or 0.0
     raw = (count * F.col("avg_rating") + credible * (overall["rating"] or 0.0)) / (count + credible)
     low, high = means.agg(F.min(raw), F.max(raw)).first()

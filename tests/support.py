@@ -7,6 +7,8 @@ from pathlib import Path
 
 import duckdb
 
+from shelfwise.cluster import shared_folder
+from shelfwise.sources.files import matching_paths
 from shelfwise.sources.schemas import INPUT_TABLES
 
 RAW = (
@@ -64,6 +66,17 @@ def assert_rows(actual, expected, tolerance=2e-9):
     assert len(actual) == len(expected)
 
 
+def spoil_parquet_files(folder):
+    """Corrupt stored data on purpose, so that any scan of it fails."""
+    for part in Path(folder).rglob("*.parquet"):
+        part.write_bytes(b"spoiled for a test")
+
+
+def scratch_tables(spark):
+    """The paths of all scratch tables that exist now."""
+    return set(matching_paths(spark, f"{shared_folder(spark)}/shelfwise-*/table-*"))
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings for the duration of a block."""

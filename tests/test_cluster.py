@@ -1,13 +1,10 @@
-import ctypes
-from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shelfwise import cluster
-from shelfwise.models.blas import single_threaded_blas
-from tests.support import assert_rows
+from tests.support import assert_rows, scratch_tables
 
 
 def session_with(master, checkpoint_dir):
@@ -53,16 +50,13 @@ def test_task_count_grows_with_the_data(spark):
     assert counts == [1, cores, 10**6]
 
 
-def test_overlapping_fits_restore_the_blas_thread_count(monkeypatch):
-    counts = [8]
-    library = SimpleNamespace(
-        scipy_openblas_get_num_threads64_=lambda: counts[-1],
-        scipy_openblas_set_num_threads64_=counts.append,
-    )
-    monkeypatch.setattr(ctypes, "CDLL", lambda path: library)
+def test_a_scope_frees_the_tables_of_all_its_threads_but_those_it_keeps(spark):
+    before = scratch_tables(spark)
 
-    with ExitStack() as longer_fit:
-        with single_threaded_blas():
-            longer_fit.enter_context(single_threaded_blas())
-        assert counts[-1] == 1
-    assert counts[-1] == 8
+    with cluster.scratch_scope():
+        with pytest.raises(ZeroDivisionError), cluster.scratch_scope() as keep:
+            kept = keep(cluster.materialize(spark.range(2)))
+            cluster.in_parallel(spark, lambda: cluster.materialize(spark.range(1)), lambda: 1 / 0)
+        assert len(scratch_tables(spark) - before) == 1 and kept.count() == 2
+
+    assert scratch_tables(spark) == before

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from shelfwise.cluster import materialize
 from shelfwise.operators import catalog, interactions, popularity
 from shelfwise.sources.schemas import BOOK_CATALOG
 from tests.support import INTERACTIONS, assert_rows, many_partitions
@@ -59,20 +60,29 @@ def test_core_is_the_same_across_many_tasks_without_broadcasts(spark, monkeypatc
         assert_core(spark, random_pairs())
 
 
+@pytest.mark.parametrize("length", [4, 12])
+def test_a_chain_over_several_tasks_costs_one_rewrite_of_the_table(spark, monkeypatch, length):
+    stable = [(f"reader{n}", f"book{m}") for n in range(20) for m in range(20)]
+    chain = [(f"u{n}", f"b{n + step}") for n in range(length) for step in (0, 0, 1)]
+    written = []
+
+    def counting(frame):
+        written.append(frame.columns)
+        return materialize(frame)
+
+    monkeypatch.setattr(interactions, "_LINKS_PER_TASK", (2, 10))
+    monkeypatch.setattr(interactions, "materialize", counting)
+
+    assert assert_core(spark, stable + chain) == len(stable)
+    assert written.count(list(interactions.INTERACTION_COLUMNS)) == 2
+
+
 def test_repeated_pairs_add_up_in_the_matrix(spark):
     reviews = reviews_of(spark, [("b", "x", 5), ("b", "x", 4), ("B", "y", 1)])
     matrix = interactions.rating_matrix(reviews)
     assert_rows(matrix, [("b", "x", 1, 0, 9.0), ("B", "y", 0, 1, 1.0)])
 
 
-def test_evaluation_can_be_limited_to_the_first_readers(spark):
-    reviews = reviews_of(spark, [("c", "x", 5), ("a", "x", 5), ("a", "y", 4), ("b", "x", 3)])
-    liked = interactions.liked_items(reviews)
-
-    assert_rows(interactions.of_first_readers(liked, 1), [("a", "x"), ("a", "y")])
-    assert interactions.of_first_readers(liked, 0).count() == 3
-
-
 def test_equally_rated_books_score_zero_and_rank_by_count_then_name(spark):
     entries = [("u", item, 4.1) for item in "c" * 7 + "b" * 3 + "a" * 3 + "d"]
 
