@@ -71,11 +71,41 @@ class SparseRows(NamedTuple):
     def _row_bounds(self) -> np.ndarray:
         return np.searchsorted(self.rows, np.arange(self.height + 1))
 
-    def split(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The indices and values of each row."""
-        bounds = self._row_bounds()
-        spans = map(slice, bounds[:-1], bounds[1:])
-        return [(self.columns[span], self.values[span]) for span in spans]
+    def take(self, wanted: np.ndarray, into: np.ndarray, height: int) -> SparseRows:
+        """The `wanted` rows, put at the ascending rows `into`. Coordinates may then repeat."""
+        starts, ends = (np.searchsorted(self.rows, wanted, side) for side in ("left", "right"))
+        lengths = ends - starts
+        cells = np.repeat(ends - lengths.cumsum(), lengths) + np.arange(lengths.sum())
+        return SparseRows(height, into.repeat(lengths), self.columns[cells], self.values[cells])
+
+    def keys(self) -> np.ndarray:
+        """Each coordinate as one number that sorts by row and then by column."""
+        return self.rows.astype(np.int64) << 32 | self.columns
+
+    def plus(self, *others: SparseRows) -> SparseRows:
+        """The sum of matrices of one height, with each coordinate once and in order."""
+        keys = np.concatenate([matrix.keys() for matrix in (self, *others)])
+        values = np.concatenate([matrix.values for matrix in (self, *others)])
+        distinct, places = np.unique(keys, return_inverse=True)
+        sums = np.bincount(places, values, len(distinct))
+        return SparseRows(self.height, distinct >> 32, distinct & 0xFFFFFFFF, sums)
+
+    def values_at(self, keys: np.ndarray) -> np.ndarray:
+        """The values of a result of `plus` at the given `keys`; 0 where it has none."""
+        own = np.append(self.keys(), np.iinfo(np.int64).max)
+        places = np.searchsorted(own, keys)
+        return np.append(self.values, 0.0)[places] * (own[places] == keys)
+
+    def squared_lengths(self) -> np.ndarray:
+        """The sum of the squared values of each row."""
+        return np.bincount(self.rows, self.values**2, self.height)
+
+    def dense(self, columns: np.ndarray) -> np.ndarray:
+        """The given ascending columns of a matrix without repeated coordinates."""
+        matrix, inside = np.zeros((self.height, len(columns))), np.isin(self.columns, columns)
+        places = np.searchsorted(columns, self.columns[inside])
+        matrix[self.rows[inside], places] = self.values[inside]
+        return matrix
 
     def times(self, vectors: np.ndarray) -> np.ndarray:
         """This matrix times each row of `vectors`; one result per row."""
