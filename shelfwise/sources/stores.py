@@ -7,8 +7,9 @@ Stored folders are never changed, so readers are safe while a load is running.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,95 +24,119 @@ class _LoadFolders:
     path: str
     schema: str
 
-    def exists(self) -> bool:
-        """Whether any load has completed."""
-        return bool(self._complete())
+    def _listed(self) -> list[str]:
+        """The names of all load folders, from one listing that looks inside none of them."""
+        found = files.matching_paths(self.spark, f"{self.path}/load-*")
+        return [path.rpartition("/")[2] for path in found]
 
-    def _complete(self) -> list[str]:
-        markers = files.matching_paths(self.spark, f"{self.path}/load-*/{files.COMPLETE_MARKER}")
-        return [marker.split("/")[-2] for marker in markers]
+    def _is_complete(self, folder: object) -> bool:
+        return files.is_complete(self.spark, f"{self.path}/{folder}")
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
+    def _read(self, folders: Iterable[object]) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
+    def _write(self, rows: DataFrame, folder: object) -> None:
         files.write_parquet(rows, f"{self.path}/{folder}")
 
 
 @dataclass(frozen=True)
 class AppendOnlyTable(_LoadFolders):
-    """A table that keeps the first row sent for each value of a whole-number `key`, for ever.
+    """A table that keeps what was first sent for each value of a whole-number `key`, for ever.
 
-    A folder's name holds its range of keys. A load is checked only against folders whose range
-    overlaps its own, so with keys that grow over time its cost does not grow with the table.
+    A folder's name holds its range of keys. A load opens only folders whose range overlaps its
+    own, so with keys that grow over time its cost does not grow with the table.
     """
 
     key: str
 
+    def exists(self) -> bool:
+        """Whether any load has completed."""
+        return any(map(self._is_complete, self._listed()))
+
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self._read(self._complete())
+        return self._read(filter(self._is_complete, self._listed()))
 
     def append(
         self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
-        """Store one row for each new key, after passing those through `complete` if it is given."""
+        """Store one row for each new key, or what `complete` makes of those rows."""
         low, high = rows.agg(F.min(self.key), F.max(self.key)).first()
         if low is None:
             return
 
         def overlaps(folder: str) -> bool:
-            first, last = map(int, folder.split("_")[1:])
-            return first <= high and low <= last
+            keys = list(map(int, folder.split("_")[1:]))
+            return bool(keys) and keys[0] <= high and low <= keys[1] and self._is_complete(folder)
 
-        stored = self._read(list(filter(overlaps, self._complete())))
+        stored = self._read(filter(overlaps, self._listed()))
         new_rows = rows.dropDuplicates([self.key]).join(stored, self.key, "left_anti")
         folder = f"load-{uuid.uuid4().hex}_{low}_{high}"
         self._write(complete(new_rows) if complete else new_rows, folder)
 
 
+class _Loads(NamedTuple):
+    """A folder with the loads from `first` to `last`, which have been merged `tier` times."""
+
+    last: int
+    first: int
+    tier: int
+
+    def __str__(self) -> str:
+        return f"load-{self.last:012d}-{self.first:012d}-{self.tier}"
+
+
 @dataclass(frozen=True)
 class UpsertTable(_LoadFolders):
-    """A table with one writer, whose rows are merged by `combine` as loads arrive.
+    """A table with one writer, whose rows are merged by `combine`.
 
     `combine` reduces rows to the state they add up to, and must give the same result when some of
-    its input was combined before. Every `snapshot_every`-th load stores the whole merged table;
-    the loads in between store only their own rows, so their cost does not grow with the table.
+    its input was combined before. A load stores only its own rows. Whenever `merge_every` folders
+    of one tier have gathered, they become one of the next, so that both the folders to read and
+    the rewrites of a row grow only with the logarithm of the number of loads.
     """
 
     combine: Callable[[DataFrame], DataFrame]
-    snapshot_every: int = 1
+    merge_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.merge_every < 2:
+            raise ValueError("merge_every must be at least 2")
 
     def read(self) -> DataFrame:
         """The current rows."""
-        live = self._live(self._complete())
-        return self.combine(self._read(live)) if len(live) > 1 else self._read(live)
+        return self.combine(self._read(self._live()))
 
     def upsert(self, rows: DataFrame, load_no: int | None = None) -> None:
         """Merge a load. One whose `load_no` is stored, such as a replayed batch, is skipped."""
-        folders = self._complete()
-        next_no = int(folders[-1].split("-")[1]) + 1 if folders else 0
+        live = self._live()
+        first = live[0].last + 1 if live else 0
         if load_no is None:
-            load_no = next_no
-        if load_no < next_no:
+            load_no = first
+        if load_no < first:
             return
-        live = self._live(folders)
-        if live and len(live) < self.snapshot_every:
-            self._write(self.combine(rows), f"load-{load_no:012d}-changes")
-        else:
-            merged = self.combine(self._read(live).unionByName(rows))
-            self._write(merged, f"load-{load_no:012d}-snapshot")
+        tier, peers = 0, self.merge_every - 1
+        while [folder.tier for folder in live[:peers]] == [tier] * peers:
+            rows = rows.unionByName(self._read(live[:peers]))
+            first, live, tier = live[peers - 1].first, live[peers:], tier + 1
+        self._write(self.combine(rows), _Loads(load_no, first, tier))
 
     def superseded_folders(self) -> list[str]:
-        """Folders that a newer snapshot has replaced, for a retention policy to expire."""
-        folders = self._complete()
-        replaced = folders[: len(folders) - len(self._live(folders))]
-        return [f"{self.path}/{folder}" for folder in replaced]
-
-    @staticmethod
-    def _live(folders: list[str]) -> list[str]:
-        snapshots = [index for index, name in enumerate(folders) if name.endswith("-snapshot")]
-        return folders[max(snapshots, default=0) :]
+        """Folders that a merge has replaced, for a retention policy to expire."""
+        live = self._live()
+        older = (folder for folder in self._folders() if live and folder.last < live[0].last)
+        return [f"{self.path}/{folder}" for folder in older if folder not in live]
+
+    def _folders(self) -> list[_Loads]:
+        return [_Loads(*map(int, name.split("-")[1:])) for name in self._listed()]
+
+    def _live(self) -> list[_Loads]:
+        """The complete folders that hold each load once, newest first."""
+        live: list[_Loads] = []
+        for folder in reversed(self._folders()):
+            if (not live or folder.last < live[-1].first) and self._is_complete(folder):
+                live.append(folder)
+        return live

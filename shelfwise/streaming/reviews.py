@@ -11,8 +11,6 @@ from shelfwise.sources import schemas
 from shelfwise.sources.stores import UpsertTable
 from shelfwise.streaming.common import start, table_folder
 
-_TOTALS_SNAPSHOT_EVERY = 16
-
 
 def start_cleaning(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append valid, labelled and cleaned reviews to a Parquet table, each exactly once."""
@@ -26,13 +24,7 @@ def read_cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _totals(spark: SparkSession, folder: str) -> UpsertTable:
-    return UpsertTable(
-        spark,
-        table_folder(folder),
-        popularity.ITEM_TOTALS,
-        popularity.add_totals,
-        _TOTALS_SNAPSHOT_EVERY,
-    )
+    return UpsertTable(spark, table_folder(folder), popularity.ITEM_TOTALS, popularity.add_totals)
 
 
 def start_item_totals(raw: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -47,6 +39,6 @@ def start_item_totals(raw: DataFrame, folder: str, interval: str | None = None)
 
 def read_item_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each book's current figures. Popularity depends on all books, so it is derived on reading."""
-    return popularity.item_scores(_totals(spark, folder).read()).select(
+    return popularity.item_scores(_totals(spark, folder).read(), is_stored=True).select(
         "item_id", "review_count", "avg_rating", "sentiment_score", "popularity_score"
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.models.sentiment import SentimentModel
-from shelfwise.operators.lexicon import Lexicon
+from shelfwise.models.sentiment import TextScorer
 from shelfwise.sources.stores import AppendOnlyTable
 from shelfwise.streaming.common import start, table_folder
 
@@ -20,16 +19,16 @@ def _answers(spark: SparkSession, folder: str) -> AppendOnlyTable:
 
 
 def start_scoring(
-    requests: DataFrame, lexicon: Lexicon, model_path: str, folder: str, interval: str | None = None
+    requests: DataFrame, model_path: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Answer each request_id once with a saved model, however late or often it arrives.
 
     The stored answers are the memory of what was seen, so the stream itself keeps no growing state.
     """
-    model = SentimentModel.load(requests.sparkSession, model_path)
+    scorer = TextScorer.load(requests.sparkSession, model_path)
 
     def score(unanswered: DataFrame) -> DataFrame:
-        return model.answer(unanswered, lexicon, decimals=None).drop("confidence")
+        return scorer.answer(unanswered, decimals=None).drop("confidence")
 
     def answer(batch: DataFrame, _batch_no: int) -> None:
         _answers(batch.sparkSession, folder).append(batch, score)

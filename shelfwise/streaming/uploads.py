@@ -1,46 +1,42 @@
 """A table of cleaned reviews that follows the newest version of each uploaded CSV file.
 
-Beside its reviews, every upload stores one version row without a review. So an empty or refused
-version replaces its predecessors too, and a version changes in the same commit as its reviews.
+A small table of versions says which uploads are current, so a batch never reads stored reviews to
+find out. A batch stores its reviews first and its versions last, which is when they take effect.
+An empty or refused version replaces its predecessors too.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfwise.cluster import materialize, release
+from shelfwise.cluster import materialize, scratch_scope
 from shelfwise.functions.ratings import SENTIMENT_NAMES
-from shelfwise.operators.uploads import (
-    VERSION_COLUMNS,
-    cleaned_reviews,
-    newest_versions,
-    of_versions,
-)
+from shelfwise.operators.uploads import cleaned_reviews, newest_versions, of_versions
 from shelfwise.sources import schemas
 from shelfwise.sources.stores import UpsertTable
 from shelfwise.streaming.common import start, table_folder
 
-_SNAPSHOT_EVERY = 64
-
-
-def _current_versions(stored: DataFrame) -> DataFrame:
-    return newest_versions(stored.where("sentiment_label IS NULL"))
+_VERSIONS = "file_name string, upload_id bigint, uploaded_at timestamp"
+_MERGE_EVERY = 16
 
 
-def _without_replaced(stored: DataFrame) -> DataFrame:
-    return of_versions(stored, _current_versions(stored))
+def _versions(spark: SparkSession, folder: str) -> UpsertTable:
+    return UpsertTable(spark, f"{folder}/versions", _VERSIONS, newest_versions, _MERGE_EVERY)
 
 
-def _table(spark: SparkSession, folder: str) -> UpsertTable:
-    schema = f"{schemas.CLEANED_UPLOADS}, uploaded_at timestamp"
-    return UpsertTable(spark, table_folder(folder), schema, _without_replaced, _SNAPSHOT_EVERY)
+def _reviews(folder: str, versions: DataFrame) -> UpsertTable:
+    """The stored reviews. Reading or merging them leaves out those of other `versions`."""
+    spark, current = versions.sparkSession, partial(of_versions, versions=versions)
+    return UpsertTable(spark, table_folder(folder), schemas.CLEANED_UPLOADS, current, _MERGE_EVERY)
 
 
 def _newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
     recency = F.struct("uploaded_at", "upload_id")
-    known = _current_versions(stored).select("file_name", recency.alias("stored"))
+    known = stored.select("file_name", recency.alias("stored"))
     compared = newest_versions(batch).join(known, "file_name", "left")
     return compared.where(known.stored.isNull() | (recency > known.stored)).drop("stored")
 
@@ -48,19 +44,21 @@ def _newer_versions(batch: DataFrame, stored: DataFrame) -> DataFrame:
 def start_refresh(uploads: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Replace a file's reviews whenever a newer version arrives. Older versions are not parsed."""
 
+    @scratch_scope()
     def refresh(batch: DataFrame, batch_no: int) -> None:
-        table = _table(batch.sparkSession, folder)
-        versions = materialize(_newer_versions(batch, table.read()))
-        reviews = cleaned_reviews(of_versions(batch, versions), keep=VERSION_COLUMNS)
-        table.upsert(reviews.unionByName(versions, allowMissingColumns=True), batch_no)
-        release(versions)
+        versions = _versions(batch.sparkSession, folder)
+        stored = versions.read()
+        newer = materialize(_newer_versions(batch, stored))
+        reviews = cleaned_reviews(of_versions(batch, newer))
+        _reviews(folder, stored.unionByName(newer)).upsert(reviews, batch_no)
+        versions.upsert(newer, batch_no)
 
     return start(uploads.writeStream.foreachBatch(refresh), folder, interval)
 
 
 def read_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The reviews of every file's current version."""
-    return _table(spark, folder).read().where("sentiment_label IS NOT NULL").drop("uploaded_at")
+    return _reviews(folder, _versions(spark, folder).read()).read()
 
 
 def read_file_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,5 +68,7 @@ def read_file_summary(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(label == value).alias(f"{name.lower()}_count")
         for value, name in enumerate(SENTIMENT_NAMES)
     ]
-    files = _table(spark, folder).read().groupBy("file_name", "upload_id")
-    return files.agg(F.count(label).alias("review_count"), *by_sentiment)
+    versions = _versions(spark, folder).read()
+    by_upload = _reviews(folder, versions).read().groupBy("upload_id")
+    counts = by_upload.agg(F.count("*").alias("review_count"), *by_sentiment)
+    return versions.join(counts, "upload_id", "left").select("file_name", *counts.columns).fillna(0)

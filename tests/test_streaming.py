@@ -2,13 +2,13 @@ from datetime import datetime
 
 import pytest
 
-from shelfwise.models.sentiment import NAIVE_BAYES, TEXT, fit_models
+from shelfwise.models.sentiment import NAIVE_BAYES, TEXT, TextScorer, fit_models
 from shelfwise.operators import popularity, validation
-from shelfwise.plans.project import Project
+from shelfwise.operators.lexicon import WORD_RULES, Lexicon
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import read_stream
 from shelfwise.streaming import reviews, scoring, uploads
-from tests.support import RAW, assert_rows
+from tests.support import RAW, assert_rows, scratch_tables, spoil_parquet_files
 
 REVIEW_BATCHES = [
     [(5, "A", "u", "5", "Great <b>book</b>", None, "9"), (6, "B", "u", "x", "Invalid", "", "9")],
@@ -42,20 +42,33 @@ def test_cleaning_stores_each_valid_review_once(spark, tmp_path, all_reviews):
 
 def test_running_totals_give_the_batch_scores(spark, tmp_path, all_reviews):
     folder = feed(spark, tmp_path, RAW, REVIEW_BATCHES, reviews.start_item_totals)
+    before = scratch_tables(spark)
     scores = reviews.read_item_scores(spark, folder)
 
+    assert scratch_tables(spark) == before
     assert_rows(scores, popularity.item_scores(popularity.item_totals(all_reviews))[scores.columns])
 
 
-@pytest.mark.parametrize("snapshot_every", [64, 2])
-def test_only_newer_uploads_replace_a_files_reviews(spark, tmp_path, monkeypatch, snapshot_every):
-    monkeypatch.setattr(uploads, "_SNAPSHOT_EVERY", snapshot_every)
+def upload(upload_id, name, day, *stars):
+    records = "".join(f"B,u,{rating},Upload {upload_id}\n" for rating in stars)
+    text = f"Title,User_id,review/score,review/text\n{records}" if stars else "no,header"
+    return (upload_id, name, datetime(2025, 1, day), text)
 
-    def upload(upload_id, name, day, *stars):
-        records = "".join(f"B,u,{rating},Upload {upload_id}\n" for rating in stars)
-        text = f"Title,User_id,review/score,review/text\n{records}" if stars else "no,header"
-        return (upload_id, name, datetime(2025, 1, day), text)
 
+def test_a_batch_of_uploads_does_not_scan_the_stored_reviews(spark, tmp_path):
+    def start_on_spoiled_reviews(stream, folder):
+        spoil_parquet_files(f"{folder}/table")
+        return uploads.start_refresh(stream, folder)
+
+    batches = [[upload(1, "file", 5, 1)], [upload(2, "file", 6, 5)]]
+    feed(spark, tmp_path, schemas.REVIEW_UPLOADS, batches, start_on_spoiled_reviews)
+
+    assert len(list(tmp_path.glob("job/table/load-*/_SUCCESS"))) == 2
+
+
+@pytest.mark.parametrize("merge_every", [64, 2])
+def test_only_newer_uploads_replace_a_files_reviews(spark, tmp_path, monkeypatch, merge_every):
+    monkeypatch.setattr(uploads, "_MERGE_EVERY", merge_every)
     batches = [
         [upload(1, "kept", 5, 1, 3), upload(2, "changed", 5, 1), upload(3, "emptied", 5, 5)],
         [upload(9, "kept", 4, 5), upload(5, "changed", 5, 5, 5), upload(4, "changed", 5, 3)],
@@ -74,22 +87,22 @@ def test_only_newer_uploads_replace_a_files_reviews(spark, tmp_path, monkeypatch
 def test_each_request_is_answered_once(spark, tmp_path):
     labelled = [(2, "great book"), (2, "great plot"), (0, "dull book"), (0, "dull"), (2, "")]
     train = spark.createDataFrame(labelled, f"sentiment_label int, {TEXT} string")
-    model = fit_models(train, [NAIVE_BAYES])[NAIVE_BAYES]
-    model.save(spark, f"{tmp_path}/model")
-    lexicon = Project(spark, str(tmp_path)).lexicon()
+    lexicon = Lexicon(spark.createDataFrame([("the", ""), ("tedious", "dull")], WORD_RULES))
+    scorer = TextScorer(fit_models(train, [NAIVE_BAYES])[NAIVE_BAYES], lexicon)
+    scorer.save(spark, f"{tmp_path}/model")
     first, second, late = (
         (number, datetime(2025, 1, number), text)
-        for number, text in ((7, "The GREAT one"), (8, None), (1, "so dull"))
+        for number, text in ((7, "The GREAT one"), (8, None), (1, "so tedious"))
     )
 
     def start(requests, folder):
-        return scoring.start_scoring(requests, lexicon, f"{tmp_path}/model", folder)
+        return scoring.start_scoring(requests, f"{tmp_path}/model", folder)
 
     batches = [[first, first, second], [late, first]]
     folder = feed(spark, tmp_path, schemas.SENTIMENT_REQUESTS, batches, start)
     answers = scoring.read_answers(spark, folder)
 
     requests = spark.createDataFrame([first, second, late], schemas.SENTIMENT_REQUESTS)
-    assert_rows(answers, model.answer(requests, lexicon, decimals=None).drop("confidence"))
+    assert_rows(answers, scorer.answer(requests, decimals=None).drop("confidence"))
     assert_rows(answers.where("request_id = 8"), [(8, "Positive", 0.4, 0, 0.6)])
     assert answers.where("request_id = 1").first().sentiment == "Negative"
