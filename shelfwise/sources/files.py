@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -20,6 +22,7 @@ CSV_DIALECT = {
 # Spark leaves this file in a folder once all of it is written, if the option below is on.
 COMPLETE_MARKER = "_SUCCESS"
 _MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PIECE_BYTES = 1 << 20
 
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -52,12 +55,32 @@ def require(spark: SparkSession, path: str, what: str) -> None:
         raise FileNotFoundError(f"{what} not found at {path}")
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder was written to its end."""
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
 def require_complete(spark: SparkSession, folder: str, what: str) -> None:
     """Fail if one of our own output folders is missing, or its job stopped while writing it."""
-    if not exists(spark, f"{folder}/{COMPLETE_MARKER}"):
+    if not is_complete(spark, folder):
         raise FileNotFoundError(f"{what} missing or incomplete at {folder}")
 
 
+def next_version(spark: SparkSession, table: str) -> str:
+    """A new folder for a table that is replaced by versions. It counts once it is complete."""
+    begun = matching_paths(spark, f"{table}/version-*")
+    number = int(begun[-1].rpartition("-")[2]) + 1 if begun else 1
+    return f"{table}/version-{number:09d}"
+
+
+def current_version(spark: SparkSession, table: str, what: str) -> str:
+    """A table's newest complete version, or its own folder if that is a complete plain table."""
+    for folder in reversed([table, *matching_paths(spark, f"{table}/version-*")]):
+        if is_complete(spark, folder):
+            return folder
+    raise FileNotFoundError(f"{what} missing or incomplete at {table}")
+
+
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder that holds the input, which replacing the folder would destroy."""
 
@@ -69,14 +92,15 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"The output folder {output_path} holds the input {input_path}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Replace a small text file in one step, so that a reader never sees half of it."""
+def write_pieces(spark: SparkSession, path: str, pieces: Iterable[bytes]) -> None:
+    """Replace a file in one step, so that a reader never sees half of it."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     file_system, target = hadoop_path(spark, path)
     draft = hadoop.Path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
     stream = file_system.create(draft)
     try:
-        stream.write(text.encode())
+        for piece in pieces:
+            stream.write(piece)
     finally:
         stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
@@ -85,21 +109,40 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, target, options)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small text file."""
+def read_pieces(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """The content of a file of any size, a megabyte at a time."""
     file_system, location = hadoop_path(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        while piece := stream.readNBytes(_PIECE_BYTES):
+            yield bytes(piece)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Replace a small text file."""
+    write_pieces(spark, path, [text.encode()])
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return b"".join(read_pieces(spark, path)).decode()
+
+
 def write_document(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
     """Replace a JSON document."""
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
 
+def write_document_ending_in(
+    spark: SparkSession, path: str, document: dict[str, Any], last_value: Iterable[bytes]
+) -> None:
+    """`write_document`, with its last value, None, filled from JSON text too large to hold."""
+    head, _, tail = json.dumps(document, indent=2, ensure_ascii=False).rpartition("null")
+    write_pieces(spark, path, chain([head.encode()], last_value, [f"{tail}\n".encode()]))
+
+
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A JSON document, or None if the file is absent or holds no JSON object."""
     if not exists(spark, path):
@@ -117,8 +160,11 @@ def read_document_table(spark: SparkSession, path: str, schema: str) -> DataFram
     return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
 
 
-def _replacing(frame: DataFrame) -> DataFrameWriter:
-    return frame.write.mode("overwrite").option(_MARK_COMPLETE, "true")
+def _replacing(frame: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+    writer = frame.write.mode("overwrite").option(_MARK_COMPLETE, "true")
+    if partition_by:
+        return writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
+    return writer
 
 
 def write_json(frame: DataFrame, path: str) -> None:
@@ -128,21 +174,20 @@ def write_json(frame: DataFrame, path: str) -> None:
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Replace a folder of CSV files, each with a header."""
-    writer = _replacing(frame).options(**CSV_DIALECT, lineSep="\n")
-    if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")
-    writer.csv(path)
+    _replacing(frame, partition_by).options(**CSV_DIALECT, lineSep="\n").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read what `write_csv` wrote. CSV cannot tell empty text from null: both come back null."""
-    reader = spark.read.schema(schema).options(**CSV_DIALECT, lineSep="\n")
-    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**CSV_DIALECT, lineSep="\n")
+    return reader.csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
-def write_parquet(frame: DataFrame, path: str, files: int = 0) -> None:
+def write_parquet(
+    frame: DataFrame, path: str, files: int = 0, partition_by: str | None = None
+) -> None:
     """Replace a Parquet folder; `files` above 0 sets the number of files.
 
     The rows are shuffled into those files, so the work before the write keeps its parallelism.
     """
-    _replacing(frame.repartition(files) if files > 0 else frame).parquet(path)
+    _replacing(frame.repartition(files) if files > 0 else frame, partition_by).parquet(path)

@@ -81,6 +81,10 @@ CLEANED_UPLOADS = (
     f"file_name string, upload_id bigint, {_LABELLED_REVIEW}, review_text_clean string"
 )
 PROCESSED_REVIEWS = f"row_no bigint, {_LABELLED_REVIEW}, review_text_processed string"
+TRAINING_SET = (
+    "row_no bigint, item_id string, user_id string, rating float, sentiment_label int,"
+    " review_text_processed string, data_split string"
+)
 BASIC_STATS = "metric string, value double"
 RECOMMENDATIONS = (
     f"{PUBLISHED_LISTS}, final_score double, collaborative_score double, sentiment_score double,"

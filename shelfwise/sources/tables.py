@@ -75,9 +75,36 @@ def _text_columns(
     ]
 
 
+def _first_lines(spark: SparkSession, path: str) -> set[str]:
+    """The different first lines of the files at a path, at most three, with any final CR."""
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    placed = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("n"))
+    firsts = placed.where(~lines.value.isin("", "\r")).groupBy("file_path").agg(F.min_by("value", "n"))
+    return {line for (line,) in firsts.drop("file_path").distinct().take(3)}
+
+
+def _without_final_cr(scan: DataFrame) -> DataFrame:
+    """Records that were split at LF without the CR before it, and without the empty ones."""
+    fields = [F.col(f"`{name}`") for name in scan.columns]
+    values = []
+    for place, field in enumerate(fields):
+        is_last = F.coalesce(*fields[place + 1 :], F.lit(None)).isNull()
+        trimmed = F.nullif(F.left(field, F.length(field) - 1), F.lit(""))
+        value = F.when(is_last & field.endswith("\r"), trimmed).otherwise(field)
+        values.append(value.alias(scan.columns[place].removesuffix("\r")))
+    return scan.where(F.concat_ws(",", *fields) != "\r").select(values)
+
+
 def _read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    # Without enforceSchema, a file with another column order fails instead of being misread.
-    return spark.read.options(**files.CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
+    """CSV files with one header and LF or CRLF line ends, their quoted text kept as it is.
+
+    Left to detect CRLF itself, Spark would also turn every quoted CRLF into LF.
+    """
+    headers = _first_lines(spark, path)
+    if len({header.removesuffix("\r") for header in headers}) > 1:
+        raise ValueError(f"The CSV files at {path} have different headers")
+    scan = spark.read.options(**files.CSV_DIALECT).csv(path, multiLine=True, lineSep="\n")
+    return _without_final_cr(scan) if any(line.endswith("\r") for line in headers) else scan
 
 
 def _number_in_file_order(scan: DataFrame, columns: list[Column]) -> DataFrame:
@@ -109,10 +136,10 @@ def read_cleaned_reviews(spark: SparkSession, path: str) -> DataFrame:
     """A stored table of cleaned reviews, in the form of `read_raw_reviews`, to validate again.
 
     review_text_clean is passed on if the table has it. Absent summaries and times become empty,
-    and a table without row_no is numbered in file order.
+    and a table without row_no is numbered in file order. A half-written table is refused.
     """
-    files.require(spark, path, "Cleaned review table (run the cleaning step first)")
-    scan = spark.read.parquet(path)
+    what = "Cleaned review table (run the cleaning step first)"
+    scan = spark.read.parquet(files.current_version(spark, path, what))
     required, optional = (
         {name: name for name in columns.values()}
         for columns in (schemas.REQUIRED_CSV_COLUMNS, schemas.OPTIONAL_CSV_COLUMNS)

@@ -3,9 +3,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwise.operators.uploads import parse_uploads
+from shelfwise.plans.history import new_id
 from shelfwise.sources import files, tables
 from shelfwise.sources.stores import AppendOnlyTable, UpsertTable
-from tests.support import assert_rows
+from tests.support import assert_rows, spoil_parquet_files
 
 PAIRS = "key bigint, amount bigint"
 
@@ -55,6 +57,23 @@ def test_raw_csv_files_are_read_by_header_and_numbered_in_order(spark, tmp_path)
     )
 
 
+def test_files_and_uploads_agree_on_crlf(spark, tmp_path):
+    header = "Title,User_id,review/score,review/text,review/summary"
+    records = ['B,u,5,"ab\r\nc",plain', 'B,u,4,x,"quoted\r\nend"', "", "B,u,3,text,", "B,short"]
+    texts = [end.join([header, *records, ""]) for end in ("\r\n", "\n")]
+    for name, text in zip("ab", texts):
+        (tmp_path / f"{name}.csv").write_bytes(text.encode())
+
+    from_files = tables.read_raw_reviews(spark, str(tmp_path / "*.csv")).drop("row_no")
+
+    uploaded = spark.createDataFrame([(text,) for text in texts], "csv_text string")
+    assert_rows(from_files, parse_uploads(uploaded, keep=()))
+    assert from_files.where(F.col("review_text") == "ab\r\nc").count() == 2
+    (tmp_path / "c.csv").write_text("User_id,Title,review/score,review/text,review/summary\n")
+    with pytest.raises(ValueError, match="different headers"):
+        tables.read_raw_reviews(spark, str(tmp_path / "*.csv"))
+
+
 def test_missing_or_foreign_inputs_fail_clearly(spark, tmp_path):
     (tmp_path / "other.csv").write_text("Title,Price\nB,9\n")
     spark.range(1).write.parquet(str(tmp_path / "other"))
@@ -108,16 +127,29 @@ def test_append_only_table_keeps_first_rows_and_ignores_unfinished_loads(spark,
     assert_rows(table.read(), [(-2, 20), (1, 10), (5, 50), (7, 70)])
 
 
-@pytest.mark.parametrize(("snapshot_every", "superseded"), [(1, 4), (3, 3)])
-def test_upsert_table_applies_each_load_once(spark, tmp_path, snapshot_every, superseded):
-    def add_up(rows):
-        return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
 
-    table = UpsertTable(spark, str(tmp_path), PAIRS, add_up, snapshot_every)
-    leave_unfinished_load(spark, tmp_path / "load-000000000003-snapshot")
+@pytest.mark.parametrize(("merge_every", "superseded"), [(2, 4), (3, 3), (16, 1)])
+def test_upsert_table_applies_each_load_once(spark, tmp_path, merge_every, superseded):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, add_up, merge_every)
+    leave_unfinished_load(spark, tmp_path / "load-000000000003-000000000001-9")
 
     for load_no in (0, 1, 1, 2, 3, 3, 4, 0):
         table.upsert(spark.createDataFrame([(0, 1), (load_no, 10)], PAIRS), load_no)
 
     assert_rows(table.read(), [(0, 15), (1, 10), (2, 10), (3, 10), (4, 10)])
     assert len(table.superseded_folders()) == superseded
+
+
+def test_a_load_does_not_open_the_loads_before_it(spark, tmp_path):
+    appended = AppendOnlyTable(spark, f"{tmp_path}/appended", PAIRS, key="key")
+    merged = UpsertTable(spark, f"{tmp_path}/merged", PAIRS, add_up)
+
+    for _ in range(2):
+        appended.append(spark.createDataFrame([(new_id(), 1) for _ in range(20)], PAIRS))
+        merged.upsert(spark.createDataFrame([(0, 1)], PAIRS))
+        spoil_parquet_files(tmp_path)
+
+    assert len(list(tmp_path.glob("*/load-*/_SUCCESS"))) == 4
