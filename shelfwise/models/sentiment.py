@@ -24,6 +24,7 @@ from shelfwise.operators.lexicon import Lexicon
 from shelfwise.settings import PRIMARY_FEATURES, FeatureProfile
 from shelfwise.sources import files
 from shelfwise.sources.tables import read_parquet
+from shelfwise.sources.word_rules import load_lexicon, save_lexicon
 
 TEXT = "review_text_processed"
 # Model names, in the order that settles ties.
@@ -59,14 +60,6 @@ class SentimentModel:
         features = self.vectorizer.transform(documents, TEXT)
         return self.classifier.score(features).drop(TEXT, "vector")
 
-    def answer(self, requests: DataFrame, lexicon: Lexicon, decimals: int | None = 4) -> DataFrame:
-        """Sentiment, confidence and probabilities for distinct (request_id, review_text) rows.
-
-        Texts are processed exactly like the training texts.
-        """
-        texts = lexicon.process(requests, key="request_id").select("request_id", TEXT)
-        return with_probabilities(self.score(texts), decimals)
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as two small Parquet tables."""
         parameters, vocabulary = self.classifier.to_table(spark), self.vectorizer.to_table(spark)
@@ -83,6 +76,32 @@ class SentimentModel:
         return cls(Vectorizer.from_table(vocabulary), LinearClassifier.from_table(parameters))
 
 
+@dataclass(frozen=True)
+class TextScorer:
+    """A model with the lexicon that made its training texts: all that scoring raw text needs."""
+
+    model: SentimentModel
+    lexicon: Lexicon
+
+    def answer(self, requests: DataFrame, decimals: int | None = 4) -> DataFrame:
+        """Sentiment, confidence and probabilities for distinct (request_id, review_text) rows."""
+        texts = self.lexicon.process(requests, key="request_id").select("request_id", TEXT)
+        return with_probabilities(self.model.score(texts), decimals)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store both in one folder."""
+        in_parallel(
+            spark,
+            partial(self.model.save, spark, path),
+            partial(save_lexicon, self.lexicon, f"{path}/word_rules"),
+        )
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> TextScorer:
+        """Load what `save` stored."""
+        return cls(SentimentModel.load(spark, path), load_lexicon(spark, f"{path}/word_rules"))
+
+
 def fit_models(
     train: DataFrame, names: Sequence[str] = BASELINES, profile: FeatureProfile = PRIMARY_FEATURES
 ) -> dict[str, SentimentModel]:

@@ -1,5 +1,7 @@
 """Stop-word removal and lemmatisation from word tables."""
 
+from __future__ import annotations
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from shelfwise.cluster import materialize
-from shelfwise.functions.text import UNICODE_SPACE, clean_full
+from shelfwise.functions.text import UNICODE_SPACE, clean_basic, clean_full
 
+WORD_RULES = "word string, replacement string"
 MAX_BROADCAST_WORDS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -56,7 +59,7 @@ def _rewrite_by_join(
 
 
 class Lexicon:
-    """Turns cleaned text into model input.
+    """Turns text into model input by a table of `word_rules`.
 
     Word tables of ordinary size are broadcast and applied to Arrow batches by hash lookup, without
     a shuffle (a Spark map column would be searched entry by entry). Larger ones are joined.
@@ -64,18 +67,18 @@ class Lexicon:
 
     def __init__(
         self,
-        stop_words: DataFrame,
-        lemma_forms: DataFrame,
+        rules: DataFrame,
+        decode_entities: bool = True,
         max_broadcast_words: int = MAX_BROADCAST_WORDS,
     ) -> None:
-        rules = word_rules(stop_words, lemma_forms)
+        self.rules, self.decode_entities = rules, decode_entities
+        self._lookup: Broadcast | None = None
         fetched = rules.limit(max_broadcast_words + 1).toArrow()
-        self._rules: Broadcast | DataFrame
         if fetched.num_rows <= max_broadcast_words and fetched.nbytes <= MAX_BROADCAST_BYTES:
             columns = {name: fetched[name].combine_chunks() for name in fetched.column_names}
-            self._rules = rules.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+            self._lookup = rules.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
         else:
-            self._rules = materialize(rules)
+            self.rules = materialize(rules)
 
     def process(
         self,
@@ -86,14 +89,14 @@ class Lexicon:
     ) -> DataFrame:
         """Add the column `name`: the words of `clean_text` without stop words, as lemmas.
 
-        `clean_text` defaults to the fully cleaned review_text, and `key` must identify a row.
+        `clean_text` defaults to the cleaned review_text, and `key` must identify a row.
         The result is never null: a missing text gives the empty string.
         """
         if clean_text is None:
-            clean_text = clean_full(F.col("review_text"))
-        if isinstance(self._rules, Broadcast):
-            return frame.withColumn(name, _rewrite_by_lookup(clean_text, self._rules))
-        return _rewrite_by_join(frame, key, clean_text, self._rules, name)
+            clean_text = (clean_full if self.decode_entities else clean_basic)(F.col("review_text"))
+        if self._lookup is not None:
+            return frame.withColumn(name, _rewrite_by_lookup(clean_text, self._lookup))
+        return _rewrite_by_join(frame, key, clean_text, self.rules, name)
 
     def differences(
         self, frame: DataFrame, key: str = "row_no", **clean_texts: Column

@@ -9,7 +9,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.lexicon import Lexicon
+from shelfwise.operators.lexicon import Lexicon, word_rules
 from shelfwise.settings import Settings
 from shelfwise.sources import schemas
 from shelfwise.sources.tables import (
@@ -26,6 +26,8 @@ LAYOUT = {
     "cleaned": "data/cleaned",
     "processed": "data/processed",
     "splits": "data/splits",
+    "training_set": "data/training_set",
+    "word_rules": "data/word_rules",
     "preprocess_metadata": "data/preprocess_metadata.json",
     "sentiment_models": "models/sentiment",
     "sentiment_metrics": "models/sentiment/metrics.json",
@@ -35,6 +37,7 @@ LAYOUT = {
     "content": "models/recommender/content",
     "recommendations": "models/recommender/lists",
     "registry": "models/registry",
+    "tracking": "models/tracking",
     "profile": "reports/profile",
     "sentiment_reports": "reports/sentiment",
     "recommender_metrics": "reports/recommender_metrics.json",
@@ -87,9 +90,9 @@ class Project:
             return read_cleaned_reviews(self.spark, self.path("cleaned"))
         return read_raw_reviews(self.spark, self.export_path())
 
-    def lexicon(self) -> Lexicon:
-        """The project's stop words and lemmas."""
-        return Lexicon(self._stop_words(), self._lemma_forms())
+    def lexicon(self, decode_entities: bool = True) -> Lexicon:
+        """The stop words and lemmas to preprocess with. Stored models bring their own."""
+        return Lexicon(word_rules(self._stop_words(), self._lemma_forms()), decode_entities)
 
     def _stop_words(self) -> DataFrame:
         if self.stop_words:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cluster import scratch_path, spread
 from shelfwise.operators import validation
-from shelfwise.operators.lexicon import Lexicon
+from shelfwise.operators.lexicon import Lexicon, word_rules
 from shelfwise.plans.project import Project
 from shelfwise.settings import RecommenderSettings, Settings
 from shelfwise.sources.tables import read_raw_reviews, read_table, table_path
@@ -29,7 +29,8 @@ def valid_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     """The folder's stop words and lemmas."""
-    return Lexicon(*(read_table(spark, data_dir, name) for name in ("stop_words", "lemma_forms")))
+    tables = (read_table(spark, data_dir, name) for name in ("stop_words", "lemma_forms"))
+    return Lexicon(word_rules(*tables))
 
 
 def processed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from shelfwise.operators.candidates import CandidatePools, candidate_pools
 from shelfwise.operators.splits import TEST, TRAIN, only
 from shelfwise.plans import recommender
 from shelfwise.plans.preprocessing import preprocess
+from shelfwise.plans.project import Project
 from shelfwise.queries import inputs
 from shelfwise.settings import RecommenderSettings
 
@@ -147,9 +148,18 @@ def popularity_baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame
     return ranking.ranking_metrics(lists, interactions.liked_items(test), train, _DEFAULTS.cutoffs)
 
 
-def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Process the reviews, build and store the hybrid recommender, and return its metrics."""
+def _trained_project(spark: SparkSession, data_dir: str) -> Project:
     project = inputs.project(spark, data_dir)
     preprocess(project)
     recommender.train_recommender(project)
-    return recommender.read_recommender_metrics(project)
+    return project
+
+
+def train_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process the reviews, build and store the hybrid recommender, and return its metrics."""
+    return recommender.read_recommender_metrics(_trained_project(spark, data_dir))
+
+
+def trained_list_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the recommender, then list the readers whom its stored lists can serve."""
+    return recommender.read_listed_readers(_trained_project(spark, data_dir))

@@ -23,7 +23,8 @@ def save_naive_bayes(spark: SparkSession, data_dir: str) -> str:
     """Fit naive Bayes on the train set, store it in scratch space and return its path."""
     train = only(split_texts(spark, data_dir), TRAIN)
     path = scratch_path(spark, "model")
-    models.fit_models(train, [models.NAIVE_BAYES])[models.NAIVE_BAYES].save(spark, path)
+    model = models.fit_models(train, [models.NAIVE_BAYES])[models.NAIVE_BAYES]
+    models.TextScorer(model, inputs.lexicon(spark, data_dir)).save(spark, path)
     return path
 
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cluster import scratch_path
-from shelfwise.queries import inputs
 from shelfwise.queries.sentiment import save_naive_bayes
 from shelfwise.sources.schemas import INPUT_TABLES
 from shelfwise.sources.tables import canonical_names, read_stream, table_path
@@ -43,6 +42,5 @@ def stream_sentiment_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a naive Bayes model, answer each arriving request once, and return the answers."""
     folder, model_path = scratch_path(spark, "stream"), save_naive_bayes(spark, data_dir)
     requests = _stream(spark, data_dir, "sentiment_requests")
-    lexicon = inputs.lexicon(spark, data_dir)
-    scoring.start_scoring(requests, lexicon, model_path, folder).awaitTermination()
+    scoring.start_scoring(requests, model_path, folder).awaitTermination()
     return scoring.read_answers(spark, folder)
