@@ -2,14 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+from typing import Any, NoReturn
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.common import let
 
 
-def parse_object(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object, else null.
+def _last_values(pairs: list[tuple[str, Any]]) -> dict[str, Any]:
+    """Of repeated keys the last, which also keeps its own place in the order."""
+    members = {}
+    for key, value in pairs:
+        members.pop(key, None)
+        members[key] = value
+    return members
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def load_object(text: str | None) -> dict[str, Any] | None:
+    """The text as a dictionary if it is exactly one well-formed JSON object, else None."""
+    try:
+        value = json.loads(text or "", object_pairs_hook=_last_values, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _without_repeated_keys(texts: pa.Array) -> pa.Array:
+    documents = map(load_object, texts.drop_null().to_pylist())
+    rewritten = pa.array([json.dumps(document) for document in documents], texts.type)
+    return pc.replace_with_mask(texts, texts.is_valid(), rewritten)
+
+
+def parse_objects(frame: DataFrame, *names: str) -> DataFrame:
+    """Turn the named texts into variants, or into null unless they are one well-formed object.
+
+    Of repeated keys the last wins. Spark refuses those, so what it refuses visits Python first.
+    """
+    rewrite = F.arrow_udf(_without_repeated_keys, "string")
+    refused = {name: F.when(F.try_parse_json(name).isNull(), F.col(name)) for name in names}
+    readable = frame.withColumns({name: F.coalesce(rewrite(refused[name]), name) for name in names})
+    return readable.withColumns({name: _parse_object(F.col(name)) for name in names})
+
+
+def _parse_object(text: Column) -> Column:
+    """Spark's own reading of exactly one JSON object.
 
     Spark stops reading after the first value and would accept '{} junk'. The text is therefore
     parsed as the first element of an array whose second element must be the text's own hash.
