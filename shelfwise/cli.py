@@ -15,20 +15,25 @@ from shelfwise.cluster import session_builder
 from shelfwise.operators.lookups import DEFAULT_TOP_N, recommend_for_user
 from shelfwise.operators.reports import registry_listing
 from shelfwise.operators.runs import MODES, WITHOUT_WORKER, mode_kpis, stage_timings
-from shelfwise.plans.history import model_registry
+from shelfwise.plans.audit import audit_project
+from shelfwise.plans.history import model_registry, track_models
 from shelfwise.plans.project import RAW, SOURCES, Project
-from shelfwise.plans.recommender import read_recommendations
+from shelfwise.plans.recommender import read_listed_readers, read_recommendations
 from shelfwise.plans.reporting import artifact_status
 from shelfwise.plans.sentiment import predict_sentiment
 from shelfwise.plans.steps import STEPS, run_step
-from shelfwise.plans.training import read_run_records
+from shelfwise.plans.training import read_comparison_entries, read_run_records
 from shelfwise.settings import Settings, with_overrides
 
 _LOOKUPS = {
     "status": "show which outputs exist and their sizes",
+    "audit": "check that the stored outputs are whole and agree with each other",
     "models": "list the model registry",
+    "track": "log the settings and metrics of newly registered models, and show all",
     "runs": "show the key figures of each mode's last successful run",
     "stages": "show where the time of those runs went",
+    "comparison": "show the deltas, warnings and errors of the stored comparison",
+    "readers": "list the readers who have a stored list",
     "predict": "score --text with the best stored sentiment model",
     "recommend": "show the stored list of --user",
 }
@@ -60,6 +65,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--text", help="review text, for predict")
     add("--user", help="reader id, for recommend")
     add("--top-n", type=int, default=DEFAULT_TOP_N, help="entries to show, for recommend")
+    add("--rows", type=int, default=20, help="rows of a table to print")
     return parser
 
 
@@ -71,16 +77,25 @@ def _settings(options: argparse.Namespace) -> Settings:
 
 
 def _run(project: Project, options: argparse.Namespace) -> Any:
+    registry = model_registry(project.spark, project.path("registry"))
     match options.step:
         case "status":
             return artifact_status(project)
+        case "audit":
+            return audit_project(project)
         case "models":
-            registry = model_registry(project.spark, project.path("registry"))
             return registry_listing(registry.read()).orderBy("trained_at", ascending=False)
+        case "track":
+            tracked = track_models(registry.read(), project.path("tracking"))
+            return tracked.orderBy(tracked.entry_id.desc(), "field_kind", "field_name")
         case "runs":
             return mode_kpis(read_run_records(project))
         case "stages":
             return stage_timings(read_run_records(project))
+        case "comparison":
+            return read_comparison_entries(project)
+        case "readers":
+            return read_listed_readers(project).orderBy("user_position")
         case "predict":
             return predict_sentiment(project, options.text)
         case "recommend":
@@ -113,6 +128,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     except (FileNotFoundError, PermissionError, ValueError) as error:
         parser.exit(1, f"shelfwise: {error}\n")
     if isinstance(result, DataFrame):
-        result.show(max(20, options.top_n), truncate=60)
+        result.show(max(options.rows, options.top_n), truncate=200)
     else:
         print(json.dumps(result, indent=2))

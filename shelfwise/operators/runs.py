@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.common import as_rows, record, total, zero_if_missing
-from shelfwise.ordering import first_per_group
+from shelfwise.functions.common import as_rows, is_finite, record, total, zero_if_missing
+from shelfwise.ordering import first_per_group, with_position
 
 WITHOUT_WORKER, WITH_WORKER = MODES = ("without_worker", "with_worker")
 SUCCESS, PARTIAL_SUCCESS, FAILED = "success", "partial_success", "failed"
@@ -62,7 +62,7 @@ def latest_successes(runs: DataFrame) -> DataFrame:
 def _figures() -> dict[str, Column]:
     figures = {
         "total_duration_sec": F.col("total_duration_sec"),
-        "peak_memory_mb": _peak_memory(_stages(F.col("stages"))),
+        "peak_memory_mb": F.array_max("stages.peak_memory_mb"),
     }
     figures |= {name: F.col(f"sentiment.{name}") for name in _SENTIMENT_FIGURES}
     figures |= {name: F.col(f"recommender.{name}") for name in _RECOMMENDER_FIGURES}
@@ -88,7 +88,7 @@ def mode_kpis(runs: DataFrame) -> DataFrame:
         return [zero_if_missing(run[name]).alias(name) for name in names]
 
     return (
-        _modes_side_by_side(runs)
+        _modes_side_by_side(runs.withColumn("stages", _stages(F.col("stages"))))
         .select("experiment_id", both_modes)
         .select(
             "experiment_id",
@@ -102,22 +102,70 @@ def mode_kpis(runs: DataFrame) -> DataFrame:
     )
 
 
-def mode_deltas(runs: DataFrame) -> DataFrame:
-    """Figure by figure, how with_worker differs from without_worker where both succeeded."""
+def _compared_metrics() -> list[str]:
+    return [name for name in _figures() if name != "validation_f1"]
+
+
+def _paired_figures(runs: DataFrame) -> DataFrame:
+    """Per metric of each experiment in which both modes succeeded, the figure of either mode."""
     compared = as_rows(
         record(metric=name, **{mode: F.col(f"{mode}.{name}") for mode in MODES})
-        for name in _figures()
-        if name != "validation_f1"
+        for name in _compared_metrics()
     )
-    both = _modes_side_by_side(runs).dropna(subset=list(MODES))
+    return _modes_side_by_side(runs).dropna(subset=list(MODES)).select("experiment_id", compared)
+
+
+def mode_deltas(runs: DataFrame) -> DataFrame:
+    """Figure by figure, how with_worker differs from without_worker where both succeeded."""
     delta = F.col(WITH_WORKER) - F.col(WITHOUT_WORKER)
     return (
-        both.select("experiment_id", compared)
+        _paired_figures(runs.withColumn("stages", _stages(F.col("stages"))))
         .fillna(0.0, list(MODES))
         .withColumns({"delta": delta, "delta_pct": F.try_divide(100 * delta, WITHOUT_WORKER)})
     )
 
 
+def mode_benchmark(runs: DataFrame) -> DataFrame:
+    """Per metric, how the modes differ over all experiments with a finite figure for both.
+
+    The exact median comes from a range-partitioned ranking, so no task holds a metric's deltas.
+    """
+    measured = F.filter("stages", lambda stage: is_finite(stage.peak_memory_mb))
+    base, other, delta, place = map(F.col, (*MODES, "delta", "place"))
+    pairs = _paired_figures(runs.withColumn("stages", measured))
+    deltas = pairs.where(is_finite(base) & is_finite(other)).withColumn("delta", other - base)
+    ranked = with_position(deltas, ["metric", "delta", "experiment_id"], "place")
+
+    totals = ranked.groupBy("metric").agg(
+        F.count("*").alias("experiments"),
+        *(F.avg(name).alias(f"mean_{name}") for name in (*MODES, "delta")),
+        F.stddev_samp(delta).alias("std_delta"),
+        F.count_if(delta < 0).alias("with_worker_lower"),
+        F.count_if(delta > 0).alias("with_worker_higher"),
+    )
+    middles = ranked.groupBy("metric").agg((F.min(place) + F.max(place)).alias("ends"))
+    medians = (
+        ranked.join(F.broadcast(middles), "metric")
+        .where(F.abs(2 * place - F.col("ends")) <= 1)
+        .groupBy("metric")
+        .agg(F.avg(delta).alias("median_delta"))
+    )
+    metrics = runs.sparkSession.range(1).select(F.explode(F.lit(_compared_metrics())))
+    rounded = (*(f"mean_{name}" for name in (*MODES, "delta")), "median_delta", "std_delta")
+    return (
+        metrics.toDF("metric")
+        .join(totals.join(medians, "metric"), "metric", "left")
+        .fillna(0, ["experiments", "with_worker_lower", "with_worker_higher"])
+        .select(
+            "metric",
+            "experiments",
+            *(F.round(name, 9).alias(name) for name in rounded),
+            "with_worker_lower",
+            "with_worker_higher",
+        )
+    )
+
+
 def comparison_status(runs: DataFrame) -> DataFrame:
     """Per experiment, whether both modes succeeded, one did while the other failed, or neither."""
     succeeded = total(F.bool_or(_is_success_in(mode)).cast("int") for mode in MODES)

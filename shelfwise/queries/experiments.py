@@ -44,6 +44,13 @@ def compare_training_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.read_comparison(project)
 
 
+def run_report_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train in both modes and show the final report that each run's summary has kept."""
+    project = inputs.project(spark, data_dir)
+    training.compare_modes(project, allow_training=True)
+    return training.read_report_snapshots(project)
+
+
 def final_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one report per past experiment and return the key figures of each."""
     names = ("report_files", "training_runs", "model_registry")
@@ -59,6 +66,12 @@ def append_model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.registry_listing(registry.read())
 
 
+def track_model_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log every registered model's settings and metrics to a tracking table and return it."""
+    entries = read_table(spark, data_dir, "model_registry")
+    return history.track_models(entries, scratch_path(spark, "tracking"))
+
+
 def latest_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all runs into a table of the last success per experiment and mode, and list it."""
     table = history.latest_run_table(spark, scratch_path(spark, "runs"))
@@ -93,6 +106,11 @@ def mode_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.mode_deltas(_runs(spark, data_dir))
 
 
+def mode_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Over all experiments, how much and how consistently the two modes differ in each figure."""
+    return runs.mode_benchmark(_runs(spark, data_dir))
+
+
 def comparison_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each experiment's comparison of the modes succeeded fully, partly or not at all."""
     return runs.comparison_status(_runs(spark, data_dir))

@@ -124,6 +124,33 @@ GROUP BY experiment_id, metric
 HAVING count(*) = 2
 """
 
+MODE_BENCHMARK = f"""
+WITH figures AS (
+    UNPIVOT (
+        SELECT experiment_id, training_mode, total_duration_sec,
+               list_max([s.peak_memory_mb FOR s IN stages IF isfinite(s.peak_memory_mb)])
+                   AS peak_memory_mb,
+               sentiment.test_f1, sentiment.test_accuracy, unnest(recommender)
+        FROM ({_LATEST_SUCCESSES}))
+    ON COLUMNS(* EXCLUDE (experiment_id, training_mode)) INTO NAME metric VALUE figure),
+pairs AS (
+    SELECT metric, max(figure) FILTER (training_mode = 'without_worker') AS base,
+           max(figure) FILTER (training_mode = 'with_worker') AS other, other - base AS delta
+    FROM figures
+    WHERE isfinite(figure)
+    GROUP BY experiment_id, metric
+    HAVING count(*) = 2)
+SELECT metric, count(delta) AS experiments, round(avg(base), 9) AS mean_without_worker,
+       round(avg(other), 9) AS mean_with_worker, round(avg(delta), 9) AS mean_delta,
+       round(median(delta), 9) AS median_delta, round(stddev_samp(delta), 9) AS std_delta,
+       count(*) FILTER (delta < 0) AS with_worker_lower,
+       count(*) FILTER (delta > 0) AS with_worker_higher
+FROM unnest(['total_duration_sec', 'peak_memory_mb', 'test_f1', 'test_accuracy', 'rmse', 'mae',
+             'precision_at_5', 'recall_at_5', 'ndcg_at_10']) AS names(metric)
+LEFT JOIN pairs USING (metric)
+GROUP BY metric
+"""
+
 STAGE_TIMINGS = f"""
 SELECT experiment_id, training_mode,
        CAST(row_number() OVER (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.cluster import in_parallel, materialize
 from shelfwise.models.content import fit_item_vectors
-from shelfwise.operators import content, lookups, ranking
+from shelfwise.operators import content, exposure, lookups, ranking
 from shelfwise.operators.interactions import liked_items
 from shelfwise.queries import inputs
 from shelfwise.queries.recommender import item_documents
@@ -21,7 +21,8 @@ def _lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(inputs.valid(spark, data_dir).select("user_id", "item_id", "rating"))
+    columns = ("user_id", "item_id", "rating", "sentiment_label")
+    return materialize(inputs.valid(spark, data_dir).select(*columns))
 
 
 def _item_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +65,8 @@ def ranking_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean precision, recall and NDCG of the lists, and the share of books that they cover."""
     ratings = _ratings(spark, data_dir)
     return ranking.ranking_metrics(_lists(spark, data_dir), liked_items(ratings), ratings, _CUTOFFS)
+
+
+def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, how often the lists recommend it and how many of those readers liked it."""
+    return exposure.book_exposure(_lists(spark, data_dir), _ratings(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from shelfwise.queries.recommender_sql import (
     ITEM_CONTENT_VECTORS,
+    ITEM_POPULARITY,
     mean_metrics_of,
     user_metrics_of,
     with_content_scores,
@@ -48,3 +49,16 @@ GROUP BY user_id, k, item_count
 USER_RANKING_METRICS = user_metrics_of(_ENTRIES, _LIKED_ITEMS)
 
 RANKING_METRICS = mean_metrics_of(_ENTRIES, _LIKED_ITEMS, VALID_REVIEWS)
+
+BOOK_EXPOSURE = f"""
+WITH listed AS (
+    SELECT item_id, count(*) AS readers, avg(best_rank) AS mean_rank, count(is_liked) AS liked
+    FROM (SELECT user_id, item_id, min(list_rank) AS best_rank
+          FROM published_lists WHERE list_rank BETWEEN 1 AND 10 GROUP BY ALL)
+    LEFT JOIN (SELECT *, true AS is_liked FROM ({_LIKED_ITEMS})) USING (user_id, item_id)
+    GROUP BY item_id)
+SELECT item_id, coalesce(review_count, 0) AS review_count, popularity_rank,
+       coalesce(readers, 0) AS listed_readers, mean_rank, coalesce(liked, 0) AS liked_readers,
+       coalesce(readers / sum(readers) OVER (), 0) AS exposure_share
+FROM ({ITEM_POPULARITY}) FULL JOIN listed USING (item_id)
+"""

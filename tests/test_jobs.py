@@ -1,5 +1,6 @@
 import json
 import random
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,13 +10,15 @@ import pytest
 from shelfwise import cli
 from shelfwise.models.ratings import FactorModel
 from shelfwise.operators import content, interactions, ranking
-from shelfwise.plans import preprocessing, recommender, reporting, sentiment, training
+from shelfwise.plans import audit, preprocessing, recommender, reporting, sentiment, training
 from shelfwise.plans.cleaning import clean_reviews
 from shelfwise.plans.project import Project
 from shelfwise.plans.steps import TRAINING_STEPS, run_step
 from shelfwise.settings import CleaningSettings, RecommenderSettings, Settings
 from shelfwise.sources import files, schemas
-from tests.support import assert_rows
+from shelfwise.sources.tables import read_stream
+from shelfwise.streaming import scoring
+from tests.support import assert_rows, scratch_tables, spoil_parquet_files
 
 VALID_ROWS = 400
 # Awkward text, made up to test the CSV outputs.
@@ -53,11 +56,21 @@ def project(spark, export, tmp_path):
 def trained(spark, export, tmp_path_factory):
     """A project after a run in both modes; the stored models are those of 'with_worker'."""
     settings = Settings(recommender=RecommenderSettings(min_interactions=0))
-    project = Project(spark, str(tmp_path_factory.mktemp("output")), export, settings=settings)
+    words = tmp_path_factory.mktemp("words")
+    spark.createDataFrame([("the",), ("plot",)], schemas.STOP_WORDS).write.parquet(f"{words}/stop")
+    spark.createDataFrame([("dreary", "dull")], schemas.LEMMA_FORMS).write.parquet(f"{words}/lemma")
+    paths = str(tmp_path_factory.mktemp("output")), export, f"{words}/stop", f"{words}/lemma"
+    project, before = Project(spark, *paths, settings), scratch_tables(spark)
     run_step(project, "compare_training_modes", allow_training=True)
+    assert scratch_tables(spark) == before, "Finished jobs must leave no scratch table"
     return project
 
 
+@pytest.fixture
+def trained_copy(trained, tmp_path):
+    return replace(trained, output=str(shutil.copytree(trained.output, tmp_path / "copy")))
+
+
 def test_cleaning_replaces_its_table_and_reports_on_request(spark, export, tmp_path, caplog):
     caplog.set_level("INFO", "shelfwise")
     assert clean_reviews(spark, export, str(tmp_path)).count() == VALID_ROWS
@@ -215,6 +228,9 @@ def test_command_line_serves_stored_models(trained, capsys):
     for step, text in shown_twice.items():
         cli.main([step, "--output", trained.output])
         assert capsys.readouterr().out.count(text) == 2
+    for step, text in (("comparison", "ndcg_at_10"), ("readers", "u0|"), ("track", "pool_size")):
+        cli.main([step, "--output", trained.output, "--rows", "99"])
+        assert text in capsys.readouterr().out
     with pytest.raises(SystemExit):
         cli.main(["train", "--output", trained.output])
     assert "--allow-training" in capsys.readouterr().err
@@ -247,3 +263,121 @@ def test_comparison_fails_as_a_whole_without_input(project):
 
     assert (report["status"], len(report["errors"])) == ("failed", 2)
     assert not Path(project.path("latest_runs")).exists()
+
+
+def test_training_reads_one_split_of_parquet_without_raw_text(trained):
+    train = preprocessing.read_training_set(trained, "train")
+    exported = preprocessing.read_splits(trained, "train")
+    plan = train._jdf.queryExecution().executedPlan().toString()
+
+    assert "review_text" not in train.columns
+    assert "FileScan parquet" in plan and "PartitionFilters: []" not in plan
+    assert_rows(train, exported[train.columns])
+
+
+def test_stored_models_bring_their_own_word_rules(spark, trained, tmp_path, capsys):
+    # Entities stay undecoded, as in the training texts of the mode that ran last.
+    rows = [(1, None, "The dreary plot &amp;"), (2, None, "dull amp"), (3, None, "dull")]
+    requests = spark.createDataFrame(rows, schemas.SENTIMENT_REQUESTS)
+    requests.write.parquet(f"{tmp_path}/inbox")
+    no_word_tables = Project(spark, trained.output)
+
+    raw, processed, other = sorted(sentiment.score_requests(no_word_tables, requests).collect())
+    cli.main(["predict", "--output", trained.output, "--text", rows[0][2]])
+    arriving = read_stream(spark, f"{tmp_path}/inbox", schemas.SENTIMENT_REQUESTS)
+    model_path = trained.path("sentiment_models", raw.model_used)
+    scoring.start_scoring(arriving, model_path, f"{tmp_path}/job").awaitTermination()
+
+    streamed = scoring.read_answers(spark, f"{tmp_path}/job").where("request_id = 1").first()
+    assert raw[1:] == processed[1:] != other[1:]
+    assert json.loads(capsys.readouterr().out)["p_negative"] == raw.p_negative
+    assert round(streamed.p_negative, 4) == raw.p_negative
+
+
+def test_each_run_summary_keeps_its_own_final_report(trained_copy):
+    reporting.compile_final_report(trained_copy)
+
+    snapshots = training.read_report_snapshots(trained_copy).orderBy("registry_entries").collect()
+
+    assert [snapshot[:4] for snapshot in snapshots] == [
+        ("without_worker", "local_dataset", 5, False),
+        ("with_worker", "spark_hdfs", 10, False),
+    ]
+    for snapshot in snapshots:
+        run = training.read_latest_run(trained_copy, snapshot.training_mode).first()
+        assert snapshot[6:] == (run.best_model, run.validation_f1, run.rmse, run.ndcg_at_10)
+        assert 0 < snapshot.nb_validation_f1 <= run.validation_f1
+
+
+def test_a_half_written_cleaned_table_is_refused(project):
+    training.run_cleaning(project)
+    (marker,) = Path(project.path("cleaned")).glob("*/_SUCCESS")
+    marker.unlink()
+
+    report = training.compare_modes(replace(project, reviews="absent"), allow_training=True)
+
+    assert report["status"] == "failed"
+    assert "missing or incomplete" in report["errors"]["with_worker"]["error"]
+
+
+def test_cleaning_that_fails_while_writing_leaves_the_table_for_the_retry(trained_copy, tmp_path):
+    spoil_parquet_files(shutil.copytree(trained_copy.reviews, tmp_path / "export"))
+    project = replace(trained_copy, reviews=str(tmp_path / "export"))
+    summary = Path(project.path("latest_runs", "without_worker.json"))
+    summary_before = summary.read_text()
+
+    report = training.compare_modes(project, allow_training=True)
+
+    assert report["runs"]["with_worker"]["rows_processed"] == VALID_ROWS
+    assert summary.read_text() == summary_before
+    shown = sorted(training.read_comparison_entries(project).collect())
+    assert [row[:7] for row in shown] == [
+        ("error", "without_worker", "partial_success", None, None, None, None),
+        ("warning", "with_worker", "partial_success", None, None, None, None),
+    ]
+    assert all(str(tmp_path / "export") in row.message for row in shown)
+
+
+def test_views_show_what_a_project_has_stored(project, trained, caplog):
+    deltas = {row.entry_name: row for row in training.read_comparison_entries(trained).collect()}
+    lists = recommender.read_recommendations(trained).toPandas().user_id.value_counts().sort_index()
+
+    run = training.read_latest_run(trained, "with_worker").first()
+    assert len(deltas) == 9 and deltas["mae"].with_worker == run.mae
+    assert deltas["peak_memory_mb"][2:] == ("success", 0, 0, 0, None, None)
+    readers = [(user, place, size) for place, (user, size) in enumerate(lists.items(), start=1)]
+    assert_rows(recommender.read_listed_readers(trained), readers)
+    assert training.read_comparison_entries(project).isEmpty()
+    assert recommender.read_listed_readers(project).isEmpty()
+    assert "No comparison is stored" in caplog.text
+
+
+def test_the_audit_counts_faults_and_is_stopped_by_none(spark, trained_copy):
+    def audited(examined):
+        return {name: tuple(tally) for name, *tally in audit.audit_project(examined).collect()}
+
+    lists = recommender.read_recommendations(trained_copy).toPandas()
+    readers = lists.user_id.nunique()
+    intact = {"outputs": (11, 0), "reviews": (VALID_ROWS, 0), "counts": (4, 0)}
+    assert audited(trained_copy) == intact | {"lists": (readers, 0)}
+
+    # Damage made up for the test: a gap, a repeated book, a seen book, a lost column, cut-off JSON.
+    seen = interactions.split_interactions(preprocessing.read_training_set(trained_copy))
+    seen = seen.where("user_id = 'u3' AND data_split = 'train'").first()
+    lists.loc[(lists.user_id == "u1") & (lists.list_rank == 10), "list_rank"] = 11
+    lists.loc[lists.user_id == "u2", "item_id"] = "same"
+    lists.loc[(lists.user_id == "u3") & (lists.list_rank == 1), "item_id"] = seen.item_id
+    files.write_csv(spark.createDataFrame(lists), trained_copy.path("recommendations"))
+    train = preprocessing.read_splits(trained_copy, "train").drop("summary")
+    files.write_csv(train, preprocessing.split_path(trained_copy, "validation"))
+    files.write_text(spark, trained_copy.path("final_report"), '{"compiled_at_utc": ')
+
+    test_rows = preprocessing.read_splits(trained_copy, "test").count()
+    assert audited(trained_copy) == {
+        "outputs": (11, 2),
+        "reviews": (VALID_ROWS, VALID_ROWS - test_rows),
+        "counts": (4, 1),
+        "lists": (readers, 3),
+    }
+    nothing = replace(trained_copy, output=f"{trained_copy.output}/absent")
+    assert list(audited(nothing).values()) == [(11, 11), (0, 0), (4, 4), (0, 0)]

@@ -2,10 +2,13 @@ import json
 from datetime import datetime
 from itertools import permutations
 
+import pytest
+
 from shelfwise.operators import reports, runs
-from shelfwise.plans.history import latest_run_table
-from shelfwise.plans.reporting import write_experiment_reports
-from shelfwise.sources import schemas
+from shelfwise.plans.history import latest_run_table, model_registry, track_models
+from shelfwise.plans.project import Project
+from shelfwise.plans.reporting import compile_final_report, write_experiment_reports
+from shelfwise.sources import files, schemas
 from tests.support import assert_rows
 
 NAN = float("nan")
@@ -125,6 +128,78 @@ def test_experiment_reports_hold_every_part_that_exists(spark, tmp_path):
     assert first["sentiment_baseline"] is None and first["compiled_at_utc"]
     assert [entry["entry_id"] for entry in first["model_registry"]] == [1]
 
-    records, overflow = reports.experiment_reports(documents, attempts, registry, 1)
-    assert_rows(records.where("model_registry IS NOT NULL").select("experiment_id"), [(1,)])
-    assert_rows(overflow.select("entry_id"), [(2,), (3,)])
+
+@pytest.mark.parametrize("size", [5, 10_001])
+def test_final_reports_list_every_registry_entry(spark, tmp_path, size):
+    entries = [(n, 1, *[None] * 6, '{"f1": 0.5}', None) for n in reversed(range(size))]
+    registry = spark.createDataFrame(entries, schemas.MODEL_REGISTRY)
+    project = Project(spark, str(tmp_path))
+    model_registry(spark, project.path("registry")).append(registry)
+
+    write_experiment_reports(files_of(spark, "any"), runs_of(spark), registry, str(tmp_path))
+    compile_final_report(project)
+
+    record = json.loads("".join(part.read_text() for part in tmp_path.glob("experiments/*.json")))
+    models = files.read_document(spark, project.path("final_report"))["model_registry"]["models"]
+    assert [entry["entry_id"] for entry in record["model_registry"]] == list(range(size))
+    assert [entry["entry_id"] for entry in models] == list(range(size))
+    assert (models[-1]["metrics"], models[-1]["hyperparameters"]) == ({"f1": 0.5}, None)
+
+
+def test_the_last_of_repeated_keys_and_the_plainest_cutoff_win(spark):
+    document = '{"x": 1, "x": 2, "ndcg_at_k": {"05": 1, "5": 2, "+5": 3, "5": 4, "007": 7}}'
+
+    table = reports.recommender_metric_table(files_of(spark, "recommender", (1, document)))
+
+    assert_rows(table["k", "value"], [(5, 4.0), (7, 7.0)])
+
+
+def test_transformer_rows_and_the_errors_of_failed_modes(spark):
+    document = '{"model_name": "m", "device": 3, "test": {"accuracy": 0.5, "f1_weighted": 1}}'
+    documents = files_of(spark, "sentiment_transformer", (1, document), (2, "[]"))
+    failures = [(*run(n, 1, WITH, "error")[:-1], f"error {n}") for n in (1, 2, 2)]
+    attempts = runs_of(spark, *failures, run(3, 1, WITHOUT, "error"), run(4, 1, WITHOUT))
+
+    assert_rows(reports.transformer_metric_table(documents), [(1, "m", None, 0, 0, 0.5, 1, 0, 0)])
+    assert_rows(runs.failed_mode_errors(attempts), [(1, WITH, 2, 2, "error 2")])
+
+
+def test_the_benchmark_leaves_out_figures_that_are_not_finite(spark):
+    seconds = [(10.0, 7.0), (0.0, 1.0), (5.0, 5.0), (1.0, 11.0), (NAN, 1.0), (1.0, float("inf"))]
+    stages = [("a", 1.0, 4.0), ("b", 1.0, float("inf")), None]
+    attempts = [
+        run(2 * n + side, n, mode, seconds=pair[side], stages=stages if n == 0 else None)
+        for n, pair in enumerate(seconds)
+        for side, mode in enumerate((WITHOUT, WITH))
+    ]
+
+    figures = {row[0]: row[1:] for row in runs.mode_benchmark(runs_of(spark, *attempts)).collect()}
+
+    assert len(figures) == 9
+    assert figures["total_duration_sec"] == (4, 4, 6, 2, 0.5, round((94 / 3) ** 0.5, 9), 1, 2)
+    assert figures["peak_memory_mb"] == (1, 4, 4, 0, 0, None, 0, 0)
+    assert figures["rmse"] == (0, None, None, None, None, None, 0, 0)
+
+
+def test_tracking_flattens_documents_and_logs_each_entry_once(spark, tmp_path):
+    metrics = '{"a_b": 1, "a": {"b": 2, "c": [3], "d": true}, "ndcg_at_k": {"5": 0.5}, "A": "7"}'
+    settings = '{"name": "é", "range": [1, 2], "none": 1, "none": null, "deep": {"b": 1, "a": 2}}'
+    # The second entry's documents are corrupt on purpose.
+    texts = [(1, metrics, settings), (1, metrics, settings), (2, '{"a": NaN}', "[1]")]
+    rows = [(entry_id, 9, "m", *[None] * 5, *documents) for entry_id, *documents in texts]
+    registry = spark.createDataFrame(rows, schemas.MODEL_REGISTRY)
+
+    for _ in range(2):
+        tracked = track_models(registry, str(tmp_path))
+
+    assert_rows(
+        tracked.drop("entry_id", "experiment_id", "model_name"),
+        [
+            ("metric", "a_b", 2.0, None),
+            ("metric", "ndcg_at_5", 0.5, None),
+            ("param", "name", None, "é"),
+            ("param", "range", None, "[1,2]"),
+            ("param", "none", None, "null"),
+            ("param", "deep", None, '{"b":1,"a":2}'),
+        ],
+    )
