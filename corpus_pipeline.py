@@ -9,16 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import release
-from shelfwise.llm import line_templates, mixing, quality, simhash
+from shelfwise.cluster import release, scratch_scope
+from shelfwise.llm import line_templates, mixing, quality, queries, simhash
 from shelfwise.llm.frames import store
-from shelfwise.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, read_table, tokenizer_file
 from shelfwise.llm.sentence_pieces import SentencePieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the rules or the isolation forest reject, null texts among them."""
-    return quality.drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
+    return quality.drop_low_quality(docs, queries.read_table(spark, sf_dir, "labels"))
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,13 +39,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn."""
-    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, SOURCE_WEIGHTS))
+    plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS))
     return mixing.apply_mix(docs, plan)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each row's SentencePiece `ids`, `n_tokens`, and whether the ids decode to the text."""
-    encoded = SentencePieces(spark, tokenizer_file(PIECE_MODEL)).round_trip(docs)
+    encoded = SentencePieces(spark, queries.tokenizer_file(queries.PIECE_MODEL)).round_trip(docs)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     added = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}
     return encoded.withColumns(added).drop("decoded")
@@ -63,9 +62,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet and read by the next."""
-    docs = read_table(spark, sf_dir)
+    docs = queries.read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        result = store(stage(spark, docs, sf_dir))
+        with scratch_scope() as keep:
+            result = keep(store(stage(spark, docs, sf_dir)))
         release(docs)
         docs = result
     return docs

@@ -106,7 +106,7 @@ def _repeats_system(history: Column) -> Column:
 
 
 def _cost(history: Column, end: Column) -> Column:
-    """The tokens of a window over the turns from `history` up to `end`, its begin marker included."""
+    """The tokens of a window over the turns from `history` up to `end`, with its begin marker."""
     sums, system = F.col("sums"), F.col("system")
     retained = F.when(_repeats_system(history), sums[system + 1] - sums[system]).otherwise(0)
     return 1 + retained + sums[end] - sums[history]

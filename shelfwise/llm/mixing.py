@@ -87,7 +87,7 @@ def _fly_blocks(level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
 def _by_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
     """A join in which the null source is a source like any other."""
     other = right.withColumnRenamed("source", "same_source")
-    return left.join(other, F.col("source").eqNullSafe(F.col("same_source")), how).drop("same_source")
+    return left.join(other, F.expr("source <=> same_source"), how).drop("same_source")
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -156,12 +156,10 @@ def plan_mix(
     sizes = units.groupBy("source").agg(
         F.sum(F.col("rows") * F.col("size")).alias("source_size"), F.count("*").alias("undecided")
     )
-    positive = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
-    sources = store(
-        _by_source(sizes, positive, "left").withColumns(
-            {"weight": F.zeroifnull("weight").cast("double"), "source_no": F.monotonically_increasing_id()}
-        )
-    )
+    weight = F.sum("weight").cast("double").alias("weight")
+    positive = weights.where("weight > 0").groupBy("source").agg(weight)
+    weighted = _by_source(sizes, positive, "left").withColumn("weight", F.zeroifnull("weight"))
+    sources = store(weighted.withColumn("source_no", F.monotonically_increasing_id()))
     flying = _by_source(units, _with_targets(sources, share, max_copies)).withColumns(
         {
             "copies": ratio_or_zero(F.col("target"), F.col("source_size")),

@@ -40,9 +40,8 @@ class Phrases(NamedTuple):
 def _padded_rows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """One row of `width` bytes from each start."""
     low = starts.min()
-    return sliding_window_view(np.pad(data[low : starts.max() + width], (0, width)), width)[
-        starts - low
-    ]
+    padded = np.pad(data[low : starts.max() + width], (0, width))
+    return sliding_window_view(padded, width)[starts - low]
 
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:

@@ -137,7 +137,9 @@ def _mistakes(quality: np.ndarray, steps: np.ndarray, rows: np.ndarray | int = 1
     return bad_kept + good_kept[-1] - good_kept
 
 
-def _grow_forest(rows: np.ndarray, quality: np.ndarray, settings: QualitySettings) -> IsolationForest:
+def _grow_forest(
+    rows: np.ndarray, quality: np.ndarray, settings: QualitySettings
+) -> IsolationForest:
     """A forest without the features whose extremes the labels show to be harmless."""
 
     def grown(used: np.ndarray) -> tuple[float, IsolationForest, np.ndarray]:

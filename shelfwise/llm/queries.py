@@ -14,10 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import scratch_path
-from shelfwise.llm import arrays, line_templates, mixing, quality, repeated_spans, simhash, token_store
+from shelfwise.cluster import scratch_path, spread
+from shelfwise.llm import arrays, line_templates, mixing, quality, simhash, token_store
 from shelfwise.llm.frames import KEY
 from shelfwise.llm.partial_matching import PartialMatchModel
+from shelfwise.llm.repeated_spans import remove_repeats
 from shelfwise.llm.sentence_pieces import SentencePieces
 from shelfwise.llm.word_model import WordModel
 
@@ -32,6 +33,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents for work on their texts, spread over the cores if they have too few splits."""
+    return spread(read_table(spark, data_dir), "doc_id")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
@@ -42,7 +48,7 @@ def sentence_piece_round_trip(
 ) -> DataFrame:
     """Per document its number of SentencePiece ids, their digest, and that of the decoded text."""
     pieces = SentencePieces(spark, tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return pieces.round_trip(read_table(spark, data_dir)).select(
+    return pieces.round_trip(read_documents(spark, data_dir)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
@@ -53,7 +59,7 @@ def sentence_piece_round_trip(
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document what goes when every repeat of 100 bytes is cut, and a digest of the rest."""
     n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return repeated_spans.remove_repeats(read_table(spark, data_dir)).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -81,7 +87,7 @@ def orc_token_store(
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its SimHash in hex, and the least id it reaches in steps of at most 3 bits."""
-    groups = simhash.near_duplicate_groups(read_table(spark, data_dir))
+    groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
@@ -94,7 +100,7 @@ def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partial_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all documents by PPM and by word frequencies, both learned from six in seven."""
-    docs = read_table(spark, data_dir)
+    docs = read_documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     words = WordModel.fit(docs.where(~held_out))
     base = words.score(docs).withColumnRenamed("score", "base_score")
@@ -115,7 +121,7 @@ def partial_match_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document its rule statistics, and whether the rules and the isolation forest keep it."""
-    statistics = quality.rule_statistics(read_table(spark, data_dir))
+    statistics = quality.rule_statistics(read_documents(spark, data_dir))
     model = quality.QualityModel.fit(statistics, read_table(spark, data_dir, "labels"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return model.judge(statistics).select("doc_id", *shown, "base_failed", "kept", "anomaly")

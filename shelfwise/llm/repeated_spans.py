@@ -124,10 +124,10 @@ def _earliest(entries: DataFrame, *equal_in: str) -> DataFrame:
 
 def _first_single_windows(entries: DataFrame, min_bytes: int) -> DataFrame:
     """For triggers with too many distinct entries for one task: group them by whole windows."""
-    text = F.concat("phrase", "following")
-    shifted = entries.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length(text) - min_bytes)))
-    windows = shifted.withColumns(
-        {"start": F.col("start") + F.col("shift"), "window": F.substring(text, F.col("shift") + 1, min_bytes)}
+    text, shift = F.concat("phrase", "following"), F.col("shift")
+    shifts = F.sequence(F.lit(0), F.length(text) - min_bytes)
+    windows = entries.withColumn("shift", F.explode(shifts)).withColumns(
+        {"start": F.col("start") + shift, "window": F.substring(text, shift + 1, min_bytes)}
     )
     return _earliest(windows, "window").select(*_PLACE, F.lit(1).alias("windows"))
 
@@ -174,7 +174,7 @@ def _cut(texts: pa.Array, mark_lists: pa.Array, min_bytes: int) -> pa.Array:
     runs = arrays.run_offsets(rows, gaps)
     rows, starts, ends = rows[runs[:-1]], starts[runs[:-1]], ends[runs[1:] - 1]
     span_offsets = np.searchsorted(rows, np.arange(len(offsets)))
-    spans = pc.make_struct(starts - offsets[rows], ends - offsets[rows], field_names=["start", "end"])
+    spans = pc.make_struct(*([starts, ends] - offsets[rows]), field_names=["start", "end"])
 
     cuts = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     kept = data[np.repeat(np.arange(len(cuts) - 1) % 2 == 0, np.diff(cuts))]

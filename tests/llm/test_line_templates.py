@@ -54,8 +54,8 @@ def test_random_lines_are_cleaned_as_by_plain_counting(spark):
     draw, settings = random.Random(1), TemplateSettings(min_texts=4, leading_tokens=1)
 
     def line():
-        words = draw.choices(["a", "b", "c", "d", "x1", "\t"], [9, 4, 1, 1, 1, 1], k=draw.randrange(8))
-        return " ".join(words)
+        words, weights = ["a", "b", "c", "d", "x1", "\t"], [9, 4, 1, 1, 1, 1]
+        return " ".join(draw.choices(words, weights, k=draw.randrange(8)))
 
     texts = ["\n".join(line() for _ in range(5)) for _ in range(200)]
 

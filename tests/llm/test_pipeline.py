@@ -86,5 +86,5 @@ def test_the_decisions_of_every_stage_reach_the_output(spark, tmp_path):
     library = SentencePieceProcessor(model_file=tokenizer_path(queries.PIECE_MODEL))
     for row in output:
         assert row.text == (bodies[row.doc_id] if row.doc_id else texts[0])
-        assert (row.ids, row.n_chars, row.lossless) == (library.encode(row.text), len(row.text), True)
+        assert (row.ids, row.n_chars) == (library.encode(row.text), len(row.text)) and row.lossless
     assert Counter(row.source for row in output) == {"a": 10, "b": 20, "c": 30}
