@@ -78,9 +78,10 @@ def _text_columns(
 def _first_lines(spark: SparkSession, path: str) -> set[str]:
     """The different first lines of the files at a path, at most three, with any final CR."""
     lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    placed = lines.select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("n"))
-    firsts = placed.where(~lines.value.isin("", "\r")).groupBy("file_path").agg(F.min_by("value", "n"))
-    return {line for (line,) in firsts.drop("file_path").distinct().take(3)}
+    places = {"file": F.col("_metadata.file_path"), "place": F.monotonically_increasing_id()}
+    filled = lines.where(~lines.value.isin("", "\r")).withColumns(places)
+    firsts = filled.groupBy("file").agg(F.min_by("value", "place"))
+    return {line for (line,) in firsts.drop("file").distinct().take(3)}
 
 
 def _without_final_cr(scan: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ REVIEWS = [
     (5, "C", "bob", "1", "dog &amp; red", "Headline", "5"),
     (6, "C", None, "2", "no reader", "Headline", "6"),
 ]
+LISTS = [("ann", 1, "A"), ("ann", 4, "A"), ("cy", 2, "A"), ("cy", 3, "Z"), ("cy", 11, "B")]
 TABLES = {
     "book_reviews": REVIEWS,
     "stop_words": [("the",)],
     "lemma_forms": [("cats", "cat")],
     "book_catalog": [("A", None, None, "['Pets']", 1.0), ("C", None, None, "['Pets', 'Sad']", 1.0)],
-    "published_lists": [("ann", 1, "A"), ("ann", 4, "A"), ("cy", 2, "A"), ("cy", 3, "Z"), ("cy", 11, "B")],
+    "published_lists": LISTS,
 }
 
 
