@@ -1,7 +1,8 @@
 """From raw documents to a weighted mix of token ids, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of input tables. All but the
-last return the columns of their input.
+last return the columns of their input, whatever their names. Texts are processed whole, a null
+text counts as empty, a null id or source is a value like any other, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from shelfwise.llm.sentence_pieces import SentencePieces
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the rules or the isolation forest reject, null texts among them."""
+    """Drop the documents that the rules or the isolation forest reject.
+
+    Null and empty texts have too few words and go. Repeated rows get the same verdict.
+    """
     return quality.drop_low_quality(docs, queries.read_table(spark, sf_dir, "labels"))
 
 
@@ -24,7 +28,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Remove recurring line templates, and the documents that consisted of nothing else.
 
     Each template stays in its first text, so a large group of near copies does not erase itself.
-    `n_chars`, if present, is recounted.
+    Equal texts and repeated rows get equal results. `n_chars`, if present, is recounted.
     """
     cleaned = line_templates.drop_recurring_lines(docs, keep_first=True, keep_emptied=False)
     if "n_chars" in docs.columns:
@@ -33,18 +37,24 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each SimHash group."""
+    """Keep the document with the least id of each SimHash group, and of repeated rows one."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn."""
+    """Take each document up to three times, so that the sources weigh 1, 2 and 3 in turn.
+
+    Copies keep their `doc_id`. Repeated rows are each taken equally often.
+    """
     plan = mixing.plan_mix(docs, mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS))
     return mixing.apply_mix(docs, plan)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each row's SentencePiece `ids`, `n_tokens`, and whether the ids decode to the text."""
+    """Add each row's SentencePiece `ids`, `n_tokens`, and whether the ids decode to the text.
+
+    These replace columns of the same names, and every input row gives one row.
+    """
     encoded = SentencePieces(spark, queries.tokenizer_file(queries.PIECE_MODEL)).round_trip(docs)
     lossless = F.col("decoded") == F.coalesce("text", F.lit(""))
     added = {"n_tokens": F.size("ids").cast("long"), "lossless": lossless}

@@ -29,7 +29,7 @@ def text_key(column: str = "text") -> Column:
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the `KEY` and the text of each row."""
-    return docs.select("doc_id", text_key(), whole_text())
+    return docs.select(F.col("doc_id").cast("long"), text_key(), whole_text())
 
 
 def unused_name(frame: DataFrame, stem: str) -> str:
