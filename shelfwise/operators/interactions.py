@@ -29,7 +29,7 @@ _ENDS = ("user_node", "item_node")
 # A pass of the core filter watches the ids with at most this many rows to spare. The first pass
 # removes most rows. Later ones watch few ids, which makes each step along a chain cheap.
 _FIRST_WATCHED_SLACK, _LATER_WATCHED_SLACK = 12, 2
-_LINKS_PER_TASK = (500_000, 2_000_000)
+_LINKS_PER_TASK = (250_000, 1_000_000)
 _BYTES_PER_NODE = 48
 _MAX_BROADCAST_BYTES = 32 << 20
 
