@@ -5,7 +5,8 @@ context: the conversation's first system turn and a few turns of history. Then c
 turns as fit. The loss covers only new assistant turns, so no answer is learned twice.
 
 Turns are packed per stretch of turn numbers, and a stretch gets copies of the context before it.
-A conversation of any length is thus spread over many tasks, and its text is shuffled once.
+A conversation of any length is thus spread over many tasks, and its text is shuffled once. Turns
+should be numbered consecutively: across a wide gap no turn is lost, but windows end early.
 """
 
 from __future__ import annotations
