@@ -92,7 +92,7 @@ def _stretches(turns: DataFrame) -> DataFrame:
     """Per stretch its `turns` in order, their prefix `sums` of tokens, and the `system` index."""
     in_order = Window.partitionBy(*_STRETCH).orderBy(F.asc_nulls_last("turn"), "role", "text")
     running = F.sum("tokens").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    gathered = F.array_sort(F.collect_list(F.struct("running", "role", "text", "is_new")))
+    gathered = F.sort_array(F.collect_list(F.struct("running", "role", "text", "is_new")))
     grouped = turns.withColumn("running", running).groupBy(*_STRETCH).agg(gathered.alias("turns"))
     return grouped.where(F.array_contains("turns.is_new", True)).withColumns(
         {

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import release
+from shelfwise.cluster import scratch_scope
 from shelfwise.functions.common import let
 from shelfwise.llm.frames import KEY, WORD, join_results, keyed_texts, store, unused_name
 
@@ -61,16 +61,19 @@ def _recurring(lines: DataFrame, group: str, settings: TemplateSettings) -> Data
 
 
 def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The stored masked lines of all leaves with enough texts to hold a recurring template."""
+    """The masked lines of all leaves with enough texts to hold a recurring template.
+
+    Leaves are counted without their lines' text, which is fetched only for the busy ones.
+    """
     lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = lines.withColumn("line", _spaced(F.col("line")))
-    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
+    tokens = 1 + F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
     leading = _masked(F.substring_index("line", " ", settings.leading_tokens))
-    leaf = F.when(F.col("line") != "", F.xxhash64(spaces + 1, leading)).alias("leaf")
+    leaf = F.when(F.col("line") != "", F.xxhash64(tokens, leading)).alias("leaf")
     routed = store(lines.select(*KEY, "line_no", leaf))
 
     busy = store(_recurring(routed.dropna(subset="leaf"), "leaf", settings).select("leaf"))
-    wanted = store(
+    wanted = (
         routed.join(busy, "leaf", "left_semi")
         .groupBy(*KEY)
         .agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted"))
@@ -82,26 +85,18 @@ def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataF
     requested = join_results(texts, wanted, "inner")
     fetched = requested.select(*KEY, F.inline(let(F.split("text", "\n"), picked)))
     masked = fetched.withColumn("line", _masked(_spaced(F.col("line"))))
-    candidates = store(masked.withColumn("line_key", F.xxhash64("line")))
-    for table in (routed, busy, wanted):
-        release(table)
-    return candidates
+    return masked.withColumn("line_key", F.xxhash64("line"))
 
 
 def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The stored `template` of every distinct `line_key`."""
-    per_text = lines.select("line_key", "text_key").distinct()
-    distinct = store(
-        lines.select("leaf", "line_key", "line")
-        .distinct()
-        .join(per_text.groupBy("line_key").agg(F.count("*").alias("texts")), "line_key")
-    )
-    tokens = distinct.select(
-        "line_key", "texts", "leaf", F.posexplode(F.split("line", " ")).alias("position", "token")
-    ).select("line_key", "texts", "position", F.xxhash64("leaf", "position", "token").alias("slot"))
-    support = store(tokens.groupBy("slot").agg(F.sum("texts").alias("support")))
-    in_order = F.array_sort(F.collect_list(F.struct("position", "support"))).support
-    supported = tokens.join(support, "slot").groupBy("line_key").agg(in_order.alias("supports"))
+    """The `template` of every distinct `line_key`."""
+    texts = F.count_distinct("text_key").alias("texts")
+    distinct = store(lines.groupBy("leaf", "line_key", "line").agg(texts))
+    tokens = distinct.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
+    slots = tokens.withColumn("slot", F.xxhash64("leaf", "position", "token"))
+    support = store(slots.groupBy("slot").agg(F.sum("texts").alias("support")))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "support"))).support
+    supported = slots.join(support, "slot").groupBy("line_key").agg(in_order.alias("supports"))
 
     # The support that the line's best-supported `similarity` share of tokens all reach.
     fixed = F.ceil(F.round(F.size("supports") * settings.similarity, 9)).cast("int")
@@ -111,31 +106,24 @@ def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
         return F.zip_with(
             F.split("line", " "),
             "supports",
-            lambda token, texts: F.when(2 * texts > least, token).otherwise(WILDCARD),
+            lambda token, own: F.when(2 * own > least, token).otherwise(WILDCARD),
         )
 
     template = F.array_join(let(backbone, generalised), " ").alias("template")
-    templates = store(distinct.join(supported, "line_key").select("line_key", template))
-    release(distinct)
-    release(support)
-    return templates
+    return distinct.join(supported, "line_key").select("line_key", template)
 
 
 def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
-    """A stored row per line of a recurring template: `KEY`, `line_no` from 0, and `is_first`.
+    """A row per line of a recurring template: `KEY`, `line_no` from 0, and `is_first`.
 
     `is_first` marks the lines in the text of the template's least document id.
     """
-    lines = _lines_of_busy_leaves(keyed_texts(docs), settings)
-    templates = _templates(lines, settings)
-    keyed = templates.select("line_key", F.xxhash64("template").alias("template_key"))
-    parsed = store(lines.join(keyed, "line_key").select(*KEY, "line_no", "template_key"))
-    recurring = store(_recurring(parsed, "template_key", settings))
+    lines = store(_lines_of_busy_leaves(keyed_texts(docs), settings))
+    hashed = store(_templates(lines, settings).withColumn("template", F.xxhash64("template")))
+    parsed = store(lines.join(hashed, "line_key").select(*KEY, "line_no", "template"))
+    recurring = store(_recurring(parsed, "template", settings))
     is_first = (F.col("text_key") == F.col("first")).alias("is_first")
-    found = store(parsed.join(recurring, "template_key").select(*KEY, "line_no", is_first))
-    for table in (lines, templates, parsed, recurring):
-        release(table)
-    return found
+    return parsed.join(recurring, "template").select(*KEY, "line_no", is_first)
 
 
 def drop_recurring_lines(
@@ -153,11 +141,11 @@ def drop_recurring_lines(
     Equal texts count once and get equal results, so copies of a document do not erase each other.
     Lines end at a line feed. Blank lines stay, and a null text stays null.
     """
-    lines = recurring_lines(docs, settings)
-    doomed = lines.where(~F.col("is_first")) if keep_first else lines
     name = unused_name(docs, "dropped_lines")
-    dropped = store(doomed.groupBy(*KEY).agg(F.collect_set("line_no").alias(name)))
-    release(lines)
+    with scratch_scope() as keep:
+        lines = recurring_lines(docs, settings)
+        doomed = lines.where(~F.col("is_first")) if keep_first else lines
+        dropped = keep(store(doomed.groupBy(*KEY).agg(F.collect_set("line_no").alias(name))))
 
     def remaining(all_lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), name)

@@ -199,7 +199,7 @@ class QualityModel:
         release(labelled)
         return cls(settings, forest, threshold)
 
-    def judge(self, statistics: DataFrame) -> DataFrame:
+    def verdicts(self, statistics: DataFrame) -> DataFrame:
         """Add `base_failed` (breaks a fixed rule), `anomaly` and `kept` to `rule_statistics`."""
         scored = statistics.withColumns(
             {"base_failed": _breaks_rules(self.settings), "anomaly": _anomaly(self.forest)}
@@ -212,7 +212,7 @@ def drop_low_quality(
 ) -> DataFrame:
     """The rows that a model fitted on these documents and labels keeps, with all their columns."""
     statistics = rule_statistics(docs)
-    judged = QualityModel.fit(statistics, labels, settings).judge(statistics)
-    rejected = store(judged.where(~F.col("kept")).select(*KEY).distinct())
+    verdicts = QualityModel.fit(statistics, labels, settings).verdicts(statistics)
+    rejected = store(verdicts.where(~F.col("kept")).select(*KEY).distinct())
     release(statistics)
     return join_results(docs, rejected, "left_anti")

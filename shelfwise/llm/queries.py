@@ -124,7 +124,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     statistics = quality.rule_statistics(read_documents(spark, data_dir))
     model = quality.QualityModel.fit(statistics, read_table(spark, data_dir, "labels"))
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return model.judge(statistics).select("doc_id", *shown, "base_failed", "kept", "anomaly")
+    return model.verdicts(statistics).select("doc_id", *shown, "base_failed", "kept", "anomaly")
 
 
 def balanced_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,6 @@ def test_without_both_labels_only_the_fixed_rules_reject(spark):
 
     assert model.threshold == math.inf
     assert_rows(
-        model.judge(statistics).select("doc_id", "base_failed", "kept"),
+        model.verdicts(statistics).select("doc_id", "base_failed", "kept"),
         [(0, False, True), (1, True, False), (2, False, True), (3, True, False)],
     )
