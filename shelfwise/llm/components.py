@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import release
+from shelfwise.cluster import release, scratch_scope
 from shelfwise.llm.arrays import mix
 from shelfwise.llm.frames import store, store_counted
 
@@ -43,40 +44,40 @@ def _local_labels(seed: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch({"node": ends[first], "label": names[roots]})
 
 
+def _contractions(links: DataFrame) -> Iterator[DataFrame]:
+    """Per pass, the stored `label` into which each `node` merges. Labels are the next nodes."""
+    for seed in count():
+        proposals = links.mapInArrow(partial(_local_labels, seed), "node long, label long")
+        labels = store(proposals.groupBy("node").agg(F.min("label").alias("label")))
+        yield labels
+        renamed = links.join(labels.toDF("left", "a"), "left")
+        renamed = renamed.join(labels.toDF("right", "b"), "right")
+        between = renamed.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
+        links, remaining = store_counted(between.toDF("left", "right").distinct())
+        if not remaining:
+            return
+
+
 def connected_components(links: DataFrame) -> DataFrame:
-    """`node` and an opaque `component` value for every node of the links, as a stored table.
+    """A stored table of `node` and an opaque `component` value for every node of stored links.
 
     Each pass gives the nodes random names, merges every node into the least name around it, and
     goes on with the links between different names. A constant share of the nodes disappears per
     pass, so the passes grow with the logarithm of the largest component. Hubs are pre-aggregated,
     and their joins are against stored tables, which adaptive execution can split.
     """
-    links, remaining = store_counted(links)
-    passes = []
-    while remaining or not passes:
-        proposals = links.mapInArrow(partial(_local_labels, len(passes)), "node long, label long")
-        labels = store(proposals.groupBy("node").agg(F.min("label").alias("label")))
-        passes.append(labels)
-        renamed = links.join(labels.toDF("left", "a"), "left")
-        renamed = renamed.join(labels.toDF("right", "b"), "right")
-        between = renamed.where("a != b").select(F.least("a", "b"), F.greatest("a", "b"))
-        contracted, remaining = store_counted(between.toDF("left", "right").distinct())
-        release(links)
-        links = contracted
-
-    # Names are unique only within a pass, so a component is its last name with that pass's number.
-    followed = passes[0].withColumn("depth", F.lit(0))
-    for depth, labels in enumerate(passes[1:]):
-        step = labels.toDF("label", "next").withColumn("depth", F.lit(depth))
-        followed = followed.join(step, ["label", "depth"], "left").select(
-            "node",
-            F.coalesce("next", "label").alias("label"),
-            (F.col("depth") + F.col("next").isNotNull().cast("int")).alias("depth"),
-        )
-    components = store(followed.select("node", F.struct("depth", "label").alias("component")))
-    for table in (links, *passes):
-        release(table)
-    return components
+    with scratch_scope() as keep:
+        first, *later = _contractions(links)
+        # Names are unique only within a pass, so a component is its last name and that pass.
+        followed = first.withColumn("depth", F.lit(0))
+        for depth, labels in enumerate(later):
+            step = labels.toDF("label", "next").withColumn("depth", F.lit(depth))
+            followed = followed.join(step, ["label", "depth"], "left").select(
+                "node",
+                F.coalesce("next", "label").alias("label"),
+                (F.col("depth") + F.col("next").isNotNull().cast("int")).alias("depth"),
+            )
+        return keep(store(followed.select("node", F.struct("depth", "label").alias("component"))))
 
 
 def with_first_of_group(members: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -84,10 +85,10 @@ def with_first_of_group(members: DataFrame, node: str, links: DataFrame) -> Data
 
     Rows with the same node are always in one group. Null ids count as the largest.
     """
-    components = connected_components(links).toDF(node, "component")
+    components = connected_components(links)
     unlinked = F.struct(F.lit(-1).alias("depth"), F.col(node).alias("label"))
-    group = F.coalesce("component", unlinked)
-    grouped = store(members.join(components, node, "left").withColumn("component", group))
+    joined = members.join(components.toDF(node, "component"), node, "left")
+    grouped = store(joined.withColumn("component", F.coalesce("component", unlinked)))
     release(components)
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
     firsts = store(grouped.groupBy("component").agg(F.min(order).alias("first")))

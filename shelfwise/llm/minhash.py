@@ -203,7 +203,7 @@ def near_duplicate_classes(
     )
 
     def verified(tiles: DataFrame) -> DataFrame:
-        filled = store(tiles).join(candidates, "text_key")
+        filled = tiles.join(candidates, "text_key")
         in_tiles = filled.repartition("tile").sortWithinPartitions("tile")
         return store(in_tiles.mapInArrow(partial(_verify_tiles, family, threshold), LINKS))
 
