@@ -26,6 +26,9 @@ from shelfwise.ordering import with_position
 
 _CONSTRAINTS = 2
 _TOLERANCE = 1e-9
+# A landing may miss its source's target by this share. Only a source of few documents needs more
+# than one attempt for that.
+_ACCEPTED_MISS, _MAX_ATTEMPTS = 0.005, 64
 
 
 def _null_directions(constraints: np.ndarray) -> np.ndarray:
@@ -67,19 +70,34 @@ def land(chances: np.ndarray, constraints: np.ndarray) -> np.ndarray:
     return landed
 
 
+def fly_and_land(
+    chances: np.ndarray, constraints: np.ndarray, random: np.random.Generator, accepted_miss: float
+) -> np.ndarray:
+    """The first draw that misses by at most so many words, or else the nearest of all attempts."""
+
+    def miss(draw: np.ndarray) -> float:
+        return abs((draw - chances) @ constraints[:, 1])
+
+    draws = [land(fly(chances, constraints, random), constraints)]
+    while miss(draws[-1]) > accepted_miss and len(draws) < _MAX_ATTEMPTS:
+        draws.append(land(fly(chances, constraints, random), constraints))
+    return min(draws, key=miss)
+
+
 def _fly_blocks(level: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in arrays.group_chunks(batches, ["source_no", "block"], 8_192):
-        rows, size, due, draw, blocks = (
-            chunk[name].to_numpy() for name in ("rows", "size", "copies", "draw", "blocks")
-        )
+        names = ("rows", "size", "copies", "draw", "blocks", "target")
+        rows, size, due, draw, blocks, target = (chunk[name].to_numpy() for name in names)
         constraints = np.column_stack([rows, rows * size]).astype(float)
         certain, chances = np.divmod(due, 1)
         ends = arrays.run_offsets(chunk["source_no"].to_numpy(), chunk["block"].to_numpy())
         for block in (slice(*pair) for pair in pairwise(ends)):
             random = np.random.default_rng([level, int(draw[block.start]) % 2**64])
-            chances[block] = fly(chances[block], constraints[block], random)
-            if blocks[block.start] == 1:
-                chances[block] = land(chances[block], constraints[block])
+            units = chances[block], constraints[block], random
+            if blocks[block.start] > 1:
+                chances[block] = fly(*units)
+            else:
+                chances[block] = fly_and_land(*units, _ACCEPTED_MISS * target[block.start])
         at = chunk.schema.get_field_index("copies")
         yield chunk.set_column(at, "copies", pa.array(certain + chances))
 

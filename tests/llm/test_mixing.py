@@ -30,6 +30,17 @@ def test_the_landing_comes_nearest_in_words():
     assert mixing.land(np.array([0.3, 0.4, 1.0]), constraints).tolist() == [0, 1, 1]
 
 
+def test_a_source_of_few_documents_is_flown_again_until_it_lands_near():
+    draw = np.random.default_rng(3)
+    constraints = np.column_stack([np.ones(25), draw.lognormal(5.5, 1, 25).round()])
+    chances = np.full(25, 0.4)
+
+    for _ in range(20):
+        landed = mixing.fly_and_land(chances, constraints, draw, accepted_miss=30)
+        rows_off, words_off = abs((landed - chances) @ constraints)
+        assert set(landed) == {0, 1} and rows_off < 2 and words_off <= 30
+
+
 def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = spark.createDataFrame([(s,) for s in ("b", None, "é", "B", "a", "a")], "source string")
 
