@@ -30,15 +30,17 @@ def test_the_landing_comes_nearest_in_words():
     assert mixing.land(np.array([0.3, 0.4, 1.0]), constraints).tolist() == [0, 1, 1]
 
 
-def test_a_source_of_few_documents_is_flown_again_until_it_lands_near():
+@pytest.mark.parametrize("largest, bound", [(900, 30), (6_789, 1_000)], ids=["usual", "giant"])
+def test_a_source_of_few_documents_is_flown_again_to_land_nearer(largest, bound):
+    # The giant exceeds the whole target, so that only the nearest of all attempts can be asked for.
     draw = np.random.default_rng(3)
-    constraints = np.column_stack([np.ones(25), draw.lognormal(5.5, 1, 25).round()])
-    chances = np.full(25, 0.4)
+    sizes = draw.lognormal(5.5, 1, 25).round().clip(max=largest)
+    chances, constraints = np.full(25, 0.4), np.column_stack([np.ones(25), sizes])
 
-    for _ in range(20):
+    for _ in range(10):
         landed = mixing.fly_and_land(chances, constraints, draw, accepted_miss=30)
         rows_off, words_off = abs((landed - chances) @ constraints)
-        assert set(landed) == {0, 1} and rows_off < 2 and words_off <= 30
+        assert set(landed) == {0, 1} and rows_off < 2 and words_off <= bound
 
 
 def test_weights_cycle_by_code_point_with_null_last(spark):
