@@ -91,26 +91,30 @@ def _into_buckets(prints: DataFrame, rings: list[int], max_distance: int) -> Dat
     return placed.select("ring", "start", shared.alias("shared"), free.alias("free"), "fingerprint")
 
 
+def _chain_masks(ring: np.ndarray, start: np.ndarray, count: int) -> np.ndarray:
+    """For each chain length from 1 and each row, the bits of so many segments from its start."""
+    kinds = arrays.run_offsets(ring, start)
+    masks = [np.roll(_segments(ring[row], count), -start[row]).cumsum() for row in kinds[:-1]]
+    return np.repeat(np.array(masks, np.int64), np.diff(kinds), axis=0).T
+
+
 def _link_buckets(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links that connect the same fingerprints as all close pairs of the buckets would."""
     count = max_distance + 1
     for chunk in arrays.group_chunks(batches, _BUCKET, 8_192):
         ring, start, shared = (chunk[name].to_numpy() for name in _BUCKET)
-        prints = chunk["fingerprint"].to_numpy()
-        kinds = arrays.run_offsets(ring, start)
-        masks = [np.roll(_segments(ring[i], count), -start[i]).cumsum() for i in kinds[:-1]]
-        chains = np.repeat(np.array(masks, np.int64), np.diff(kinds), axis=0).T
-
+        prints, chains = chunk["fingerprint"].to_numpy(), _chain_masks(ring, start, count)
         buckets = arrays.run_offsets(ring, start, shared)
         bucket_end = np.repeat(buckets[1:], np.diff(buckets))
         rows, roots = np.arange(len(prints)), np.arange(len(prints))
+        # Each step pairs every row with the one `gap` places on, in all buckets at once.
         for gap in range(1, np.diff(buckets).max()):
             alive = rows = rows[rows + gap < bucket_end[rows]]
             differing = prints[alive] ^ prints[alive + gap]
             for length in range(2, count):
                 used = np.bitwise_count((differing & chains[length - 1][alive]).view(np.uint64))
-                viable = used <= length * max_distance // count
-                alive, differing = alive[viable], differing[viable]
+                within_budget = used <= length * max_distance // count
+                alive, differing = alive[within_budget], differing[within_budget]
             close = alive[np.bitwise_count(differing.view(np.uint64)) <= max_distance]
             merge_roots(roots, close, close + gap)
         yield spanning_links(prints, roots)
@@ -173,10 +177,10 @@ def drop_near_duplicates(
     grouped = _grouped(docs, shingle_words, max_distance)
     is_first = F.struct(*KEY) == F.struct("first.doc_id", "first.text_key")
     firsts = store(grouped.where(is_first).groupBy(*KEY).count())
-    single, repeated = (
-        join_results(docs, firsts.where(condition).select(*KEY), "left_semi")
-        for condition in ("count = 1", "count > 1")
-    )
-    if firsts.where("count > 1").isEmpty():
-        return single
-    return single.unionByName(repeated.dropDuplicates(["doc_id", "text"]))
+    kept = join_results(docs, firsts.where("count = 1").select(*KEY), "left_semi")
+    repeated = firsts.where("count > 1").select(*KEY)
+    if repeated.isEmpty():
+        return kept
+    # Only wholly repeated rows need the further shuffle that picks one of them.
+    picked = join_results(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.unionByName(picked)
