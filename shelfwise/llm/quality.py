@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import string
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,10 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.cluster import release
-from shelfwise.functions.common import ratio_or_zero
+from shelfwise.cluster import release, scratch_scope
 from shelfwise.llm import arrays
-from shelfwise.llm.frames import KEY, join_results, keyed_texts, store
+from shelfwise.llm.frames import KEY, keyed_texts, store, whole_text
 from shelfwise.llm.isolation_forest import IsolationForest
 from shelfwise.ordering import top_rows
 
@@ -108,25 +108,28 @@ def rule_statistics(docs: DataFrame) -> DataFrame:
     return store(with_struct.select(*KEY, "statistics.*"))
 
 
-def _features() -> Column:
-    return F.array(*(ratio_or_zero(F.col(part), F.col(whole)) for part, whole in _SHARES))
+def _features(statistics: Mapping[str, np.ndarray]) -> np.ndarray:
+    shares = (statistics[part] / np.maximum(statistics[whole], 1) for part, whole in _SHARES)
+    return np.column_stack(list(shares))
 
 
-def _matrix(feature_lists: pa.Array) -> np.ndarray:
-    return feature_lists.flatten().to_numpy().reshape(-1, len(_SHARES))
+def _by_name(statistics: pa.StructArray) -> dict[str, np.ndarray]:
+    return {name: statistics.field(name).to_numpy() for name in STATISTICS}
 
 
-def _breaks_rules(settings: QualitySettings) -> Column:
-    repetitive = 100 * F.col("n_repeat_words") > settings.max_repeated_percent * F.col("n_words")
-    return (F.col("n_words") < settings.min_words) | repetitive
+def _breaks_rules[Values: (Column, np.ndarray)](
+    statistics: Mapping[str, Values] | DataFrame, settings: QualitySettings
+) -> Values:
+    words, repeated = statistics["n_words"], statistics["n_repeat_words"]
+    return (words < settings.min_words) | (100 * repeated > settings.max_repeated_percent * words)
 
 
 def _anomaly(forest: IsolationForest) -> Column:
     @F.arrow_udf("double")
-    def anomaly(features: pa.Array) -> pa.Array:
-        return pa.array(forest.score(_matrix(features)))
+    def anomaly(statistics: pa.Array) -> pa.Array:
+        return pa.array(forest.score(_features(_by_name(statistics))))
 
-    return anomaly(_features())
+    return anomaly(F.struct(*STATISTICS))
 
 
 def _mistakes(quality: np.ndarray, steps: np.ndarray, rows: np.ndarray | int = 1) -> np.ndarray:
@@ -189,30 +192,40 @@ class QualityModel:
         with both labels is bad. Unless both labels occur, only the fixed rules reject.
         """
         usable = labels.where(F.col("quality").isin(0, 1))
-        verdicts = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
-        labelled = store(statistics.where(~_breaks_rules(settings)).join(verdicts, "doc_id"))
-        drawn = labelled.withColumns({"draw": F.xxhash64(*KEY), "features": _features()})
-        sample = top_rows(drawn, ["draw"], settings.max_fit_rows).toArrow().sort_by("draw")
-        rows = _matrix(sample["features"].combine_chunks())
-        forest = _grow_forest(rows, sample["quality"].to_numpy(), settings)
+        known = usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
+        obeying = statistics.where(~_breaks_rules(statistics, settings))
+        labelled = store(obeying.join(known, "doc_id").withColumn("draw", F.xxhash64(*KEY)))
+        drawn = top_rows(labelled, ["draw"], settings.max_fit_rows).toArrow().sort_by("draw")
+        sample = {name: drawn[name].to_numpy() for name in (*STATISTICS, "quality")}
+        forest = _grow_forest(_features(sample), sample["quality"], settings)
         threshold = _calibrate(labelled, forest)
         release(labelled)
         return cls(settings, forest, threshold)
 
     def verdicts(self, statistics: DataFrame) -> DataFrame:
         """Add `base_failed` (breaks a fixed rule), `anomaly` and `kept` to `rule_statistics`."""
-        scored = statistics.withColumns(
-            {"base_failed": _breaks_rules(self.settings), "anomaly": _anomaly(self.forest)}
-        )
+        failed, anomaly = _breaks_rules(statistics, self.settings), _anomaly(self.forest)
+        scored = statistics.withColumns({"base_failed": failed, "anomaly": anomaly})
         return scored.withColumn("kept", ~scored.base_failed & (scored.anomaly <= self.threshold))
 
+    def filter(self, docs: DataFrame) -> DataFrame:
+        """The kept rows of any documents, with all their columns. Nothing is shuffled."""
+        settings, forest, threshold = self.settings, self.forest, self.threshold
+
+        def keeps(texts: pa.Array) -> pa.Array:
+            statistics = _by_name(arrays.map_chunks(_measure, texts, arrays.MEGABYTE))
+            is_ordinary = forest.score(_features(statistics)) <= threshold
+            return pa.array(is_ordinary & ~_breaks_rules(statistics, settings))
+
+        return docs.where(F.arrow_udf(keeps, "boolean")(whole_text()))
+
 
 def drop_low_quality(
     docs: DataFrame, labels: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> DataFrame:
-    """The rows that a model fitted on these documents and labels keeps, with all their columns."""
-    statistics = rule_statistics(docs)
-    verdicts = QualityModel.fit(statistics, labels, settings).verdicts(statistics)
-    rejected = store(verdicts.where(~F.col("kept")).select(*KEY).distinct())
-    release(statistics)
-    return join_results(docs, rejected, "left_anti")
+    """The rows that a model fitted on these documents and labels keeps.
+
+    The texts are measured a second time, since joining the verdicts would shuffle the corpus.
+    """
+    with scratch_scope():
+        return QualityModel.fit(rule_statistics(docs), labels, settings).filter(docs)

@@ -59,9 +59,13 @@ def test_unlabelled_junk_goes_and_clean_documents_stay(spark):
     bad = set(range(0, 900, 11))
     texts = [spoilers[n % 3](text) if n in bad else text for n, text in enumerate(texts)]
     labels = spark.createDataFrame([(n, int(n not in bad)) for n in range(400)], LABELS)
+    docs = documents(spark, texts)
 
-    kept = {row.doc_id for row in drop_low_quality(documents(spark, texts), labels).collect()}
+    kept = {row.doc_id for row in drop_low_quality(docs, labels).collect()}
 
+    statistics = rule_statistics(docs)
+    verdicts = QualityModel.fit(statistics, labels).verdicts(statistics).collect()
+    assert kept == {row.doc_id for row in verdicts if row.kept}
     assert not kept & bad
     assert len(kept) >= 0.99 * (900 - len(bad))
 
