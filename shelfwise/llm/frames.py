@@ -40,12 +40,21 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def hashed(results: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with the corpus, but is small beside the other.
+
+    It is never broadcast, and the other side streams past its hash table instead of being sorted.
+    """
+    return results.hint("shuffle_hash")
+
+
 def join_results(docs: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to at most one row of `results` per `KEY`, replacing clashing columns."""
     added = [name for name in results.columns if name not in KEY]
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("result.doc_id"))
     same_text = text_key("doc.text") == F.col("result.text_key")
-    joined = docs.drop(*added).alias("doc").join(results.alias("result"), same_id & same_text, how)
+    left, right = docs.drop(*added).alias("doc"), hashed(results).alias("result")
+    joined = left.join(right, same_id & same_text, how)
     return joined.select("doc.*", *(f"result.{name}" for name in added))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfwise.cluster import release
 from shelfwise.functions.common import ratio_or_zero
 from shelfwise.llm import arrays
-from shelfwise.llm.frames import KEY, store, text_key, whole_text
+from shelfwise.llm.frames import KEY, hashed, store, text_key, whole_text
 from shelfwise.ordering import with_position
 
 _CONSTRAINTS = 2
@@ -208,7 +208,7 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as many times as its `plan_mix` says, with all its columns."""
     same = [F.col(f"doc.{name}").eqNullSafe(F.col(f"plan.{name}")) for name in ("doc_id", "source")]
     chosen = docs.alias("doc").join(
-        plan.where("copies > 0").alias("plan"),
+        hashed(plan.where("copies > 0")).alias("plan"),
         [*same, text_key("doc.text") == F.col("plan.text_key")],
     )
     return chosen.select(F.inline(F.array_repeat(F.struct("doc.*"), F.col("plan.copies"))))

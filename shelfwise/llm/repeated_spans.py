@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.cluster import release
 from shelfwise.llm import arrays
-from shelfwise.llm.frames import KEY, join_results, keyed_texts, store, whole_text
+from shelfwise.llm.frames import KEY, hashed, join_results, keyed_texts, store, whole_text
 from shelfwise.llm.prefix_free import Parser, substrings
 
 Batches = Iterable[pa.RecordBatch]
@@ -88,7 +88,7 @@ def _recurring_entries(texts: DataFrame, parser: Parser) -> DataFrame:
     )
     release(uses)
     release(recurring)
-    requested = routed.join(wanted, "route")
+    requested = routed.join(hashed(wanted), "route")
     entries = store(requested.mapInArrow(partial(_entries_of_texts, parser), _ENTRIES))
     release(wanted)
     return entries
