@@ -27,7 +27,7 @@ from shelfwise.llm.components import (
     spanning_links,
     with_first_of_group,
 )
-from shelfwise.llm.frames import KEY, keyed_texts, store
+from shelfwise.llm.frames import KEY, hashed, keyed_texts, store
 
 _CHUNK_BYTES = arrays.MEGABYTE // 2
 
@@ -174,6 +174,27 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, block_size: int) -> D
     )
 
 
+def _bucket_members(banded: DataFrame) -> DataFrame:
+    """The distinct texts of every bucket that has several, with its `size` and its `pivot`."""
+    distinct = banded.select("text_key", "buckets").distinct()
+    entries = distinct.select("text_key", F.explode("buckets").alias("bucket"))
+    shared = store(
+        entries.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.min("text_key").alias("pivot"))
+        .where("size > 1")
+    )
+    return entries.join(hashed(shared), "bucket")
+
+
+def _member_texts(texts: DataFrame, rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each member's text, fetched under just one of its ids, so that its copies are no hot key."""
+    holders = rows.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"))
+    route = F.xxhash64(*KEY).alias("route")
+    wanted = holders.join(members.select("text_key").distinct(), "text_key").select(route)
+    fetched = texts.select(route, "text_key", "text").join(hashed(wanted), "route", "left_semi")
+    return fetched.dropDuplicates(["route", "text_key"]).drop("route")
+
+
 def near_duplicate_classes(
     docs: DataFrame, family: MinHash = MinHash(), threshold: float = 0.8, block_size: int = 128
 ) -> DataFrame:
@@ -185,25 +206,12 @@ def near_duplicate_classes(
     """
     texts = keyed_texts(docs)
     banded = store(texts.select(*KEY, family.buckets(F.col("text")).alias("buckets")))
-    distinct = banded.select("text_key", "buckets").distinct()
-    entries = distinct.select("text_key", F.explode("buckets").alias("bucket"))
-    shared = store(
-        entries.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("text_key").alias("pivot"))
-        .where("size > 1")
-    )
-    members, rows = store(entries.join(shared, "bucket")), store(banded.select(*KEY))
+    members, rows = store(_bucket_members(banded)), store(banded.select(*KEY))
     release(banded)
-    release(shared)
-
-    candidates = store(
-        texts.select("text_key", "text")
-        .dropDuplicates(["text_key"])
-        .join(members.select("text_key").distinct(), "text_key", "left_semi")
-    )
+    candidates = store(_member_texts(texts, rows, members))
 
     def verified(tiles: DataFrame) -> DataFrame:
-        filled = tiles.join(candidates, "text_key")
+        filled = candidates.join(hashed(tiles), "text_key")
         in_tiles = filled.repartition("tile").sortWithinPartitions("tile")
         return store(in_tiles.mapInArrow(partial(_verify_tiles, family, threshold), LINKS))
 
