@@ -88,6 +88,8 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of each text as a ragged array."""
     parts, offsets = to_ragged(pc.ascii_split_whitespace(texts))
     filled = pc.binary_length(parts).to_numpy() > 0
+    if filled.all():
+        return parts, offsets
     return parts.filter(filled), offsets - np.searchsorted(np.flatnonzero(~filled), offsets)
 
 

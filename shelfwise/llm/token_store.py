@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import os
 import re
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate
 from pathlib import Path
 
@@ -31,8 +31,11 @@ from shelfwise.llm.word_cache import ID_LISTS, WordCache
 
 _TOKENS = "doc_id bigint, shard int, offset bigint, n_tokens bigint, ids array<int>"
 _SHARDS = "shard int, shard_start bigint, shard_tokens bigint"
-_PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,;:!?]*)")
-_PROBE_WORDS = ["a", "Word.", "camelCase,", string.ascii_letters + ".,;:!?", "long" * 100 + "!!"]
+# Latin letters that Unicode normalisation leaves alone, and marks that commonly follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_MARKS = '.,;:!?")]#$%&*'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{re.escape(_MARKS)}]*)")
+_PROBE_WORDS = ["a", "Word.", "camelCase,", _LETTERS + _MARKS, "long" * 100 + "!!"]
 
 
 @dataclass(frozen=True)
@@ -67,30 +70,35 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._tokenize = self._tokenizer.model.tokenize
         self._words = None
         if by_word:
+            self._spelling = {ord(char): self._prepared(char) for char in _LETTERS + _MARKS}
             is_same = self._ids_by_shortcut(_PROBE_WORDS) == self._ids(_PROBE_WORDS)
             self._words = WordCache(self._ids_by_shortcut if is_same else self._ids)
 
+    def _prepared(self, char: str) -> str:
+        """What the tokenizer's steps before its model make of one character."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = char if normalizer is None else normalizer.normalize_str(char)
+        return text if splitter is None else "".join(dict(splitter.pre_tokenize_str(text)))
+
     def _ids(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
     def _ids_by_shortcut(self, words: list[str]) -> list[list[int]]:
-        """`_ids` for a tokenizer that only lower-cases a plain word and splits off its punctuation.
+        """`_ids` for a tokenizer that only respells a plain word and splits off its marks.
 
         Such words go straight to its model, which takes a quarter of the time of all its steps.
         """
-        matches = list(map(_PLAIN_WORD.fullmatch, words))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+
+        def ids_of(part: str) -> list[int]:
+            return [token.id for token in tokenize(part.translate(spelling))]
+
+        matches, of_marks = list(map(_PLAIN_WORD.fullmatch, words)), cache(ids_of)
         others = iter(self._ids([word for word, match in zip(words, matches) if not match]))
-        tokenize = self._tokenize
-        return [
-            [token.id for token in tokenize(match[1].lower()) + tokenize(match[2])]
-            if match
-            else next(others)
-            for match in matches
-        ]
+        return [ids_of(m[1]) + of_marks(m[2]) if m else next(others) for m in matches]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         if self._words:

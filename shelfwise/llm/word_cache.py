@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,7 @@ class WordCache:
         old_ids = self._known["ids"].filter(places.is_valid()).combine_chunks()
 
         new_words = distinct.take(misses)
-        calls = range(0, len(new_words), _WORDS_PER_CALL)
-        parts = (self._encode_words(new_words[i : i + _WORDS_PER_CALL].to_pylist()) for i in calls)
-        new_ids = pa.chunked_array(parts, ID_LISTS).combine_chunks()
+        calls = map(list, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        new_ids = pa.chunked_array(map(self._encode_words, calls), ID_LISTS).combine_chunks()
         self._known = pa.concat_tables([self._known, pa.table([new_words, new_ids], _SCHEMA)])
         return pa.concat_arrays([old_ids, new_ids]).take(np.argsort(np.concatenate([hits, misses])))
