@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,11 +19,13 @@ from shelfwise.cluster import release
 from shelfwise.llm import arrays
 from shelfwise.llm.frames import KEY, PerWorker, keyed_texts, store, whole_text
 
-# Turns texts into a ragged array of keys, which are either 64-bit numbers or binary values.
+# Turns texts into a ragged array of keys, which are either positive numbers or binary values.
 KeysOf = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 _CHUNK_BYTES = 4 * arrays.MEGABYTE
 _MAX_BROADCAST_KEY_BYTES = 48
+_SLOT_BITS = 22
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
 def _value_counts(keys: pa.Array) -> list:
@@ -52,32 +53,64 @@ def _most_frequent(table: DataFrame, limit: int) -> pa.Table:
     for candidate, keys in sorted(short.groupBy(level).count().collect(), reverse=True):
         if (taken := taken + keys) <= limit:
             least_level = candidate
-    return short.where(level >= least_level).select("key", "value").toArrow().combine_chunks()
+    chosen = short.where(level >= least_level).select("key", "value", "count").toArrow()
+    return chosen.sort_by([("count", "descending")]).drop_columns("count").combine_chunks()
 
 
 class _FrequentKeys:
+    """Binary keys and their values, the most frequent first."""
+
+    # Arrow hashes all keys anew for each chunk, which pays only for a large one.
+    chunk_bytes = _CHUNK_BYTES
+
     def __init__(self, table: pa.Table) -> None:
-        self._keys = table["key"].combine_chunks()
-        self._numbers = pd.Index(self._keys) if pa.types.is_integer(self._keys.type) else None
+        self._keys = table["key"]
         # The place -1 of an absent key selects the added zero.
-        self.values = np.append(table["value"].to_numpy(), 0.0)
+        self.values = np.append(table["value"], 0.0)
 
     def places(self, keys: pa.Array) -> np.ndarray:
-        if self._numbers is not None:
-            return self._numbers.get_indexer(keys.to_numpy())
         return pc.index_in(keys, value_set=self._keys).fill_null(-1).to_numpy()
 
 
+class _FrequentNumbers(_FrequentKeys):
+    """Positive numbers as keys. A hash slot names its most frequent key; others are searched."""
+
+    chunk_bytes = arrays.MEGABYTE // 4
+
+    def __init__(self, table: pa.Table) -> None:
+        super().__init__(table)
+        self._keys = np.append(table["key"], -1)
+        self._ascending = np.argsort(self._keys)
+        self._sorted_keys = self._keys[self._ascending]
+        self._by_slot = np.zeros(2**_SLOT_BITS, np.int32)
+        slots, first = np.unique(self._slots(self._keys), return_index=True)
+        self._by_slot[slots] = first
+
+    @staticmethod
+    def _slots(numbers: np.ndarray) -> np.ndarray:
+        return (numbers.view(np.uint64) * _GOLDEN_RATIO >> 64 - _SLOT_BITS).view(np.int64)
+
+    def places(self, keys: pa.Array) -> np.ndarray:
+        numbers = keys.to_numpy()
+        places = self._by_slot[self._slots(numbers)].astype(np.intp)
+        others = np.flatnonzero(self._keys[places] != numbers)
+        nearest = self._ascending[np.searchsorted(self._sorted_keys, numbers[others], "right") - 1]
+        places[others] = np.where(self._keys[nearest] == numbers[others], nearest, -1)
+        return places
+
+
 def sum_values(docs: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcast: int) -> DataFrame:
     """Look up the keys of each row's text in a stored table of `key`, `count` and `value`.
 
     Returns a stored table of the `KEY`, a unique `row` number, `n_keys`, the `total` of the values
     found, and the `unseen` keys. `max_broadcast` changes only the cost.
     """
-    frequent = PerWorker(docs.sparkSession, _most_frequent(table, max_broadcast), _FrequentKeys)
+    key_type = table.schema["key"].dataType.simpleString()
+    index = _FrequentNumbers if key_type == "bigint" else _FrequentKeys
+    frequent = PerWorker(docs.sparkSession, _most_frequent(table, max_broadcast), index)
 
     def look_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+        for chunk in arrays.text_chunks(batches, index.chunk_bytes):
             keys, offsets = keys_of(chunk["text"])
             places = frequent.get().places(keys)
             absent = np.flatnonzero(places < 0)
@@ -90,7 +123,6 @@ def sum_values(docs: DataFrame, keys_of: KeysOf, table: DataFrame, max_broadcast
                 }
             )
 
-    key_type = table.schema["key"].dataType.simpleString()
     columns = f"doc_id long, text_key long, n_keys long, total double, rare array<{key_type}>"
     looked_up = keyed_texts(docs).mapInArrow(look_up, columns)
     rows = store(looked_up.withColumn("row", F.monotonically_increasing_id()))
