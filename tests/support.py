@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-from shelfwise.cluster import shared_folder
+from shelfwise.cluster import scratch_path
 from shelfwise.sources.files import matching_paths
 from shelfwise.sources.schemas import INPUT_TABLES
 
@@ -73,8 +73,9 @@ def spoil_parquet_files(folder):
 
 
 def scratch_tables(spark):
-    """The paths of all scratch tables that exist now."""
-    return set(matching_paths(spark, f"{shared_folder(spark)}/shelfwise-*/table-*"))
+    """The paths of this application's scratch tables. Others may share its checkpoint folder."""
+    own_folder, _, _ = scratch_path(spark, "table").rpartition("/")
+    return set(matching_paths(spark, f"{own_folder}/table-*"))
 
 
 @contextmanager
