@@ -6,9 +6,8 @@ shingle sets. Texts that agree in a whole band are candidates, and their true si
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +28,8 @@ from shelfwise.llm.components import (
 )
 from shelfwise.llm.frames import KEY, hashed, keyed_texts, store
 
+Batches = Iterable[pa.RecordBatch]
+
 _CHUNK_BYTES = arrays.MEGABYTE // 2
 
 
@@ -111,11 +112,23 @@ def as_hex(signature: Column) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _verify_tiles(
-    family: MinHash, threshold: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Batches) -> Iterator[pa.RecordBatch]:
+    return arrays.group_chunks(batches, ["tile"], 256)
+
+
+def _beside_pivots(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Tiles that begin with their pivot, cut into small chunks that each repeat it."""
+    pivot = None
+    for chunk in arrays.text_chunks(batches, _CHUNK_BYTES):
+        if not chunk["probes"][0].as_py():
+            chunk = pa.concat_batches([pivot, chunk])
+        pivot = chunk.take(pc.indices_nonzero(chunk["probes"])[-1:])
+        yield chunk
+
+
+def _verify_tiles(family: MinHash, threshold: float, chunks: Batches) -> Iterator[pa.RecordBatch]:
     """Compare each probing text of a tile with all its texts, by their whole shingle sets."""
-    for chunk in arrays.group_chunks(batches, ["tile"], 256):
+    for chunk in chunks:
         hashes, offsets = family.shingles(chunk["text"])
         shingles = len(hashes)
         cells = np.sort(arrays.row_numbers(offsets) * shingles + arrays.codes(hashes))
@@ -137,12 +150,18 @@ def _verify_tiles(
         yield spanning_links(chunk["text_key"].to_numpy(), roots)
 
 
-def _pivot_tiles(members: DataFrame) -> DataFrame:
-    """Each text beside the pivot of its bucket. A pair that shares many bands is one tile."""
-    pairs = members.where("text_key != pivot").select("text_key", "pivot").distinct()
+def _pivot_tiles(members: DataFrame, block_size: int) -> DataFrame:
+    """Blocks of texts, each beside the pivot of their bucket. Bands do not repeat a pair.
+
+    Both a block and the number of a pivot's copies grow only with the square root of the bucket.
+    """
+    size = F.max("size")
+    blocks = F.ceil(F.least(size / block_size, F.sqrt(size))).alias("blocks")
+    pairs = members.where("text_key != pivot").groupBy("text_key", "pivot").agg(blocks)
     sides = F.stack(F.lit(2), "pivot", F.lit(True), "text_key", F.lit(False))
-    tile = F.xxhash64("text_key", "pivot").alias("tile")
-    return pairs.select(tile, sides.alias("member", "probes")).toDF("tile", "text_key", "probes")
+    tile = F.xxhash64("pivot", F.pmod("text_key", "blocks")).alias("tile")
+    tiles = pairs.select(tile, sides.alias("member", "probes"))
+    return tiles.toDF("tile", "text_key", "probes").distinct()
 
 
 def _remaining_tiles(members: DataFrame, links: DataFrame, block_size: int) -> DataFrame:
@@ -210,13 +229,16 @@ def near_duplicate_classes(
     release(banded)
     candidates = store(_member_texts(texts, rows, members))
 
-    def verified(tiles: DataFrame) -> DataFrame:
+    def verified(tiles: DataFrame, chunks_of: Callable[[Batches], Batches]) -> DataFrame:
+        def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
+            return _verify_tiles(family, threshold, chunks_of(batches))
+
         filled = candidates.join(hashed(tiles), "text_key")
-        in_tiles = filled.repartition("tile").sortWithinPartitions("tile")
-        return store(in_tiles.mapInArrow(partial(_verify_tiles, family, threshold), LINKS))
+        in_tiles = filled.repartition("tile").sortWithinPartitions("tile", F.desc("probes"))
+        return store(in_tiles.mapInArrow(verify, LINKS))
 
-    links = verified(_pivot_tiles(members))
-    more_links = verified(_remaining_tiles(members, links, block_size))
+    links = verified(_pivot_tiles(members, block_size), _beside_pivots)
+    more_links = verified(_remaining_tiles(members, links, block_size), _whole_tiles)
     classes = with_first_of_group(rows, "text_key", links.unionByName(more_links))
     for table in (members, candidates, links, more_links, rows):
         release(table)

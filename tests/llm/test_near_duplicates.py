@@ -138,3 +138,26 @@ def test_minhash_classes_equal_those_of_all_pairs(spark):
     similar = [(a, b) for a, b in combinations(ids, 2) if jaccard(sets[a], sets[b]) >= 0.8]
     assert found == least_reachable(ids, similar)
     assert 20 < len(set(found.values())) < 140
+
+
+def test_a_pivot_meets_its_whole_bucket_across_batches(spark):
+    originals = [prose(seed, 600) for seed in range(3)]
+    texts = [with_edits(originals[n % 3], n + 10, 1) for n in range(90)]
+    texts += [with_edits(prose(100 + n // 2, 600), n, 1) for n in range(20)]
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        classes = minhash.near_duplicate_classes(documents(spark, texts))
+
+    expected = [(n, n % 3 if n < 90 else n - n % 2) for n in range(110)]
+    assert_rows(classes.select("doc_id", "class_id"), expected)
+
+
+def test_a_huge_bucket_is_spread_with_few_copies_of_its_pivot(spark):
+    members = spark.range(250_000).selectExpr("id AS text_key", "0L AS pivot", "250000L AS size")
+
+    tiles = minhash._pivot_tiles(members, block_size=128)
+
+    sizes = tiles.groupBy("tile").agg(F.count_if("probes"), F.count_if(~tiles.probes)).collect()
+    _, pivots, others = zip(*sizes)
+    assert pivots == (1,) * 500
+    assert (sum(others), max(others)) == (249_999, 500)
