@@ -28,6 +28,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Remove recurring line templates, and the documents that consisted of nothing else.
 
     Each template stays in its first text, so a large group of near copies does not erase itself.
+    A few near copies keep the lines that they share, so that the next stage still sees them alike.
     Equal texts and repeated rows get equal results. `n_chars`, if present, is recounted.
     """
     cleaned = line_templates.drop_recurring_lines(docs, keep_first=True, keep_emptied=False)

@@ -5,6 +5,9 @@ its token count and then by its leading tokens to a leaf (He et al., 2017). With
 is a variable field if far fewer texts have it in its position than have the line's other tokens.
 What remains is the line's template. Nothing depends on the order of the rows.
 
+A distinctive template recurs as soon as two texts have it that are not near copies of each other.
+A very short or mostly variable one also turns up by chance, so it has to be common.
+
 Only Spark's own functions are used. Each step first reduces equal lines to one row with a count,
 and joins go to stored tables, so adaptive execution can split a very common line or leaf.
 """
@@ -18,25 +21,36 @@ from pyspark.sql import functions as F
 
 from shelfwise.cluster import scratch_scope
 from shelfwise.functions.common import let
-from shelfwise.llm.frames import KEY, WORD, join_results, keyed_texts, store, unused_name
+from shelfwise.llm.frames import KEY, WORD, hashed, join_results, keyed_texts, store, unused_name
 
 WILDCARD = "<*>"
 
 _OTHER_SPACES = "\t\x0b\x0c\r"
 _TOKEN_WITH_DIGIT = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+# A leaf of up to so many lines is screened in one row. This affects only the cost.
+_SMALL_LEAF = 16
+_SKETCH_SIZE = 256
 
 
 @dataclass(frozen=True)
 class TemplateSettings:
-    """A template recurs in `min_texts` different texts, and fixes `similarity` of its tokens."""
+    """A template fixes `similarity` of its tokens, and is common from `min_texts` different texts.
+
+    It is distinctive if at least `distinctive_words` of its tokens, and half, are not wildcards.
+    Near copies reach a Jaccard similarity of `copy_similarity` in their runs of three words.
+    """
 
     min_texts: int = 10
     leading_tokens: int = 2
     similarity: float = 0.7
+    distinctive_words: int = 3
+    copy_similarity: float = 0.8
 
     def __post_init__(self) -> None:
         if self.min_texts < 2 or self.leading_tokens < 0 or not 0 < self.similarity <= 1:
             raise ValueError("Expected min_texts >= 2, leading_tokens >= 0 and 0 < similarity <= 1")
+        if self.distinctive_words < 1 or not 0 < self.copy_similarity <= 1:
+            raise ValueError("Expected distinctive_words >= 1 and 0 < copy_similarity <= 1")
 
 
 def _spaced(line: Column) -> Column:
@@ -52,16 +66,30 @@ def _masked(spaced: Column) -> Column:
     return F.regexp_replace(spaced, _TOKEN_WITH_DIGIT, WILDCARD)
 
 
-def _recurring(lines: DataFrame, group: str, settings: TemplateSettings) -> DataFrame:
-    """The groups found in enough different texts, each with the `first` of these texts."""
-    per_text = lines.groupBy(group, "text_key").agg(F.min("doc_id").alias("doc_id"))
-    first = F.min(F.struct(F.isnull("doc_id"), *KEY)).text_key
-    totals = per_text.groupBy(group).agg(F.count("*").alias("texts"), first.alias("first"))
-    return totals.where(F.col("texts") >= settings.min_texts)
+def _fixed_count(tokens: Column, settings: TemplateSettings) -> Column:
+    return F.ceil(F.round(F.size(tokens) * settings.similarity, 9)).cast("int")
+
+
+def _is_distinctive(template: str, settings: TemplateSettings) -> Column:
+    tokens = F.split(template, " ")
+    needed = F.greatest(F.lit(settings.distinctive_words), F.size(tokens) / 2)
+    return F.size(F.array_remove(tokens, WILDCARD)) >= needed
+
+
+def _shared(lines: DataFrame, group: str) -> DataFrame:
+    """The groups found in several `texts`, with their `lines` and the `KEY` of the `first` text."""
+    per_text = lines.groupBy(group, "text_key").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("lines")
+    )
+    first = F.min(F.struct(F.isnull("doc_id").alias("is_null"), *KEY)).dropFields("is_null")
+    totals = per_text.groupBy(group).agg(
+        F.count("*").alias("texts"), F.sum("lines").alias("lines"), first.alias("first")
+    )
+    return totals.where(F.col("texts") > 1)
 
 
 def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The masked lines of all leaves with enough texts to hold a recurring template.
+    """The masked lines of all leaves with more than one text, and whether the leaf `is_small`.
 
     Leaves are counted without their lines' text, which is fetched only for the busy ones.
     """
@@ -72,11 +100,12 @@ def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataF
     leaf = F.when(F.col("line") != "", F.xxhash64(tokens, leading)).alias("leaf")
     routed = store(lines.select(*KEY, "line_no", leaf))
 
-    busy = store(_recurring(routed.dropna(subset="leaf"), "leaf", settings).select("leaf"))
+    is_small = (F.col("lines") <= _SMALL_LEAF).alias("is_small")
+    busy = store(_shared(routed.dropna(subset="leaf"), "leaf").select("leaf", is_small))
     wanted = (
-        routed.join(busy, "leaf", "left_semi")
+        routed.join(busy, "leaf")
         .groupBy(*KEY)
-        .agg(F.collect_set(F.struct("line_no", "leaf")).alias("wanted"))
+        .agg(F.collect_set(F.struct("line_no", "leaf", "is_small")).alias("wanted"))
     )
 
     def picked(all_lines: Column) -> Column:
@@ -88,8 +117,32 @@ def _lines_of_busy_leaves(texts: DataFrame, settings: TemplateSettings) -> DataF
     return masked.withColumn("line_key", F.xxhash64("line"))
 
 
+def _screened(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The lines without the small leaves in which no two lines can have the same template.
+
+    That takes a repeated token in as many positions as a template fixes. Most small leaves lack
+    this, and their tokens need not be shuffled one by one.
+    """
+
+    def can_match(rows: Column) -> Column:
+        def has_repeat(_: Column, position: Column) -> Column:
+            column = F.transform(rows, lambda tokens: tokens[position])
+            return F.size(F.array_distinct(column)) < F.size(rows)
+
+        return F.size(F.filter(rows[0], has_repeat)) >= _fixed_count(rows[0], settings)
+
+    members = F.collect_list(F.struct(*lines.columns)).alias("members")
+    leaves = lines.where("is_small").groupBy("leaf").agg(members)
+    tokens = F.transform("members", lambda member: F.split(member.line, " "))
+    passed = leaves.where(let(tokens, can_match)).select(F.inline("members"))
+    return lines.where(~F.col("is_small")).unionByName(passed).drop("is_small")
+
+
 def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
-    """The `template` of every distinct `line_key`."""
+    """The `template` of every distinct `line_key`, and whether it `is_distinctive`.
+
+    A distinctive line that several texts have counts as such even if its template is vaguer.
+    """
     texts = F.count_distinct("text_key").alias("texts")
     distinct = store(lines.groupBy("leaf", "line_key", "line").agg(texts))
     tokens = distinct.select("*", F.posexplode(F.split("line", " ")).alias("position", "token"))
@@ -99,7 +152,7 @@ def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
     supported = slots.join(support, "slot").groupBy("line_key").agg(in_order.alias("supports"))
 
     # The support that the line's best-supported `similarity` share of tokens all reach.
-    fixed = F.ceil(F.round(F.size("supports") * settings.similarity, 9)).cast("int")
+    fixed = _fixed_count(F.col("supports"), settings)
     backbone = F.element_at(F.sort_array("supports", asc=False), fixed)
 
     def generalised(least: Column) -> Column:
@@ -110,20 +163,73 @@ def _templates(lines: DataFrame, settings: TemplateSettings) -> DataFrame:
         )
 
     template = F.array_join(let(backbone, generalised), " ").alias("template")
-    return distinct.join(supported, "line_key").select("line_key", template)
+    parsed = distinct.join(supported, "line_key").select("line_key", "line", "texts", template)
+    is_verbatim = (F.col("texts") > 1) & _is_distinctive("line", settings)
+    is_distinctive = is_verbatim | _is_distinctive("template", settings)
+    return parsed.select("line_key", "template", is_distinctive.alias("is_distinctive"))
+
+
+def _sketch(text: Column) -> Column:
+    """The least hashes of a text's runs of three words, whatever their case."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(words) - 3, F.lit(0)))
+        return F.transform(starts, lambda at: F.hash(*(F.get(words, at + n) for n in range(3))))
+
+    words = F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+    return F.slice(F.sort_array(F.array_distinct(let(words, hashes))), 1, _SKETCH_SIZE)
+
+
+def _copies_of_first(lines: DataFrame, texts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The pairs of `text_key` and `first` among the lines that are near copies.
+
+    Similarity is estimated from sketches, so a long text is not sent whole to each of its pairs.
+    """
+    later = lines.where(F.col("text_key") != F.col("first.text_key"))
+    pairs = store(later.groupBy("text_key", "first").agg(F.min("doc_id").alias("doc_id")))
+    involved = pairs.select(*KEY).union(pairs.select("first.*")).distinct()
+    fetched = join_results(texts, involved, "left_semi")
+    sketches = store(fetched.select("text_key", _sketch(F.col("text")).alias("sketch")))
+    own, other = sketches.toDF("text_key", "own"), sketches.toDF("first_key", "other")
+    compared = pairs.join(hashed(own), "text_key").join(
+        hashed(other), F.col("first.text_key") == F.col("first_key")
+    )
+    either = F.slice(F.sort_array(F.array_union("own", "other")), 1, _SKETCH_SIZE)
+    both = F.array_intersect(either, F.array_intersect("own", "other"))
+    alike = compared.where(F.size(both) / F.size(either) >= settings.copy_similarity)
+    return alike.select("text_key", "first").distinct()
+
+
+def _shared_lines(texts: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """The lines whose `template` is in several `texts`, with the `first` of these."""
+    with scratch_scope() as keep:
+        lines = keep(store(_screened(store(_lines_of_busy_leaves(texts, settings)), settings)))
+    templates = store(_templates(lines, settings).withColumn("template", F.xxhash64("template")))
+    parsed = lines.join(templates, "line_key").select(*KEY, "line_no", "template", "is_distinctive")
+    parsed = store(parsed)
+    return parsed.join(store(_shared(parsed, "template").drop("lines")), "template")
 
 
 def recurring_lines(docs: DataFrame, settings: TemplateSettings = TemplateSettings()) -> DataFrame:
     """A row per line of a recurring template: `KEY`, `line_no` from 0, and `is_first`.
 
-    `is_first` marks the lines in the text of the template's least document id.
+    `is_first` marks the lines in the text of the template's least document id. Unless the template
+    is common, near copies of that text count as that text.
     """
-    lines = store(_lines_of_busy_leaves(keyed_texts(docs), settings))
-    hashed = store(_templates(lines, settings).withColumn("template", F.xxhash64("template")))
-    parsed = store(lines.join(hashed, "line_key").select(*KEY, "line_no", "template"))
-    recurring = store(_recurring(parsed, "template", settings))
-    is_first = (F.col("text_key") == F.col("first")).alias("is_first")
-    return parsed.join(recurring, "template").select(*KEY, "line_no", is_first)
+    texts = keyed_texts(docs)
+    lines = store(_shared_lines(texts, settings))
+    lines = lines.withColumn("is_first", F.col("text_key") == F.col("first.text_key"))
+    is_common = F.col("texts") >= settings.min_texts
+
+    rare = lines.where(~is_common & F.col("is_distinctive"))
+    copies = store(_copies_of_first(rare, texts, settings)).withColumn("is_copy", F.lit(True))
+    marked = rare.join(copies, ["text_key", "first"], "left")
+    marked = store(marked.withColumn("is_first", F.coalesce("is_copy", "is_first")))
+    elsewhere = marked.where(~F.col("is_first")).select("template").distinct()
+
+    shown = (*KEY, "line_no", "is_first")
+    recurring = marked.join(elsewhere, "template", "left_semi")
+    return lines.where(is_common).select(*shown).union(recurring.select(*shown))
 
 
 def drop_recurring_lines(
@@ -139,6 +245,7 @@ def drop_recurring_lines(
     Without `keep_emptied`, a document goes if its last word did.
 
     Equal texts count once and get equal results, so copies of a document do not erase each other.
+    Nor do fewer than `min_texts` near copies: they stay whole for near-duplicate removal to judge.
     Lines end at a line feed. Blank lines stay, and a null text stays null.
     """
     name = unused_name(docs, "dropped_lines")

@@ -3,8 +3,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pytest
+
 from shelfwise.llm.line_templates import TemplateSettings, drop_recurring_lines
-from tests.llm.corpora import ODD_TEXTS, documents, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, documents, prose, with_edits, words_of
 from tests.support import many_partitions
 
 
@@ -32,8 +34,27 @@ def plain_cleaning(texts, settings):
     for text, tokens in lines:
         found_in[template(tokens)].add(text)
 
+    verbatim = Counter(tokens for _, tokens in lines)
+
+    def is_distinctive(tokens):
+        return len(tokens) - tokens.count("<*>") >= max(settings.distinctive_words, len(tokens) / 2)
+
+    def runs(text):
+        words = words_of(text.lower())
+        return {tuple(words[at : at + 3]) for at in range(max(len(words) - 2, 1))}
+
+    def are_copies(group):
+        first, *others = map(runs, sorted(group, key=texts.index))
+        return all(len(first & o) / len(first | o) >= settings.copy_similarity for o in others)
+
     def stays(line):
-        return not words_of(line) or len(found_in[template(parse(line))]) < settings.min_texts
+        if not (tokens := parse(line)):
+            return True
+        group = found_in[template(tokens)]
+        shared = [template(tokens), *[tokens] * (verbatim[tokens] > 1)]
+        if len(group) >= settings.min_texts:
+            return False
+        return not any(map(is_distinctive, shared)) or are_copies(group)
 
     return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
@@ -63,6 +84,45 @@ def test_random_lines_are_cleaned_as_by_plain_counting(spark):
         assert cleaned(spark, texts, settings) == plain_cleaning(texts, settings)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_distinctive_lines_go_from_two_texts_on_and_vague_ones_stay(spark, keep_first):
+    # The page furniture is made up for the test.
+    groups = [
+        [prose(1_000, 60)] * 2,
+        [f"This page was written by {name} for the club" for name in ("Ada", "Bo")],
+        [f"Licensed under the club licence, version {n}" for n in range(3)],
+        ["All rights reserved."] * 9,
+    ]
+    texts, expected = [], []
+    for group in groups:
+        for at, line in enumerate(group):
+            vague = f"\nThank you\nRow {at} of 9 at 1 2 3" * (len(group) == 9)
+            own = prose(len(texts), 30) + vague
+            texts.append(f"{line}\n{own}")
+            expected.append(texts[-1] if keep_first and at == 0 else own)
+
+    assert cleaned(spark, texts, keep_first=keep_first) == expected
+
+
+def test_near_copies_lose_only_what_other_texts_have_too(spark):
+    body, notice = "\n".join(prose(n, 100) for n in range(6)), prose(10, 12)
+    own = [body, with_edits(body, 1, 2), f"new {body}", prose(11, 50)]
+
+    assert cleaned(spark, [f"{text}\n{notice}" for text in own]) == own
+
+
+def test_small_leaves_are_cleaned_as_by_plain_counting(spark):
+    draw, settings = random.Random(2), TemplateSettings()
+
+    def line():
+        words = draw.choices(["a", "b", "c", "x1"], [5, 2, 1, 2], k=draw.randrange(9))
+        return " ".join([prose(draw.randrange(25), 2), *words])
+
+    texts = ["\n".join(line() for _ in range(4)) for _ in range(200)]
+
+    assert cleaned(spark, texts, settings) == plain_cleaning(texts, settings) != texts
+
+
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = ["same\ntext"] * 30 + ["again\n" * 50_000]
 

@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from shelfwise.llm import minhash, queries
-from tests.llm.corpora import ODD_TEXTS, prose, tokenizer_path
+from tests.llm.corpora import ODD_TEXTS, documents, prose, tokenizer_path
 
 COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for their own columns.
@@ -88,3 +88,15 @@ def test_the_decisions_of_every_stage_reach_the_output(spark, tmp_path):
         assert row.text == (bodies[row.doc_id] if row.doc_id else texts[0])
         assert (row.ids, row.n_chars) == (library.encode(row.text), len(row.text)) and row.lossless
     assert Counter(row.source for row in output) == {"a": 10, "b": 20, "c": 30}
+
+
+def test_near_copies_end_as_one_whole_document_and_a_shared_paragraph_stays_once(spark):
+    body, quoted = "\n".join(prose(seed, 200) for seed in range(10)), prose(20, 60)
+    own = [prose(seed, 70) for seed in (21, 22, 23)]
+    texts = [body, f"new {body}", f"{body}\nThe end", *(f"{text}\n{quoted}" for text in own)]
+    docs = documents(spark, texts)
+
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_near_copies):
+        docs = stage(spark, docs, "")
+
+    assert sorted(docs.collect()) == [(0, body), (3, texts[3]), (4, own[1]), (5, own[2])]
