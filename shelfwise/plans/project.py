@@ -44,6 +44,7 @@ LAYOUT = {
     "latest_runs": "reports/latest_runs",
     "comparison_report": "reports/mode_comparison.json",
     "final_report": "reports/final_report.json",
+    "reported_models": "reports/final_report_models",
 }
 
 

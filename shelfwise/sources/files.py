@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -135,14 +134,6 @@ def write_document(spark: SparkSession, path: str, document: dict[str, Any]) ->
     write_text(spark, path, json.dumps(document, indent=2, ensure_ascii=False) + "\n")
 
 
-def write_document_ending_in(
-    spark: SparkSession, path: str, document: dict[str, Any], last_value: Iterable[bytes]
-) -> None:
-    """`write_document`, with its last value, None, filled from JSON text too large to hold."""
-    head, _, tail = json.dumps(document, indent=2, ensure_ascii=False).rpartition("null")
-    write_pieces(spark, path, chain([head.encode()], last_value, [f"{tail}\n".encode()]))
-
-
 def read_document(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """A JSON document, or None if the file is absent or holds no JSON object."""
     if not exists(spark, path):

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 from contextlib import contextmanager
 from datetime import datetime
@@ -100,3 +101,10 @@ def many_partitions(spark):
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         },
     )
+
+
+def reported_models(project, report):
+    """The registry entries of a final report, in their stored order."""
+    folder = Path(project.path("reported_models", report["model_registry"]["models_version"]))
+    parts = sorted(folder.glob("*.json"))
+    return [json.loads(line) for part in parts for line in part.read_text().splitlines()]

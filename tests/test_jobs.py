@@ -18,7 +18,7 @@ from shelfwise.settings import CleaningSettings, RecommenderSettings, Settings
 from shelfwise.sources import files, schemas
 from shelfwise.sources.tables import read_stream
 from shelfwise.streaming import scoring
-from tests.support import assert_rows, scratch_tables, spoil_parquet_files
+from tests.support import assert_rows, reported_models, scratch_tables, spoil_parquet_files
 
 VALID_ROWS = 400
 # Awkward text, made up to test the CSV outputs.
@@ -171,7 +171,7 @@ def test_run_summaries_and_comparison_agree(trained):
     assert compared["sentiment_test_f1"].with_worker == summary.test_f1 > 0.8
     assert report["sentiment_baseline"]["best_model"] == summary.best_model
     assert report["recommender"]["rmse"] == summary.rmse
-    assert len(report["model_registry"]["models"]) == 2 * 5
+    assert len(reported_models(trained, report)) == 2 * 5
 
 
 def test_classifier_metrics_agree_with_the_written_matrices(trained):

@@ -5,11 +5,12 @@ from itertools import permutations
 import pytest
 
 from shelfwise.operators import reports, runs
+from shelfwise.plans.audit import audit_project
 from shelfwise.plans.history import latest_run_table, model_registry, track_models
 from shelfwise.plans.project import Project
 from shelfwise.plans.reporting import compile_final_report, write_experiment_reports
 from shelfwise.sources import files, schemas
-from tests.support import assert_rows
+from tests.support import assert_rows, reported_models
 
 NAN = float("nan")
 WITH, WITHOUT = "with_worker", "without_worker"
@@ -140,12 +141,29 @@ def test_final_reports_list_every_registry_entry(spark, tmp_path, size):
     compile_final_report(project)
 
     record = json.loads("".join(part.read_text() for part in tmp_path.glob("experiments/*.json")))
-    models = files.read_document(spark, project.path("final_report"))["model_registry"]["models"]
+    models = reported_models(project, files.read_document(spark, project.path("final_report")))
     assert [entry["entry_id"] for entry in record["model_registry"]] == list(range(size))
     assert [entry["entry_id"] for entry in models] == list(range(size))
     assert (models[-1]["metrics"], models[-1]["hyperparameters"]) == ({"f1": 0.5}, None)
 
 
+def test_a_final_report_stays_small_and_its_own_entries_are_audited(spark, tmp_path):
+    project, compiled = Project(spark, str(tmp_path)), []
+    for ids in (range(200), range(200, 300)):
+        entries = spark.createDataFrame([(n, 1, *[None] * 8) for n in ids], schemas.MODEL_REGISTRY)
+        model_registry(spark, project.path("registry")).append(entries)
+        compiled.append(compile_final_report(project))
+
+    assert len(files.read_text(spark, project.path("final_report"))) < 1_000
+    assert [len(reported_models(project, report)) for report in compiled] == [200, 300]
+    assert audit_project(project).first() == ("outputs", 11, 9)
+
+    # Damage made up for the test: two thirds of the entries are lost.
+    version = compiled[-1]["model_registry"]["models_version"]
+    files.write_json(entries, project.path("reported_models", version))
+    assert audit_project(project).first() == ("outputs", 11, 10)
+
+
 def test_the_last_of_repeated_keys_and_the_plainest_cutoff_win(spark):
     document = '{"x": 1, "x": 2, "ndcg_at_k": {"05": 1, "5": 2, "+5": 3, "5": 4, "007": 7}}'
 
