@@ -5,8 +5,9 @@ context: the conversation's first system turn and a few turns of history. Then c
 turns as fit. The loss covers only new assistant turns, so no answer is learned twice.
 
 Turns are packed per stretch of turn numbers, and a stretch gets copies of the context before it.
-A conversation of any length is thus spread over many tasks, and its text is shuffled once. Turns
-should be numbered consecutively: across a wide gap no turn is lost, but windows end early.
+A conversation of any length is thus spread over many tasks; only the list of its stretches, without
+text, is ordered in one. Windows end with their stretch, so wide gaps in the numbering make them
+shorter, but history crosses any gap.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.common import record
+from shelfwise.llm.frames import store
 
 BEGIN, END, ROLE, END_ROLE = "<s>", "</s>", "[ROLE]", "[/ROLE]"
 # The template's own markers, and others that common tokenizers read as control tokens.
@@ -62,15 +64,31 @@ def estimate_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"\p{L}++|\S"))
 
 
+def _history(own: DataFrame, settings: WindowSettings) -> DataFrame:
+    """For each stretch, copies of the last turns before it, from however many stretches."""
+    reach = settings.history_turns
+    in_order = Window.partitionBy("conv_id").orderBy("stretch")
+    counted = own.groupBy(*_STRETCH).count().withColumn("end", F.sum("count").over(in_order))
+    heir = record(stretch=F.col("stretch"), start=F.col("end") - F.col("count"))
+    heirs = F.collect_list(heir).over(in_order.rowsBetween(1, max(reach, 1)))
+    links = counted.select(F.struct(*_STRETCH).alias("source"), "end", heirs.alias("heirs"))
+    links = store(links.where(F.size("heirs") > 0))
+    followed = own.join(links, F.struct(*_STRETCH) == F.col("source"))
+
+    last_first = Window.partitionBy(*_STRETCH).orderBy(*map(F.desc, ("turn", "role", "text")))
+    numbered = followed.withColumn("index", F.col("end") - F.row_number().over(last_first))
+    offered = numbered.withColumn("heir", F.explode("heirs"))
+    needed = offered.where(F.col("heir.start") - F.col("index") <= reach)
+    moved = needed.withColumns({"stretch": F.col("heir.stretch"), "is_new": F.lit(False)})
+    return moved.select(own.columns)
+
+
 def _with_context(turns: DataFrame, settings: WindowSettings) -> DataFrame:
     """Each turn in its `stretch` as `is_new`, and once more in those that need it as context."""
-    width = settings.stretch_turns
-    place = F.pmod("turn", F.lit(width))
+    place = F.pmod("turn", F.lit(settings.stretch_turns))
     stretch = F.coalesce(F.col("turn") - place, F.lit(2**63 - 1))
     own = turns.withColumns({"stretch": stretch, "is_new": F.lit(True)})
-    history = own.where(place >= width - settings.history_turns).withColumns(
-        {"stretch": F.try_add("stretch", F.lit(width)), "is_new": F.lit(False)}
-    )
+    history = _history(own, settings)
     openers = (
         own.where(F.col("role") == "system")
         .groupBy("conv_id")
@@ -85,7 +103,7 @@ def _with_context(turns: DataFrame, settings: WindowSettings) -> DataFrame:
         .select(*_STRETCH, "opener.turn", "opener.role", "opener.text", "opener.tokens")
         .withColumn("is_new", F.lit(False))
     )
-    return own.unionByName(history.unionByName(repeated).distinct())
+    return own.union(history).union(repeated.select(own.columns).subtract(history))
 
 
 def _stretches(turns: DataFrame) -> DataFrame:

@@ -64,6 +64,27 @@ def test_every_turn_is_new_once_and_windows_keep_the_budget(spark, stretch_turns
     assert any(w.n_context > 1 and (w.window_no == 0 or stretch_turns > 7) for w in windows)
 
 
+def test_history_crosses_gaps_in_the_numbering(spark):
+    turns = [("system", "S"), ("user", "a"), ("assistant", "b"), ("user", "c"), ("assistant", "d")]
+    numberings = {None: [0, 1, 2, 250, 260], 1: range(10**12, 10**12 + 50_000, 10_000)}
+    rows = [(key, at, *turn) for key in numberings for at, turn in zip(numberings[key], turns)]
+    rows += [(2, 5, "user", "q"), (2, 5, "user", "q"), (2, 900, "assistant", "r")]
+
+    windows = windows_of(spark, rows)
+
+    assert [(w.conv_id, w.turns, w.loss) for w in windows] == [
+        (None, turns[:4], ["b"]),
+        (None, [turns[0], *turns[2:]], ["d"]),
+        (1, turns[:1], []),
+        (1, turns[:2], []),
+        (1, turns[:3], ["b"]),
+        (1, turns[:4], []),
+        (1, [turns[0], *turns[2:]], ["d"]),
+        (2, [("user", "q")] * 2, []),
+        (2, [("user", "q"), ("user", "q"), ("assistant", "r")], ["r"]),
+    ]
+
+
 def test_control_strings_are_escaped_reversibly(spark):
     draw = random.Random(2)
     parts = [*chat.CONTROL_STRINGS, "<", "[", "\\", "/s>", "s>", "INST]", "ROLE]", "$1", "\n", "😀"]
@@ -87,7 +108,7 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
 
     new = [turn.text for window in windows for turn in window.turns[window.n_context :]]
     assert new == ["", "a", "a", "b", "late", "last"]
-    assert windows[-1].turns == [("system", "late"), ("user", "last")]
+    assert windows[-1].turns == [("user", "b"), ("system", "late"), ("user", "last")]
 
 
 def test_given_token_counts_and_a_learned_end_marker(spark):
