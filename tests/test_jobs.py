@@ -381,3 +381,17 @@ def test_the_audit_counts_faults_and_is_stopped_by_none(spark, trained_copy):
     }
     nothing = replace(trained_copy, output=f"{trained_copy.output}/absent")
     assert list(audited(nothing).values()) == [(11, 11), (0, 0), (4, 4), (0, 0)]
+
+
+def test_the_audit_parses_a_csv_output_once_and_in_every_column(spark, trained_copy):
+    is_sound, rows = audit._examine(trained_copy, "test")
+    path = preprocessing.split_path(trained_copy, "test")
+    expected = read_folder(path).row_no.tolist()
+
+    # Damage made up for the test, in a column that no further check uses.
+    train = preprocessing.read_splits(trained_copy, "train").drop("data_split")
+    files.write_csv(train.withColumn("rating", train.sentiment_text), path)
+
+    assert is_sound
+    assert_rows(rows.select("row_no"), zip(expected))
+    assert not audit._examine(trained_copy, "test")[0]
