@@ -76,6 +76,29 @@ def test_a_pass_shuffles_vectors_but_no_ratings(spark):
     assert "Sort" in plan[scan - 1] and "FlatMapCoGroupsInArrow" in plan[scan - 2]
 
 
+@pytest.fixture
+def pass_widths(monkeypatch):
+    """The number of vectors that each pass of a decomposition sends to the slices."""
+    widths, extend = [], svd._BookSpace.extend
+
+    def recording(space, columns):
+        widths.append(columns.stop - columns.start)
+        extend(space, columns)
+
+    monkeypatch.setattr(svd._BookSpace, "extend", recording)
+    return widths
+
+
+def test_a_pass_moves_only_wanted_vectors_that_are_not_yet_accurate(spark, pass_widths):
+    matrix = random_ratings(80, 60) * 0.9 ** np.arange(60)
+    matrix[:, 0] *= 10
+
+    values, _ = decompose(spark, matrix, 4)
+
+    assert values == pytest.approx(np.linalg.svdvals(matrix)[:4], rel=1e-9)
+    assert pass_widths[-1] < max(pass_widths) == 4
+
+
 @pytest.mark.parametrize(("users", "items"), [(9, 4), (1, 1)])
 def test_rank_stays_below_the_smaller_side(spark, users, items):
     values, vectors = decompose(spark, random_ratings(users, items) + 1, 20)
