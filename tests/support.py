@@ -2,6 +2,7 @@
 
 import json
 import math
+import tracemalloc
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -67,6 +68,15 @@ def assert_rows(actual, expected, tolerance=2e-9):
     assert len(actual) == len(expected)
 
 
+def with_peak_bytes(action):
+    """The result of an action, and the most memory that Python and numpy held for it."""
+    tracemalloc.start()
+    try:
+        return action(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def spoil_parquet_files(folder):
     """Corrupt stored data on purpose, so that any scan of it fails."""
     for part in Path(folder).rglob("*.parquet"):

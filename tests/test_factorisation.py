@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwise.functions.vectors import SparseRows
@@ -6,7 +7,7 @@ from shelfwise.models import ratings, svd
 from shelfwise.models.row_blocks import row_blocks
 from shelfwise.queries import recommender as queries
 from shelfwise.queries.recommender_sql import INTERACTION_SPLIT, RATING_MATRIX, TRAIN_INTERACTIONS
-from tests.support import INTERACTIONS, assert_rows, run_sql
+from tests.support import INTERACTIONS, assert_rows, run_sql, with_peak_bytes
 
 
 def random_ratings(users, items, seed=9):
@@ -99,6 +100,21 @@ def test_a_pass_moves_only_wanted_vectors_that_are_not_yet_accurate(spark, pass_
     assert pass_widths[-1] < max(pass_widths) == 4
 
 
+def test_a_slice_copies_the_vectors_of_its_books_only_once():
+    draw, size, width = np.random.default_rng(3), 20_000, 20
+    matrix, vectors = draw.integers(1, 6, (2, size)) * 1.0, draw.random((size, width))
+    ids = [f"b{n}" for n in draw.permutation(size)]
+    cells = {"user_id": np.repeat(["u", "v"], size), "item_id": ids * 2, "slice": [0] * 2 * size}
+    packed = svd._index_slice(pa.table(cells | {"rating_sum": matrix.ravel()}))
+    books = pa.table({"item_id": ids, "numbers": svd._as_values(vectors)})
+
+    products, peak = with_peak_bytes(lambda: svd._slice_products(packed, books, width))
+
+    assert products["item_id"].to_pylist() == ids
+    assert np.allclose(svd._as_matrix(products, width), matrix.T @ (matrix @ vectors), 1e-12, 0)
+    assert peak < 2 * vectors.nbytes
+
+
 @pytest.mark.parametrize(("users", "items"), [(9, 4), (1, 1)])
 def test_rank_stays_below_the_smaller_side(spark, users, items):
     values, vectors = decompose(spark, random_ratings(users, items) + 1, 20)
