@@ -2,9 +2,10 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfwise.functions.vectors import SPARSE_VECTOR
+from shelfwise.functions.vectors import SPARSE_VECTOR, SparseRows
 from shelfwise.models.hybrid import blended_lists
 from shelfwise.models.ratings import FactorModel, RatingScale
 from shelfwise.operators import content, lookups, ranking
@@ -14,7 +15,7 @@ from shelfwise.queries import recommender_sql as sql
 from shelfwise.queries.reviews_sql import popularity_of
 from shelfwise.settings import RecommenderSettings
 from shelfwise.sources.schemas import PUBLISHED_LISTS
-from tests.support import assert_rows, many_partitions, rows_of, run_sql
+from tests.support import assert_rows, many_partitions, rows_of, run_sql, with_peak_bytes
 
 BOOKS = [f"b{rank:02}" for rank in range(1, 41)]
 POOL_SIZE = 4
@@ -130,6 +131,21 @@ def test_content_scores_equal_dense_products(
         )
 
 
+def test_a_block_unpacks_only_the_vectors_that_it_is_asked_for():
+    cells = np.arange(400_000)
+    sent = SparseRows(4_000, cells // 100, cells % 100, cells * 1.0)
+    books = pa.table({"item_id": [f"b{n}" for n in range(4_000)], "vector": sent.to_arrow()})
+    books = pa.Table.from_batches(books.to_batches(1_500))
+    asked = pa.array(["b3999", "unknown", "b1500", "b0", "b1499", "b1500"])
+
+    found, peak = with_peak_bytes(lambda: content._BookVectors(books).of_each(asked))
+
+    expected = sent.values.reshape(-1, 100)[[3999, 0, 1500, 0, 1499, 1500]]
+    expected[1] = 0
+    assert (found.dense(np.arange(100)) == expected).all()
+    assert peak < books.nbytes / 4
+
+
 def test_diversity_counts_distinct_known_books(spark):
     rows = [("a", ([0], [1.0])), ("twin", ([0], [1.0])), ("b", ([1], [1.0])), ("blank", ([], []))]
     vectors = spark.createDataFrame(rows, f"item_id string, vector {SPARSE_VECTOR}")
