@@ -191,6 +191,15 @@ def test_quick_factors_capture_nearly_the_best_energy(spark, odd_tables):
     assert (np.diff(energy) <= 0).all()
 
 
+def test_quick_factors_need_no_pass_wider_than_their_rank(spark, pass_widths):
+    matrix = random_ratings(150, 90)
+
+    _, vectors = decompose(spark, matrix, 5, tolerance=svd.NEAR_BEST)
+
+    assert ((matrix @ vectors) ** 2).sum() >= 0.98 * (np.linalg.svdvals(matrix)[:5] ** 2).sum()
+    assert max(pass_widths) == 5
+
+
 def test_observed_rating_model_beats_the_mean(spark, odd_tables, train_matrix):
     _, stars = train_matrix
     predicted = queries.observed_rating_model(spark, odd_tables).toArrow().to_pandas()
