@@ -7,7 +7,7 @@ from shelfwise.models import ratings, svd
 from shelfwise.models.row_blocks import row_blocks
 from shelfwise.queries import recommender as queries
 from shelfwise.queries.recommender_sql import INTERACTION_SPLIT, RATING_MATRIX, TRAIN_INTERACTIONS
-from tests.support import INTERACTIONS, assert_rows, run_sql, with_peak_bytes
+from tests.support import INTERACTIONS, assert_rows, run_sql, scratch_tables, with_peak_bytes
 
 
 def random_ratings(users, items, seed=9):
@@ -77,6 +77,22 @@ def test_a_pass_shuffles_vectors_but_no_ratings(spark):
     assert "Sort" in plan[scan - 1] and "FlatMapCoGroupsInArrow" in plan[scan - 2]
 
 
+def many_books(spark, count):
+    cells = ("concat('u', id % 50) AS user_id", "string(id) AS item_id", "1D AS rating_sum")
+    return spark.range(count).selectExpr(*cells)
+
+
+def test_a_pass_stores_only_its_own_vectors_and_their_products(spark):
+    before = scratch_tables(spark)
+
+    with svd._book_space(many_books(spark, 90), 90, 6, (10, 30)) as (space, _):
+        space.extend(slice(0, 6))
+        stored = space.extended(slice(0, 2)).collect()
+
+    assert sum(len(row.numbers) for row in stored) == 90 * (2 + 2) * 8
+    assert scratch_tables(spark) == before
+
+
 @pytest.fixture
 def pass_widths(monkeypatch):
     """The number of vectors that each pass of a decomposition sends to the slices."""
