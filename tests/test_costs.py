@@ -6,9 +6,12 @@ from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.functions import text
+from shelfwise.plans import preprocessing
+from shelfwise.queries import inputs
 from shelfwise.sources import files
 from tests.support import assert_rows
 
@@ -48,3 +51,20 @@ def test_output_tables_hold_text_compactly(spark, plainly_stored, tmp_path):
 
     assert_rows(stored, plainly_stored)
     assert stored_bytes(stored) < 0.8 * stored_bytes(plainly_stored)
+
+
+def test_preprocessing_holds_its_working_copy_compactly(spark, odd_tables, monkeypatch):
+    codecs, write_splits = set(), preprocessing._write_splits
+
+    def recording(project, processed):
+        footers = (pq.read_metadata(Path.from_uri(name)) for name in processed.inputFiles())
+        codecs.update(footer.row_group(0).column(0).compression for footer in footers)
+        return write_splits(project, processed)
+
+    monkeypatch.setattr(preprocessing, "_write_splits", recording)
+    project = inputs.project(spark, odd_tables)
+
+    metadata = preprocessing.preprocess(project)
+
+    assert metadata["rows_processed"] == inputs.valid(spark, odd_tables).count()
+    assert codecs == {"ZSTD"}
