@@ -93,6 +93,14 @@ def test_a_pass_stores_only_its_own_vectors_and_their_products(spark):
     assert scratch_tables(spark) == before
 
 
+def test_a_task_holds_few_books_at_a_time_however_many_it_serves(spark):
+    with svd._book_space(many_books(spark, 9_000), 9_000, 2, (9_000, 9_000)) as (space, _):
+        parts = space.extended(slice(0, 2), merge=True).collect()
+
+    assert sorted(int(book.item_id) for part in parts for book in part.books) == list(range(9_000))
+    assert max(len(part.books) for part in parts) < 1_200
+
+
 @pytest.fixture
 def pass_widths(monkeypatch):
     """The number of vectors that each pass of a decomposition sends to the slices."""
