@@ -5,15 +5,18 @@ import re
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.functions import text
+from shelfwise.functions.vectors import SparseRows
+from shelfwise.models.row_blocks import row_blocks
 from shelfwise.plans import preprocessing
 from shelfwise.queries import inputs
 from shelfwise.sources import files
-from tests.support import assert_rows
+from tests.support import assert_rows, configured
 
 WORDS = ["".join(letters) for letters in product("bdklmn", "aeiou", "rstv", "aeiou")]
 
@@ -68,3 +71,26 @@ def test_preprocessing_holds_its_working_copy_compactly(spark, odd_tables, monke
 
     assert metadata["rows_processed"] == inputs.valid(spark, odd_tables).count()
     assert codecs == {"ZSTD"}
+
+
+def test_a_pass_over_more_rows_gets_no_larger_batches(spark):
+    def entries_in_late_odd_rows(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            rows = np.flatnonzero((ids % 2 == 1) & (ids > 100))
+            yield SparseRows(len(ids), rows, ids[rows] % 3, ids[rows] * 1.0), ids
+
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def labels_times_sums(rows, labels, ones):
+        return rows.times(ones) @ labels
+
+    def largest_batch(count):
+        with row_blocks(spark.range(0, count, 1, 1), 1, entries_in_late_odd_rows) as blocks:
+            total = blocks.sum(labels_times_sums, np.ones((1, 3)), (1,))
+            assert total.tolist() == [sum(n * n for n in range(101, count, 2))]
+            return max(blocks.packed.mapInArrow(sizes, "size long").collect()).size
+
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        assert largest_batch(2_000) <= largest_batch(200)
