@@ -7,12 +7,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.functions import text
 from shelfwise.functions.vectors import SparseRows
 from shelfwise.models.row_blocks import row_blocks
+from shelfwise.operators import lexicon
 from shelfwise.plans import preprocessing
 from shelfwise.queries import inputs
 from shelfwise.sources import files
@@ -94,3 +96,26 @@ def test_a_pass_over_more_rows_gets_no_larger_batches(spark):
 
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         assert largest_batch(2_000) <= largest_batch(200)
+
+
+@pytest.fixture
+def split_bytes(monkeypatch):
+    """The size of each array of texts that is split into words."""
+    sizes, split = [], pc.split_pattern
+
+    def recording(texts, separator):
+        sizes.append(texts.nbytes)
+        return split(texts, separator)
+
+    monkeypatch.setattr(pc, "split_pattern", recording)
+    return sizes
+
+
+def test_word_rules_are_applied_to_little_text_at_a_time(split_bytes):
+    rules = pa.record_batch({"word": ["the", "plots"], "replacement": ["", "plot"]})
+    texts = pa.array(["the plots " * 2_000 + "end", None, "the"] * 300)
+
+    rewritten = lexicon._rewrite_batch(texts, rules)
+
+    assert rewritten.to_pylist() == ["plot " * 2_000 + "end", "", ""] * 300
+    assert max(split_bytes) < texts.nbytes / 5
