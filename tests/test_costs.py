@@ -13,6 +13,7 @@ import pytest
 
 from shelfwise.functions import text
 from shelfwise.functions.vectors import SparseRows
+from shelfwise.models import tfidf
 from shelfwise.models.row_blocks import row_blocks
 from shelfwise.operators import lexicon
 from shelfwise.plans import preprocessing
@@ -119,3 +120,12 @@ def test_word_rules_are_applied_to_little_text_at_a_time(split_bytes):
 
     assert rewritten.to_pylist() == ["plot " * 2_000 + "end", "", ""] * 300
     assert max(split_bytes) < texts.nbytes / 5
+
+
+def test_vectors_are_weighed_in_small_slices_with_the_same_result(split_bytes):
+    texts, terms, idf = random_texts(3_000), pa.array(WORDS), np.linspace(1, 5, len(WORDS))
+
+    vectors = tfidf._vectors(texts, terms, idf)
+
+    assert max(split_bytes) < 300_000
+    assert vectors == tfidf._weigh(texts, terms, idf).to_arrow()
