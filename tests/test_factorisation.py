@@ -101,6 +101,17 @@ def test_a_task_holds_few_books_at_a_time_however_many_it_serves(spark):
     assert max(len(part.books) for part in parts) < 1_200
 
 
+def test_the_vectors_of_earlier_passes_are_not_shuffled_again(spark):
+    with svd._book_space(many_books(spark, 3_000), 3_000, 3, (500, 1_000)) as (space, _):
+        space.extend(slice(0, 3))
+        vectors = space._read(slice(None))
+        assert len(vectors.collect()) == 3_000
+        plan = vectors._jdf.queryExecution().executedPlan().toString()
+
+    above_layers, found, _ = plan.partition("Union")
+    assert found and "Exchange" not in above_layers
+
+
 @pytest.fixture
 def pass_widths(monkeypatch):
     """The number of vectors that each pass of a decomposition sends to the slices."""
