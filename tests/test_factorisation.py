@@ -93,6 +93,46 @@ def test_a_pass_stores_only_its_own_vectors_and_their_products(spark):
     assert scratch_tables(spark) == before
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+@pytest.mark.parametrize(("rounded", "bytes_sent"), [(False, 8), (True, 4)])
+def test_a_pass_shuffles_numbers_but_no_book_ids(spark, rounded, bytes_sent):
+    cells = many_books(spark, 4_000).selectExpr(
+        "user_id", "sha2(item_id, 256) AS item_id", "1 / 3D AS rating_sum"
+    )
+
+    with svd._book_space(cells, 4_000, 4, (1_000, 1_000)) as (space, _):
+        space.allow_rounding(rounded)
+        before = shuffled_bytes(spark)
+        space.extended(slice(0, 4)).collect()
+        per_number = (shuffled_bytes(spark) - before) / (4_000 * 4)
+
+    assert bytes_sent < per_number < bytes_sent + 8 + 1
+
+
+def test_small_values_stay_exact_beside_two_huge_cells(spark):
+    matrix = random_ratings(80, 60)
+    matrix[0, :2] = 3e7, 2e7
+
+    values, vectors = decompose(spark, matrix, 5)
+
+    assert values == pytest.approx(np.linalg.svdvals(matrix)[:5], rel=1e-7)
+    assert vectors.T @ vectors == pytest.approx(np.eye(5), abs=1e-9)
+
+
+def test_books_in_several_parts_get_their_own_products(spark):
+    matrix = random_ratings(12, 2_500) * 0.7 ** np.arange(12)[:, None]
+
+    values, vectors = decompose(spark, with_hot_reader(matrix), 2, rows_per_task=(900, 2_000))
+
+    assert values == pytest.approx(np.linalg.svdvals(matrix)[:2], rel=1e-9)
+    assert matrix @ vectors @ vectors.T == pytest.approx(best_approximation(matrix, 2), abs=1e-5)
+
+
 def test_a_task_holds_few_books_at_a_time_however_many_it_serves(spark):
     with svd._book_space(many_books(spark, 9_000), 9_000, 2, (9_000, 9_000)) as (space, _):
         parts = space.extended(slice(0, 2), merge=True).collect()
