@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import product
+from itertools import combinations_with_replacement, product
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from shelfwise.functions.vectors import SparseRows
 from shelfwise.models import tfidf
 from shelfwise.models.row_blocks import row_blocks
 from shelfwise.operators import lexicon
+from shelfwise.operators.splits import stratified_split
 from shelfwise.plans import preprocessing
 from shelfwise.queries import inputs
 from shelfwise.sources import files
@@ -51,6 +52,37 @@ def test_cleaning_replaces_no_gap_that_is_already_one_space(spark):
     assert re.findall(text._UNTIDY_GAP, "a fine book, and  a long one") == [", ", "  "]
 
 
+def test_word_rules_need_no_pattern_search_for_the_gaps_between_words(spark):
+    texts = [None, "", *("".join(letters) for letters in product("az `{é", repeat=4))]
+    frame = spark.createDataFrame([(raw,) for raw in texts], "review_text string")
+    rules = spark.createDataFrame([("a", "")], lexicon.WORD_RULES)
+
+    processed = lexicon.Lexicon(rules).process(frame)
+
+    words = {raw: re.findall("[a-z]{2,}|z", raw or "") for raw in texts}
+    assert dict(processed.collect()) == {raw: " ".join(words[raw]) for raw in texts}
+    assert text._UNTIDY_GAP not in processed._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("kind", [pa.string(), pa.large_string()])
+def test_any_stretch_of_a_batch_is_reduced_to_its_own_words(kind):
+    texts = pa.array(["end", ", so  it\n", None, "", "?!", " 1a2b", "z"], kind)
+    words = ["end", "so it", "", "", "", "a b", "z"]
+
+    for start, end in combinations_with_replacement(range(len(texts) + 1), 2):
+        assert text.plain_words_of_batch(texts[start:end]) == pa.array(words[start:end], kind)
+
+
+def test_a_split_hashes_each_row_once(spark):
+    reviews = spark.range(60).selectExpr("id AS row_no", "int(id % 3) AS sentiment_label")
+
+    split = stratified_split(reviews)
+
+    sizes = dict(split.groupBy("data_split").count().collect())
+    assert sizes == {"train": 42, "validation": 9, "test": 9}
+    assert split._jdf.queryExecution().optimizedPlan().toString().count("md5(") == 1
+
+
 def test_output_tables_hold_text_compactly(spark, plainly_stored, tmp_path):
     files.write_parquet(plainly_stored, str(tmp_path / "output"))
     stored = spark.read.parquet(str(tmp_path / "output"))
