@@ -175,6 +175,23 @@ def test_a_pass_moves_only_wanted_vectors_that_are_not_yet_accurate(spark, pass_
     assert pass_widths[-1] < max(pass_widths) == 4
 
 
+def test_a_slice_reaches_its_worker_without_the_text_of_its_ids(spark, monkeypatch):
+    received, index_slice = spark.sparkContext.accumulator(0), svd._index_slice
+
+    def recording(cells):
+        received.add(cells.nbytes)
+        return index_slice(cells)
+
+    monkeypatch.setattr(svd, "_index_slice", recording)
+    long_ids = (f"sha2({key}, 512) AS {key}" for key in ("user_id", "item_id"))
+    cells = many_books(spark, 2_000).selectExpr(*long_ids, "rating_sum")
+
+    with svd._book_space(cells, 2_000, 2, (1_000, 1_000)) as (space, readers):
+        assert (readers, space.size) == (50, 2_000)
+
+    assert 0 < received.value < 2_000 * 24
+
+
 def test_a_slice_copies_the_vectors_of_its_books_only_once():
     draw, size, width = np.random.default_rng(3), 20_000, 20
     matrix, vectors = draw.integers(1, 6, (2, size)) * 1.0, draw.random((size, width))
