@@ -192,6 +192,29 @@ def test_a_slice_reaches_its_worker_without_the_text_of_its_ids(spark, monkeypat
     assert 0 < received.value < 2_000 * 24
 
 
+def test_a_task_of_a_decomposition_needs_only_one_python_worker(spark, monkeypatch):
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        def act(rows, **options):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(rows, **options)
+
+        return act
+
+    monkeypatch.setattr(frame, "toArrow", recording(frame.toArrow))
+    monkeypatch.setattr(svd, "materialize", recording(svd.materialize))
+
+    with svd._book_space(many_books(spark, 3_000), 3_000, 3, (500, 1_000)) as (space, _):
+        plans.clear()
+        gram, books = space.gram(), space.finish().collect()
+
+    vectors = np.array([book.factors for book in books])
+    assert gram == pytest.approx(vectors.T @ vectors)
+    above_layers = [plan.partition("InMemoryTableScan")[0] for plan in plans]
+    assert [steps.count("Arrow") for steps in above_layers] == [1, 1]
+
+
 def test_a_slice_copies_the_vectors_of_its_books_only_once():
     draw, size, width = np.random.default_rng(3), 20_000, 20
     matrix, vectors = draw.integers(1, 6, (2, size)) * 1.0, draw.random((size, width))
