@@ -13,7 +13,7 @@ import pytest
 
 from shelfwise.functions import text
 from shelfwise.functions.vectors import SparseRows, to_numpy
-from shelfwise.models import tfidf
+from shelfwise.models import svd, tfidf
 from shelfwise.models.row_blocks import row_blocks
 from shelfwise.operators import interactions, lexicon
 from shelfwise.operators.splits import stratified_split
@@ -108,6 +108,19 @@ def test_preprocessing_holds_its_working_copy_compactly(spark, odd_tables, monke
     assert codecs == {"ZSTD"}
 
 
+def test_a_decomposition_holds_its_ratings_compactly(spark, tmp_path):
+    cells = spark.range(0, 4_000, 1, 1).selectExpr(
+        "md5(string(id)) AS user_id", "string(id % 2) AS item_id", "1D + id % 2 AS rating_sum"
+    )
+    cells.write.parquet(str(tmp_path / "plain"))
+    plain = spark.read.parquet(str(tmp_path / "plain"))
+
+    found = svd.truncated_svd(cells, 2, svd.NEAR_BEST)
+
+    assert_rows(found.cells, plain)
+    assert stored_bytes(found.cells) < 0.8 * stored_bytes(plain)
+
+
 def test_a_pass_over_more_rows_gets_no_larger_batches(spark):
     def entries_in_late_odd_rows(batches):
         for batch in batches:
